@@ -253,12 +253,15 @@ def recent_plant_activity(service: DataFrame, as_of: dt.date = DEFAULT_AS_OF, da
     )
 
 
-SPEED_MIX = (
-    ("porcentaje_despachos_rapidos", F.col("tiempo_ciclo_total") <= 120),
-    ("porcentaje_despachos_normales", F.col("tiempo_ciclo_total").between(121, 180)),
-    ("porcentaje_despachos_lentos", F.col("tiempo_ciclo_total").between(181, 240)),
-    ("porcentaje_despachos_muy_lentos", F.col("tiempo_ciclo_total") > 240),
-)
+def speed_mix() -> tuple[tuple[str, Column], ...]:
+    """Speed buckets of the cycle; cycles strictly between 120 and 121, or 180 and 181, fall in none."""
+    c = F.col("tiempo_ciclo_total")
+    return (
+        ("porcentaje_despachos_rapidos", c <= 120),
+        ("porcentaje_despachos_normales", c.between(121, 180)),
+        ("porcentaje_despachos_lentos", c.between(181, 240)),
+        ("porcentaje_despachos_muy_lentos", c > 240),
+    )
 
 
 def plant_daily_performance(tickets: DataFrame) -> DataFrame:
@@ -305,7 +308,7 @@ def plant_daily_performance(tickets: DataFrame) -> DataFrame:
         F.avg(F.col("transporte").cast("double")).alias("m_transporte"),
         F.avg(F.col("no_productivo").cast("double")).alias("m_no_productivo"),
         F.avg("distancia").alias("distancia_promedio_estimada"),
-        *[(F.count_if(cond) * 100.0 / n).alias(name) for name, cond in SPEED_MIX],
+        *[(F.count_if(cond) * 100.0 / n).alias(name) for name, cond in speed_mix()],
         F.avg(F.hour("start_time")).alias("hora_media"),
         F.min(F.hour("start_time")).alias("hora_inicio_mas_temprana"),
         F.max(F.hour("start_time")).alias("hora_inicio_mas_tardia"),
@@ -343,7 +346,7 @@ def plant_daily_performance(tickets: DataFrame) -> DataFrame:
         .otherwise(0.0).alias("eficiencia_promedio_ciclo"),
         F.when(F.col("m_ciclo") > 0, F.round(F.col("vol_mean") / F.col("m_ciclo"), 4))
         .otherwise(0.0).alias("productividad_promedio"),
-        *[F.round(name, 2).alias(name) for name, _ in SPEED_MIX],
+        *[F.round(name, 2).alias(name) for name, _ in speed_mix()],
         F.round("hora_media", 1).alias("hora_promedio_inicio"),
         "hora_inicio_mas_temprana", "hora_inicio_mas_tardia", "dia_semana_mas_frecuente",
         band_at_most("m_ciclo", ((150, "Planta Eficiente"), (200, "Planta Normal")), "Planta a Mejorar").alias(

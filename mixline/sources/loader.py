@@ -26,19 +26,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from mixline.sources.landing import file_date, file_key, misfit, typed_columns
 from mixline.sources.schemas import LandingSpec
 from mixline.workspace import table_exists
 
-REPORT_SCHEMA = T.StructType.fromDDL(
-    "file_path string, file_date date, status string, rows bigint, reason string"
-)
-LOG_SCHEMA = T.StructType.fromDDL(
-    "file_path string, file_date date, status string, rows bigint, reason string, "
-    "run_id string, logged_at timestamp"
-)
+REPORT_SCHEMA = "file_path string, file_date date, status string, rows bigint, reason string"
+REPORT_FIELDS = ("file_path", "file_date", "status", "rows", "reason")
+LOG_SCHEMA = REPORT_SCHEMA + ", run_id string, logged_at timestamp"
 # Above this many files the file list is joined by shuffle instead of broadcast.
 BROADCAST_FILE_LIMIT = 200_000
 
@@ -52,7 +47,7 @@ class LoadResult:
     table_created: bool
 
     def report_frame(self, spark: SparkSession) -> DataFrame:
-        rows = [tuple(r[f.name] for f in REPORT_SCHEMA.fields) for r in self.report]
+        rows = [tuple(r[f] for f in REPORT_FIELDS) for r in self.report]
         return spark.createDataFrame(rows, REPORT_SCHEMA)
 
     def summary(self) -> dict:
@@ -199,6 +194,7 @@ def load_incremental(
     table_path: str,
     reload_dates: list[dt.date] | None = None,
     max_files: int | None = None,
+    until: dt.date | None = None,
 ) -> LoadResult:
     """Load new landing files into the typed table at ``table_path``.
 
@@ -206,7 +202,8 @@ def load_incremental(
     entity) lists every piece, including header-only ones.  ``reload_dates``
     forces those dates to be loaded again from their first good file, replacing
     their partitions; only files of those dates are considered.  ``max_files``
-    stops after that many files in path order (a partial run).
+    stops after that many files in path order (a partial run).  ``until``
+    considers only files dated on or before it (a refresh up to that date).
     """
     created = not table_exists(spark, log_path(table_path))
     already = loaded_dates(spark, table_path)
@@ -217,6 +214,8 @@ def load_incremental(
     outcomes = decide(stats, already, spec)
     if reload_dates:
         outcomes = outcomes.join(F.broadcast(wanted), "file_date", "left_semi")
+    if until is not None:
+        outcomes = outcomes.where(F.col("file_date") <= F.lit(until))
     report = [r.asDict() for r in outcomes.orderBy("file_path").collect()]  # one row per file
     if max_files is not None:
         report = report[:max_files]
@@ -244,10 +243,10 @@ def clear_date(spark: SparkSession, table_path: str, spec: LandingSpec, day: dt.
     )
     try:
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-        names = ", ".join(f"`{n}`" for n, _ in spec.bronze_columns if n != "file_date")
+        nulls = ", ".join(f"CAST(NULL AS {t}) AS `{n}`" for n, t in spec.bronze_columns if n != "file_date")
         spark.sql(
             f"INSERT OVERWRITE TABLE {name} PARTITION (file_date = DATE'{day.isoformat()}') "
-            f"SELECT {names} FROM {name} WHERE false"
+            f"SELECT {nulls} FROM range(1) WHERE false"
         )
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
