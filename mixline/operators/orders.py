@@ -126,20 +126,20 @@ def monthly_volume_growth(lines: DataFrame) -> DataFrame:
 def monthly_market_share(lines: DataFrame) -> DataFrame:
     """Each customer's volume rank and share of the month's volume and lines.
 
-    Month totals are a small aggregate (one row per month) joined back by
-    broadcast; only the rank needs the month's customer rows in order.
+    Month totals are window sums over the same month partitioning the rank
+    uses, so the customer-month rows are shuffled once and the lines scanned
+    once.
     """
     months = customer_months(lines)
-    totals = months.groupBy("periodo_mes").agg(
-        F.sum("total_pedidos_mes").alias("_lines"), F.sum("volumen_pedido_mes").alias("_vol")
-    )
-    ranked = Window.partitionBy("periodo_mes").orderBy(F.desc("volumen_pedido_mes"), F.asc("cust_code"))
-    out = months.join(F.broadcast(totals), "periodo_mes")
-    return out.select(
+    month = Window.partitionBy("periodo_mes")
+    ranked = month.orderBy(F.desc("volumen_pedido_mes"), F.asc("cust_code"))
+    return months.select(
         "cust_code", "periodo_mes", "total_pedidos_mes", "volumen_pedido_mes",
         F.row_number().over(ranked).alias("ranking_volumen_general_mes"),
-        pct("total_pedidos_mes", "_lines", 3).cast("decimal(20,3)").alias("participacion_pedidos_mercado_pct"),
-        pct("volumen_pedido_mes", "_vol", 3).cast("decimal(20,3)").alias("participacion_volumen_mercado_pct"),
+        pct("total_pedidos_mes", F.sum("total_pedidos_mes").over(month), 3)
+        .cast("decimal(20,3)").alias("participacion_pedidos_mercado_pct"),
+        pct("volumen_pedido_mes", F.sum("volumen_pedido_mes").over(month), 3)
+        .cast("decimal(20,3)").alias("participacion_volumen_mercado_pct"),
     )
 
 

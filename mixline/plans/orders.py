@@ -43,8 +43,8 @@ def monthly_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_customer_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's most recent active month."""
-    return orders.latest_customer_month(monthly_market_share(spark, data_dir))
+    """Each customer's most recent active month (from the customer-month rows the market share ranks)."""
+    return orders.latest_customer_month(orders.customer_months(loaded_orders(spark, data_dir)))
 
 
 def zone_month_demand(spark: SparkSession, data_dir: str) -> DataFrame:
