@@ -228,6 +228,104 @@ FROM customer_landing
 """
 
 
+def _rate(flag: str) -> str:
+    return half_up(f"count_if({flag}) * 100", "count(*)", 2)
+
+
+CUSTOMER_PUNCTUALITY_SQL = f"""
+WITH o AS ({ORDER_OTIF_SQL})
+SELECT cust_code, plant_name, count(*) AS total_ordenes, count_if(is_on_time) AS ordenes_puntuales,
+       {_rate('is_on_time')} AS tasa_puntualidad_pct,
+       count_if(is_otif) AS ordenes_perfectas,
+       {_rate('is_otif')} AS tasa_otif_pct,
+       CASE WHEN count_if(is_otif) * 100 >= 95 * count(*) THEN 'EXCELENTE'
+            WHEN count_if(is_otif) * 100 >= 85 * count(*) THEN 'BUENO'
+            WHEN count_if(is_otif) * 100 >= 70 * count(*) THEN 'REGULAR'
+            ELSE 'NECESITA_MEJORA' END AS categoria_cliente,
+       min(order_date) AS primera_orden, max(order_date) AS ultima_orden,
+       CAST(date_diff('day', min(order_date), max(order_date)) + 1 AS INTEGER) AS dias_como_cliente
+FROM o WHERE order_date >= DATE '2021-03-01' - INTERVAL 365 DAY
+GROUP BY cust_code, plant_name
+"""
+
+SITE_PUNCTUALITY_SQL = f"""
+WITH o AS ({ORDER_OTIF_SQL})
+SELECT cust_code, de_obr, strftime(order_date, '%Y-%m') AS periodo_mes, count(*) AS total_ordenes,
+       {_rate('is_on_time')} AS tasa_puntualidad_pct,
+       {_rate('is_in_full')} AS tasa_completitud_pct,
+       {_rate('is_otif')} AS tasa_otif_pct
+FROM o GROUP BY 1, 2, 3
+"""
+
+DISTINCT_DISPATCH_TICKETS_SQL = f"""
+SELECT tkt_code, order_code, plant_code, truck_code, delv_qty, start_time, file_date, source_file_path
+FROM ({LOADED_DISPATCHES}) t
+WHERE tkt_code IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY tkt_code ORDER BY file_date DESC, source_file_path DESC) = 1
+"""
+
+WEEKDAY_HOUR_LOAD_PROFILE_SQL = f"""
+SELECT plant_code, CAST(dayofweek(start_time) + 1 AS INTEGER) AS weekday, CAST(hour(start_time) AS INTEGER) AS hour,
+       count(*) AS tickets, count(DISTINCT CAST(start_time AS DATE)) AS days,
+       count(*) / count(DISTINCT CAST(start_time AS DATE)) AS tickets_per_day
+FROM ({DISTINCT_DISPATCH_TICKETS_SQL}) d
+WHERE start_time IS NOT NULL AND plant_code IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
+MONTHLY_MARKET_SHARE_SQL = f"""
+WITH l AS ({LOADED_ORDERS}),
+m AS (
+    SELECT cust_code, strftime(order_date, '%Y-%m') AS periodo_mes, count(*) AS total_pedidos_mes,
+           sum(coalesce(order_qty, 0)) AS volumen_pedido_mes
+    FROM l WHERE cust_code IS NOT NULL AND order_date IS NOT NULL GROUP BY 1, 2
+),
+t AS (SELECT *, sum(total_pedidos_mes) OVER (PARTITION BY periodo_mes) AS ml,
+             sum(volumen_pedido_mes) OVER (PARTITION BY periodo_mes) AS mv FROM m)
+SELECT cust_code, periodo_mes, total_pedidos_mes, volumen_pedido_mes,
+       CAST(row_number() OVER (PARTITION BY periodo_mes ORDER BY volumen_pedido_mes DESC, cust_code) AS INTEGER)
+           AS ranking_volumen_general_mes,
+       CASE WHEN ml > 0 THEN {half_up('total_pedidos_mes * 100', 'ml', 3)} END AS participacion_pedidos_mercado_pct,
+       CASE WHEN mv > 0 THEN {half_up('CAST(volumen_pedido_mes * 100 AS HUGEINT) * 100',
+                                      'CAST(mv * 100 AS HUGEINT)', 3)} END AS participacion_volumen_mercado_pct
+FROM t
+"""
+
+DAILY_ZONE_RANKING_SQL = f"""
+WITH l AS ({LOADED_ORDERS}),
+d AS (
+    SELECT cust_code, {ZONE_SQL} AS zona_geografica_obra, CAST(order_date AS DATE) AS fecha_pedido,
+           sum(coalesce(order_qty, 0)) AS volumen_pedido_dia
+    FROM l WHERE cust_code IS NOT NULL AND order_date IS NOT NULL GROUP BY 1, 2, 3
+),
+t AS (SELECT *, sum(volumen_pedido_dia) OVER (PARTITION BY zona_geografica_obra, fecha_pedido) AS zv FROM d)
+SELECT cust_code, zona_geografica_obra, fecha_pedido, volumen_pedido_dia,
+       CAST(row_number() OVER (PARTITION BY zona_geografica_obra, fecha_pedido
+                               ORDER BY volumen_pedido_dia DESC, cust_code) AS INTEGER) AS ranking_cliente_dia_zona,
+       CASE WHEN zv > 0 THEN {half_up('CAST(volumen_pedido_dia * 100 AS HUGEINT) * 100',
+                                      'CAST(zv * 100 AS HUGEINT)', 2)} END AS participacion_cliente_zona_dia_pct
+FROM t
+"""
+
+SITE_QUADRANT_DENSITY_SQL = f"""
+SELECT DISTINCT co_obr, obra_latitud, obra_longitud,
+    CASE WHEN obra_latitud IS NULL OR obra_longitud IS NULL THEN 'SIN_COORDENADAS'
+         WHEN obra_latitud >= -12.05 AND obra_longitud >= -77.05 THEN 'CUADRANTE_NOROESTE'
+         WHEN obra_latitud >= -12.05 THEN 'CUADRANTE_NORESTE'
+         WHEN obra_longitud >= -77.05 THEN 'CUADRANTE_SUROESTE'
+         ELSE 'CUADRANTE_SURESTE' END AS cuadrante_obra,
+    CASE WHEN obra_latitud IS NULL OR obra_longitud IS NULL THEN 'DENSIDAD_DESCONOCIDA'
+         WHEN obra_latitud BETWEEN -12.08 AND -12.02 AND obra_longitud BETWEEN -77.08 AND -77.02
+              THEN 'DENSIDAD_ALTA_COMERCIAL'
+         WHEN obra_latitud BETWEEN -12.2 AND -11.9 AND obra_longitud BETWEEN -77.15 AND -76.9
+              THEN 'DENSIDAD_MEDIA_RESIDENCIAL'
+         WHEN obra_latitud NOT BETWEEN -12.3 AND -11.8 OR obra_longitud NOT BETWEEN -77.3 AND -76.7
+              THEN 'DENSIDAD_BAJA_PERIFERICA'
+         ELSE 'DENSIDAD_MEDIA_MIXTA' END AS densidad_urbana_obra
+FROM ({LOADED_ORDERS}) l
+"""
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL by dataset name."""
     return {
@@ -241,4 +339,11 @@ def reference_sql() -> dict[str, str]:
         "sales_line_totals": SALES_LINE_TOTALS_SQL,
         "product_sales_summary": PRODUCT_SALES_SUMMARY_SQL,
         "customer_segments": CUSTOMER_SEGMENTS_SQL,
+        "customer_punctuality": CUSTOMER_PUNCTUALITY_SQL,
+        "site_punctuality": SITE_PUNCTUALITY_SQL,
+        "distinct_dispatch_tickets": DISTINCT_DISPATCH_TICKETS_SQL,
+        "weekday_hour_load_profile": WEEKDAY_HOUR_LOAD_PROFILE_SQL,
+        "monthly_market_share": MONTHLY_MARKET_SHARE_SQL,
+        "daily_zone_ranking": DAILY_ZONE_RANKING_SQL,
+        "site_quadrant_density": SITE_QUADRANT_DENSITY_SQL,
     }
