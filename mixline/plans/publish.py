@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mixline.plans import customers, dispatch, orders
-from mixline.workspace import new_location
+from mixline.workspace import new_location, shared_dir
 
 AS_OF = dt.date(2021, 3, 1)
 
@@ -22,7 +22,7 @@ AS_OF = dt.date(2021, 3, 1)
 def materialize(df: DataFrame, database: str, name: str, comment: str, column_comments: dict[str, str]) -> str:
     """Store ``df`` as ``database.name`` with comments, replacing an earlier version; returns the location."""
     spark = df.sparkSession
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{shared_dir(spark)}/catalog/{database}.db'")
     for c, text in column_comments.items():
         df = df.withMetadata(c, {"comment": text})
     location = new_location(spark, f"{database}.{name}")
