@@ -270,8 +270,7 @@ def plant_daily_performance(tickets: DataFrame) -> DataFrame:
     Tickets need a plant code and name, an order date and a start time.  Legs
     and volumes are zero-filled; coordinates are grouped raw and output
     zero-filled.  The volume gap compares each plant-day's mean ticket volume
-    with the mean over all tickets, unfiltered (a one-row aggregate joined by
-    broadcast).
+    with the mean over all tickets, unfiltered (a scalar aggregate).
     """
     base = tickets.where(
         F.col("plant_code").isNotNull() & F.col("plant_name").isNotNull()
@@ -317,8 +316,9 @@ def plant_daily_performance(tickets: DataFrame) -> DataFrame:
         F.max("file_date").alias("fecha_ultimo_registro"),
         F.count_distinct("file_date").alias("dias_con_actividad"),
     )
-    overall = tickets.agg(F.avg(z("delv_qty").cast("double")).alias("global_mean"))
-    agg = agg.crossJoin(F.broadcast(overall))  # one-row aggregate
+    # The overall mean is a scalar: one aggregate row, read back and used as a literal.
+    overall = tickets.agg(F.avg(z("delv_qty").cast("double")).alias("m")).first()["m"]
+    agg = agg.withColumn("global_mean", F.lit(overall).cast("double"))
     out = agg.select(
         *PLANT_SITE[:2],
         F.coalesce(F.col("plant_latitud"), F.lit(0)).alias("plant_latitud"),

@@ -77,34 +77,54 @@ def loaded_dates(spark: SparkSession, table_path: str) -> DataFrame:
     return log.groupBy("file_date").agg(F.max_by("rows", "logged_at").alias("loaded_rows"))
 
 
-def file_stats(
-    raw: DataFrame, listing: DataFrame | None, spec: LandingSpec, already: DataFrame
-) -> DataFrame:
-    """Rows and misfit rows per file.
+def landing_pieces(raw: DataFrame, listing: DataFrame | None, spec: LandingSpec) -> list[tuple]:
+    """Every landing piece as (source_file, file_path, file_date), from the listing when there is one.
 
-    Only rows of dated files whose date is not loaded yet are validated, since
-    every other file's outcome does not depend on its content.  Every file
-    still appears: from the listing (which also has header-only pieces) or,
-    without one, from the distinct paths of ``raw``.
+    The listing also has header-only pieces, which have no rows.  Without a
+    listing the pieces are the distinct paths of ``raw``.  Path patterns are
+    evaluated once per piece here, never per row.  The list is file metadata,
+    bounded by the number of landing pieces.
     """
-    keyed = raw.select(
+    if listing is not None:
+        names = listing.where(F.col("entity") == spec.entity).select(F.col("path").alias("source_file"))
+    else:
+        names = raw.select("source_file")
+    keyed = names.distinct().select(
+        "source_file",
         file_key("source_file", spec.entity).alias("file_path"),
         file_date("source_file", spec.entity).alias("file_date"),
-        misfit(spec).alias("bad"),
     )
-    fresh = keyed.where(F.col("file_date").isNotNull()).join(
-        F.broadcast(already.select("file_date")), "file_date", "left_anti"
-    )
-    stats = fresh.groupBy("file_path").agg(F.count(F.lit(1)).alias("rows"), F.count_if("bad").alias("bad_rows"))
-    if listing is not None:
-        names = listing.where(F.col("entity") == spec.entity).select(file_key("path", spec.entity).alias("file_path"))
-    else:
-        names = keyed.select("file_path")
-    names = names.distinct().select(
-        "file_path", F.lit(0).cast("bigint").alias("rows"), F.lit(0).cast("bigint").alias("bad_rows")
+    return [(r["source_file"], r["file_path"], r["file_date"]) for r in keyed.collect()]
+
+
+def pieces_frame(spark: SparkSession, pieces: list[tuple]) -> DataFrame:
+    """The piece list as a DataFrame, marked for broadcast while it is small enough."""
+    df = spark.createDataFrame(pieces, "source_file string, file_path string, file_date date")
+    return F.broadcast(df) if len(pieces) <= BROADCAST_FILE_LIMIT else df
+
+
+def file_stats(raw: DataFrame, pieces: list[tuple], spec: LandingSpec, already: set) -> DataFrame:
+    """Rows and misfit rows per file.
+
+    Only rows of pieces whose file is dated and whose date is not loaded yet
+    are read and validated, since no other file's outcome depends on its
+    content.  Every file still appears, with 0 rows if it has none.
+    """
+    spark = raw.sparkSession
+    fresh = [p for p in pieces if p[2] is not None and p[2] not in already]
+    per_piece = (
+        raw.join(pieces_frame(spark, fresh).select("source_file"), "source_file", "left_semi")
+        .groupBy("source_file")
+        .agg(F.count(F.lit(1)).alias("rows"), F.count_if(misfit(spec)).alias("bad_rows"))
     )
-    return stats.unionByName(names).groupBy("file_path").agg(
-        F.sum("rows").alias("rows"), F.sum("bad_rows").alias("bad_rows")
+    return (
+        pieces_frame(spark, pieces)
+        .join(per_piece, "source_file", "left")
+        .groupBy("file_path")
+        .agg(
+            F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("rows"),
+            F.coalesce(F.sum("bad_rows"), F.lit(0)).cast("bigint").alias("bad_rows"),
+        )
     )
 
 
@@ -144,22 +164,25 @@ def decide(stats: DataFrame, already: DataFrame, spec: LandingSpec) -> DataFrame
 
 
 def typed_rows(raw: DataFrame, spec: LandingSpec) -> DataFrame:
-    """Typed rows with lineage columns (the bronze layout)."""
+    """Typed rows with lineage columns (the bronze layout).
+
+    A ``file_date`` column already on ``raw`` (joined from the piece list) is
+    used as it is; otherwise it is parsed from ``source_file``.
+    """
+    day = F.col("file_date") if "file_date" in raw.columns else file_date("source_file", spec.entity)
     return raw.select(
         *typed_columns(spec),
-        file_date("source_file", spec.entity).alias("file_date"),
+        day.alias("file_date"),
         F.col("source_file").alias("source_file_path"),
         F.current_timestamp().alias("inserted_at"),
     )
 
 
-def _only_files(raw: DataFrame, files: list[str], spec: LandingSpec) -> DataFrame:
-    spark = raw.sparkSession
-    keep = spark.createDataFrame([(f,) for f in files], "file_path string")
-    if len(files) <= BROADCAST_FILE_LIMIT:
-        keep = F.broadcast(keep)
-    keyed = raw.withColumn("file_path", file_key("source_file", spec.entity))
-    return keyed.join(keep, "file_path", "left_semi").drop("file_path")
+def rows_of_files(raw: DataFrame, pieces: list[tuple], files: list[str]) -> DataFrame:
+    """Rows of the given files, with their file date, through a join on the (small) piece list."""
+    wanted = set(files)
+    chosen = [p for p in pieces if p[1] in wanted]
+    return raw.join(pieces_frame(raw.sparkSession, chosen).select("source_file", "file_date"), "source_file")
 
 
 def write_dates(df: DataFrame, table_path: str) -> None:
@@ -208,20 +231,22 @@ def load_incremental(
     created = not table_exists(spark, log_path(table_path))
     already = loaded_dates(spark, table_path)
     if reload_dates:
-        wanted = spark.createDataFrame([(d,) for d in reload_dates], "file_date date")
-        already = already.join(wanted, "file_date", "left_anti")
-    stats = file_stats(raw, listing, spec, already)
-    outcomes = decide(stats, already, spec)
+        already = already.where(~F.col("file_date").isin(list(reload_dates)))
+    loaded = {r["file_date"]: r["loaded_rows"] for r in already.collect()}  # one row per loaded date
+    pieces = landing_pieces(raw, listing, spec)
     if reload_dates:
-        outcomes = outcomes.join(F.broadcast(wanted), "file_date", "left_semi")
+        pieces = [p for p in pieces if p[2] in set(reload_dates)]
     if until is not None:
-        outcomes = outcomes.where(F.col("file_date") <= F.lit(until))
+        pieces = [p for p in pieces if p[2] is not None and p[2] <= until]
+    stats = file_stats(raw, pieces, spec, set(loaded))
+    already_df = spark.createDataFrame(list(loaded.items()), "file_date date, loaded_rows bigint")
+    outcomes = decide(stats, already_df, spec)
     report = [r.asDict() for r in outcomes.orderBy("file_path").collect()]  # one row per file
     if max_files is not None:
         report = report[:max_files]
     winners = [r["file_path"] for r in report if r["status"] == "success"]
     if winners:
-        write_dates(typed_rows(_only_files(raw, winners, spec), spec), table_path)
+        write_dates(typed_rows(rows_of_files(raw, pieces, winners), spec), table_path)
     if reload_dates:
         emptied = {r["file_date"] for r in report if r["file_date"] is not None} | set(reload_dates)
         emptied -= {r["file_date"] for r in report if r["status"] == "success"}

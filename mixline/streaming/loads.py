@@ -23,8 +23,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from mixline.sources.landing import file_date, file_key
-from mixline.sources.loader import clear_date, decide, file_stats, typed_rows, write_dates
+from mixline.sources.landing import file_date
+from mixline.sources.loader import (
+    clear_date, decide, file_stats, landing_pieces, rows_of_files, typed_rows, write_dates,
+)
 from mixline.sources.schemas import LandingSpec
 from mixline.workspace import table_exists
 
@@ -36,19 +38,13 @@ def raw_schema(spec: LandingSpec) -> str:
 def settle_dates(spark: SparkSession, staging: str, spec: LandingSpec, table_path: str, dates: list) -> None:
     """Re-decide ``dates`` from all staged rows and replace their partitions."""
     staged = spark.read.schema(raw_schema(spec)).parquet(staging)
-    wanted = spark.createDataFrame([(d,) for d in dates], "file_date date")
-    rows = staged.withColumn("_d", file_date("source_file", spec.entity)).join(
-        F.broadcast(wanted.withColumnRenamed("file_date", "_d")), "_d", "left_semi"
-    ).drop("_d")
+    wanted = set(dates)
+    pieces = [p for p in landing_pieces(staged, None, spec) if p[2] in wanted]
     nothing = spark.createDataFrame([], "file_date date, loaded_rows bigint")
-    outcomes = decide(file_stats(rows, None, spec, nothing), nothing, spec).where(F.col("status") == "success")
+    outcomes = decide(file_stats(staged, pieces, spec, set()), nothing, spec).where(F.col("status") == "success")
     winners = {r["file_date"]: r["file_path"] for r in outcomes.collect()}  # one row per date
     if winners:
-        keep = spark.createDataFrame(list(winners.values()), "string").withColumnRenamed("value", "_file")
-        chosen = rows.withColumn("_file", file_key("source_file", spec.entity)).join(
-            F.broadcast(keep), "_file", "left_semi"
-        ).drop("_file")
-        write_dates(typed_rows(chosen, spec), table_path)
+        write_dates(typed_rows(rows_of_files(staged, pieces, list(winners.values())), spec), table_path)
     for d in dates:
         if d not in winners and table_exists(spark, table_path):
             clear_date(spark, table_path, spec, d)
