@@ -17,6 +17,7 @@ from mixline.sources.schemas import DISPATCHES, ORDERS, LandingSpec
 from mixline.workspace import new_location, shared_dir
 
 _LOADED: dict[tuple[str, str, str], LoadResult] = {}
+_SILVER: dict[tuple[str, str, str], str] = {}
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -52,3 +53,18 @@ def loaded_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def loaded_dispatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed dispatch tickets of every file that loaded."""
     return read_table(spark, load(spark, data_dir, DISPATCHES).table_path, DISPATCHES)
+
+
+def silver(spark: SparkSession, data_dir: str, name: str, build) -> DataFrame:
+    """A derived dataset stored once per session under the shared folder, then read back.
+
+    Datasets that several others build on (per-order OTIF, daily and monthly
+    demand, distinct tickets) are computed once, as the scheduled refresh
+    materializes them, instead of once per reader.
+    """
+    key = (shared_dir(spark), data_dir.rstrip("/"), name)
+    if key not in _SILVER:
+        path = new_location(spark, f"silver_{name}")
+        build().write.parquet(path)
+        _SILVER[key] = path
+    return spark.read.parquet(_SILVER[key])

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from mixline.operators import dispatch as ops
-from mixline.plans.bronze import loaded_dispatches, loaded_orders
+from mixline.plans.bronze import loaded_dispatches, loaded_orders, silver
 
 AS_OF = ops.DEFAULT_AS_OF
 
@@ -23,8 +23,12 @@ def truck_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_otif(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per order: delay, fill rate, on-time / in-full / OTIF flags and category."""
-    return ops.order_otif(loaded_dispatches(spark, data_dir))
+    """Per order: delay, fill rate, on-time / in-full / OTIF flags and category (stored once per session)."""
+    return silver(spark, data_dir, "order_otif", lambda: ops.order_otif(loaded_dispatches(spark, data_dir)))
+
+
+def _distinct_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return silver(spark, data_dir, "distinct_tickets", lambda: ops.distinct_tickets(loaded_dispatches(spark, data_dir)))
 
 
 def otif_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,23 +68,23 @@ def plant_daily_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_dispatch_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per ticket code, latest file first."""
-    return ops.distinct_tickets(loaded_dispatches(spark, data_dir)).select(*ops.DISTINCT_TICKET_COLUMNS)
+    return _distinct_tickets(spark, data_dir).select(*ops.DISTINCT_TICKET_COLUMNS)
 
 
 def truck_daily_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per truck and day: trips, volume, time out of plant and idle time between trips."""
-    return ops.truck_daily_trips(ops.distinct_tickets(loaded_dispatches(spark, data_dir)))
+    return ops.truck_daily_trips(_distinct_tickets(spark, data_dir))
 
 
 def weekday_hour_load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tickets per plant by weekday and start hour, and per active day."""
-    return ops.weekday_hour_profile(ops.distinct_tickets(loaded_dispatches(spark, data_dir)))
+    return ops.weekday_hour_profile(_distinct_tickets(spark, data_dir))
 
 
 def order_dispatch_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ordered against dispatched and delivered volume per order code."""
     return ops.order_reconciliation(
-        loaded_orders(spark, data_dir), ops.distinct_tickets(loaded_dispatches(spark, data_dir))
+        loaded_orders(spark, data_dir), _distinct_tickets(spark, data_dir)
     )
 
 

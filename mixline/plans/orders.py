@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mixline.operators import demand, orders
-from mixline.plans.bronze import loaded_orders
+from mixline.plans.bronze import loaded_orders, silver
 
 
 def site_zone_ring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,13 +58,13 @@ def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 68-column daily demand dataset."""
-    return demand.daily_demand(loaded_orders(spark, data_dir))
+    """The 68-column daily demand dataset (stored once per session)."""
+    return silver(spark, data_dir, "daily_demand", lambda: demand.daily_demand(loaded_orders(spark, data_dir)))
 
 
 def monthly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 81-column monthly demand dataset."""
-    return demand.monthly_demand(daily_demand(spark, data_dir))
+    """The 81-column monthly demand dataset (stored once per session)."""
+    return silver(spark, data_dir, "monthly_demand", lambda: demand.monthly_demand(daily_demand(spark, data_dir)))
 
 
 def quarterly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
