@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from mixline.functions import geo
 from mixline.functions.rules import band_at_least, band_at_most, first_match, quarter_label, z
+from mixline.operators.ranking import partition_sizes, rank_within
+from mixline.workspace import cut_lineage
 
 DAY_KEYS = (
     "cust_code", "no_cli", "fecha_pedido", "mes_pedido", "trimestre_pedido", "ano_pedido",
@@ -333,16 +335,11 @@ def monthly_demand(daily: DataFrame) -> DataFrame:
             "porcentaje_dias_con_alertas": F.round(F.col("dias_con_alertas_mes") * 100.0 / days, 2),
         }
     )
+    agg = cut_lineage(agg)
     cust = Window.partitionBy("cust_code").orderBy("periodo_mes", "no_cli")
     cust_year = Window.partitionBy("cust_code", "ano_pedido").orderBy("periodo_mes", "no_cli").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    month = Window.partitionBy("periodo_mes")
-    month_zone = Window.partitionBy("periodo_mes", "zona_predominante_mes")
-
-    def rank_by(w: Window, c: str) -> Column:
-        return F.row_number().over(w.orderBy(F.desc(c), "cust_code", "no_cli"))
-
     ped, vol = F.col("total_pedidos_mes"), F.col("volumen_pedido_mes")
     out = agg.withColumns(
         {
@@ -354,16 +351,24 @@ def monthly_demand(daily: DataFrame) -> DataFrame:
             "promedio_movil_3m_volumen": F.round(F.avg(vol).over(cust.rowsBetween(-2, 0)), 2),
             "pedidos_acumulados_ano": F.sum(ped).over(cust_year),
             "volumen_acumulado_ano": F.sum(vol).over(cust_year),
-            "ranking_pedidos_general_mes": rank_by(month, "total_pedidos_mes"),
-            "ranking_volumen_general_mes": rank_by(month, "volumen_pedido_mes"),
-            "ranking_eficiencia_general_mes": rank_by(month, "eficiencia_entrega_mes_pct"),
-            "ranking_cumplimiento_general_mes": rank_by(month, "tasa_cumplimiento_completo_mes_pct"),
-            "ranking_volumen_zona_predominante_mes": rank_by(month_zone, "volumen_pedido_mes"),
-            "_m_ped": F.sum(ped).over(month),
-            "_m_vol": F.sum(vol).over(month),
-            "_z_vol": F.sum(vol).over(month_zone),
         }
     )
+    by_month = partition_sizes(agg, ["periodo_mes"])
+    by_zone = partition_sizes(agg, ["periodo_mes", "zona_predominante_mes"])
+    for name, score in (
+        ("ranking_pedidos_general_mes", "total_pedidos_mes"),
+        ("ranking_volumen_general_mes", "volumen_pedido_mes"),
+        ("ranking_eficiencia_general_mes", "eficiencia_entrega_mes_pct"),
+        ("ranking_cumplimiento_general_mes", "tasa_cumplimiento_completo_mes_pct"),
+    ):
+        out = rank_within(out, ["periodo_mes"], score, ["cust_code", "no_cli"], name, sizes=by_month)
+    out = rank_within(out, ["periodo_mes", "zona_predominante_mes"], "volumen_pedido_mes", ["cust_code", "no_cli"],
+                      "ranking_volumen_zona_predominante_mes", sizes=by_zone)
+    month_totals = agg.groupBy("periodo_mes").agg(F.sum(ped).alias("_m_ped"), F.sum(vol).alias("_m_vol"))
+    zone_totals = agg.groupBy("periodo_mes", "zona_predominante_mes").agg(F.sum(vol).alias("_z_vol"))
+    out = out.join(F.broadcast(month_totals), "periodo_mes").join(
+        F.broadcast(zone_totals), ["periodo_mes", "zona_predominante_mes"], "left"
+    )
     tier = first_match(
         [
             ((F.col("ranking_volumen_general_mes") <= 10) & (F.col("frecuencia_actividad_mes_pct") >= 80),

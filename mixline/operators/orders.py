@@ -3,9 +3,8 @@
 Inputs are typed order lines (the bronze order table).  Lines without a
 customer or an order date carry no demand and are dropped by
 :func:`demand_lines`; repeated lines count each time, as the files deliver
-them.  Every aggregation runs per business key; per-month rankings run as a
-window partitioned by month over customer-month rows (one row per customer,
-not per line).
+them.  Every aggregation runs per business key; per-month rankings run over
+customer-month rows in score ranges, never as one task per month.
 """
 
 from __future__ import annotations
@@ -15,6 +14,8 @@ from pyspark.sql import functions as F
 
 from mixline.functions import geo
 from mixline.functions.rules import month_label, pct, z
+from mixline.operators.ranking import rank_within
+from mixline.workspace import cut_lineage
 
 SITE = ("co_obr", "obra_latitud", "obra_longitud")
 
@@ -126,20 +127,20 @@ def monthly_volume_growth(lines: DataFrame) -> DataFrame:
 def monthly_market_share(lines: DataFrame) -> DataFrame:
     """Each customer's volume rank and share of the month's volume and lines.
 
-    Month totals are window sums over the same month partitioning the rank
-    uses, so the customer-month rows are shuffled once and the lines scanned
-    once.
+    Customer-month rows are stored once (lineage cut), month totals are a
+    small aggregate joined by broadcast, and the rank runs per month in
+    score ranges (see :func:`mixline.operators.ranking.rank_within`), so no
+    single task has to hold a whole month of customers.
     """
-    months = customer_months(lines)
-    month = Window.partitionBy("periodo_mes")
-    ranked = month.orderBy(F.desc("volumen_pedido_mes"), F.asc("cust_code"))
-    return months.select(
-        "cust_code", "periodo_mes", "total_pedidos_mes", "volumen_pedido_mes",
-        F.row_number().over(ranked).alias("ranking_volumen_general_mes"),
-        pct("total_pedidos_mes", F.sum("total_pedidos_mes").over(month), 3)
-        .cast("decimal(20,3)").alias("participacion_pedidos_mercado_pct"),
-        pct("volumen_pedido_mes", F.sum("volumen_pedido_mes").over(month), 3)
-        .cast("decimal(20,3)").alias("participacion_volumen_mercado_pct"),
+    months = cut_lineage(customer_months(lines))
+    totals = months.groupBy("periodo_mes").agg(
+        F.sum("total_pedidos_mes").alias("_lines"), F.sum("volumen_pedido_mes").alias("_vol")
+    )
+    ranked = rank_within(months, ["periodo_mes"], "volumen_pedido_mes", ["cust_code"], "ranking_volumen_general_mes")
+    return ranked.join(F.broadcast(totals), "periodo_mes").select(
+        "cust_code", "periodo_mes", "total_pedidos_mes", "volumen_pedido_mes", "ranking_volumen_general_mes",
+        pct("total_pedidos_mes", "_lines", 3).cast("decimal(20,3)").alias("participacion_pedidos_mercado_pct"),
+        pct("volumen_pedido_mes", "_vol", 3).cast("decimal(20,3)").alias("participacion_volumen_mercado_pct"),
     )
 
 

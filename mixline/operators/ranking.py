@@ -45,3 +45,64 @@ def rank_desc(df: DataFrame, score: str, out: str, rows_per_bucket: int = ROWS_P
     within = F.rank().over(Window.partitionBy("_bucket").orderBy(F.desc(score)))
     ranked = tagged.withColumn(out, F.when(F.col("_bucket").isNotNull(), within + offset).otherwise(n_known + 1))
     return ranked.withColumn(out, F.col(out).cast("int")).drop("_bucket")
+
+
+def partition_sizes(df: DataFrame, parts: list[str]) -> dict[tuple, int]:
+    """Rows per partition key (one small aggregate, collected)."""
+    return {tuple(r[p] for p in parts): r["n"] for r in df.groupBy(*parts).agg(F.count(F.lit(1)).alias("n")).collect()}
+
+
+def rank_within(
+    df: DataFrame,
+    parts: list[str],
+    score: str,
+    tiebreak: list[str],
+    out: str,
+    sizes: dict[tuple, int] | None = None,
+    rows_per_bucket: int = ROWS_PER_BUCKET,
+    ties_share: bool = False,
+) -> DataFrame:
+    """Row number (or rank) by ``score`` descending, then ``tiebreak`` ascending, within ``parts``.
+
+    Partitions up to ``rows_per_bucket`` rows use a plain window.  Larger ones
+    are cut into score ranges at approximate quantiles (equal scores always
+    share a range); each range is ranked as its own window group and shifted
+    by the rows of the higher ranges, so no task holds a whole large partition.
+    NULL scores rank last.  ``sizes`` (from :func:`partition_sizes`) can be
+    shared between rankings over the same partitioning.
+    """
+    order = [F.desc_nulls_last(score)] + [F.asc_nulls_last(c) for c in tiebreak]
+    fn = F.rank() if ties_share else F.row_number()
+    sizes = partition_sizes(df, parts) if sizes is None else sizes
+    large = {k: n for k, n in sizes.items() if n > rows_per_bucket}
+    if not large:
+        return df.withColumn(out, fn.over(Window.partitionBy(*parts).orderBy(*order)))
+    spark = df.sparkSession
+    keys = spark.createDataFrame([k for k in large], ", ".join(f"`{p}` {t}" for p, t in df.select(*parts).dtypes))
+    buckets = max(math.ceil(n / rows_per_bucket) for n in large.values())
+    probs = [i / buckets for i in range(1, buckets)]
+    cuts = (
+        df.join(F.broadcast(keys), parts, "left_semi")
+        .groupBy(*parts)
+        .agg(F.percentile_approx(F.col(score).cast("double"), probs, buckets * 100).alias("_cuts"))
+    )
+    tagged = df.join(F.broadcast(cuts), parts, "left").withColumn(
+        "_bucket",
+        F.when(F.col(score).isNull(), F.lit(buckets + 1)).otherwise(
+            F.size(F.filter(F.coalesce("_cuts", F.array().cast("array<double>")),
+                            lambda c: c > F.col(score).cast("double")))
+        ),
+    ).drop("_cuts")
+    counts = tagged.groupBy(*parts, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.withColumn(
+        "_offset",
+        F.coalesce(
+            F.sum("_n").over(Window.partitionBy(*parts).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        ),
+    ).drop("_n")
+    within = fn.over(Window.partitionBy(*parts, "_bucket").orderBy(*order))
+    ranked = tagged.join(F.broadcast(offsets), [*parts, "_bucket"]).withColumn(
+        out, (within + F.col("_offset")).cast("int")
+    )
+    return ranked.drop("_bucket", "_offset")

@@ -55,3 +55,22 @@ def test_forecast_matches_polyfit(spark):
     slope, intercept = np.polyfit(np.arange(len(vols)), vols, 1)
     assert out.periodo_pronostico == "2020-07"
     assert abs(out.volumen_pronosticado - round(intercept + slope * len(vols), 2)) < 0.011
+
+
+def test_rank_within_matches_window(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from mixline.operators.ranking import rank_within
+
+    rnd = random.Random(11)
+    rows = [(m, f"C{i:03d}", None if i % 13 == 0 else float(rnd.randint(0, 30)))
+            for m in ("2020-01", "2020-02", "2020-03") for i in range(120 if m != "2020-02" else 9)]
+    df = spark.createDataFrame(rows, "month string, cust string, vol double")
+    for share in (False, True):
+        got = rank_within(df, ["month"], "vol", ["cust"], "r", rows_per_bucket=25, ties_share=share)
+        fn = F.rank() if share else F.row_number()
+        want = df.withColumn("r", fn.over(
+            Window.partitionBy("month").orderBy(F.desc_nulls_last("vol"), F.asc("cust"))))
+        assert sorted(map(tuple, got.select("month", "cust", "r").collect())) == \
+            sorted(map(tuple, want.select("month", "cust", "r").collect()))
