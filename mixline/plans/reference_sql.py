@@ -326,6 +326,118 @@ FROM ({LOADED_ORDERS}) l
 """
 
 
+def signed_half_up(num: str, den: str, scale: int) -> str:
+    """Half-up (away from zero at .5) of ``num / den`` for any sign of ``num`` and ``den > 0``."""
+    return f"(sign({num}) * {half_up(f'abs({num})', den, scale)})"
+
+
+MONTH_TO_DATE_ZONE_VOLUME_SQL = f"""
+WITH l AS ({LOADED_ORDERS}),
+d AS (
+    SELECT cust_code, {ZONE_SQL} AS zona_geografica_obra, CAST(order_date AS DATE) AS fecha_pedido,
+           count(*) AS total_pedidos_dia, sum(coalesce(order_qty, 0)) AS volumen_pedido_dia
+    FROM l WHERE cust_code IS NOT NULL AND order_date IS NOT NULL GROUP BY 1, 2, 3
+)
+SELECT *,
+    sum(total_pedidos_dia) OVER w AS pedidos_acumulados_mes_zona,
+    sum(volumen_pedido_dia) OVER w AS volumen_acumulado_mes_zona
+FROM d
+WINDOW w AS (PARTITION BY cust_code, zona_geografica_obra, date_trunc('month', fecha_pedido) ORDER BY fecha_pedido
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+MONTHLY_VOLUME_GROWTH_SQL = f"""
+WITH l AS ({LOADED_ORDERS}),
+m AS (
+    SELECT cust_code, strftime(order_date, '%Y-%m') AS periodo_mes,
+           CAST(sum(coalesce(order_qty, 0)) * 100 AS HUGEINT) AS cents
+    FROM l WHERE cust_code IS NOT NULL AND order_date IS NOT NULL GROUP BY 1, 2
+),
+w AS (
+    SELECT *, lag(cents, 1) OVER c AS c1, lag(cents, 12) OVER c AS c12,
+           sum(cents) OVER (c ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS s3,
+           count(*) OVER (c ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS n3
+    FROM m WINDOW c AS (PARTITION BY cust_code ORDER BY periodo_mes)
+)
+SELECT cust_code, periodo_mes, cents / 100.0 AS volumen_pedido_mes,
+       CASE WHEN c1 > 0 THEN {signed_half_up('(cents - c1) * 100', 'c1', 2)} END AS crecimiento_volumen_mes_pct,
+       CASE WHEN c12 > 0 THEN {signed_half_up('(cents - c12) * 100', 'c12', 2)} END AS crecimiento_volumen_ano_pct,
+       {half_up('s3', 'n3 * 100', 2)} AS promedio_movil_3m_volumen
+FROM w
+"""
+
+ORDER_DISPATCH_RECONCILIATION_SQL = f"""
+WITH o AS (
+    SELECT order_code, sum(coalesce(order_qty, 0)) AS ordered
+    FROM ({LOADED_ORDERS}) l WHERE order_code IS NOT NULL GROUP BY 1
+),
+d AS (
+    SELECT * FROM ({LOADED_DISPATCHES}) x
+    WHERE tkt_code IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY tkt_code ORDER BY file_date DESC, source_file_path DESC) = 1
+),
+t AS (
+    SELECT order_code, count(*) AS tickets, sum(coalesce(order_qty, 0)) AS dispatched,
+           sum(coalesce(delv_qty, 0)) AS delivered
+    FROM d WHERE order_code IS NOT NULL GROUP BY 1
+)
+SELECT coalesce(o.order_code, t.order_code) AS order_code, o.ordered, coalesce(t.tickets, 0) AS tickets,
+       t.dispatched, t.delivered,
+       CASE WHEN t.order_code IS NULL THEN 'sin_despachos' WHEN o.order_code IS NULL THEN 'sin_pedido'
+            ELSE 'ambos' END AS estado
+FROM o FULL OUTER JOIN t ON o.order_code = t.order_code
+"""
+
+TRUCK_DAILY_TRIPS_SQL = f"""
+WITH t AS (
+    SELECT * FROM ({LOADED_DISPATCHES}) d
+    WHERE tkt_code IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY tkt_code ORDER BY file_date DESC, source_file_path DESC) = 1
+),
+g AS (
+    SELECT truck_code, CAST(to_job_time AS DATE) AS dia, tkt_code, to_job_time, at_plant_time, delv_qty,
+           greatest(date_diff('second', at_plant_time,
+                    lead(to_job_time) OVER (PARTITION BY truck_code, CAST(to_job_time AS DATE)
+                                            ORDER BY to_job_time, tkt_code)) / 60.0, 0) AS gap
+    FROM t WHERE truck_code IS NOT NULL AND to_job_time IS NOT NULL AND at_plant_time IS NOT NULL
+)
+SELECT truck_code, dia, count(*) AS viajes, sum(coalesce(delv_qty, 0)) AS volumen,
+       sum(date_diff('second', to_job_time, at_plant_time) / 60.0) AS minutos_fuera,
+       coalesce(sum(gap), 0) AS minutos_en_planta
+FROM g GROUP BY 1, 2
+"""
+
+LANDING_HEADER_CHECK_SQL = f"""
+WITH e AS (
+    SELECT 'pedidos' AS entity, {[h for h in ORDERS.header_names]} AS expected
+    UNION ALL SELECT 'despachos', {[h for h in DISPATCHES.header_names]}
+),
+h AS (SELECT path, string_split(header, ',') AS got, expected FROM landing_files JOIN e USING (entity))
+SELECT path,
+       list_sort(list_distinct(got)) = list_sort(expected) AS matches,
+       got = expected AS same_order,
+       array_to_string(list_filter(expected, lambda x: NOT list_contains(got, x)), ',') AS missing
+FROM h
+"""
+
+PLANT_DAILY_SERVICE_SQL = f"""
+WITH t AS (
+    SELECT *, tiempo_a_obra + tiempo_espera + tiempo_vaciado + tiempo_a_planta AS cycle,
+           coalesce(delv_qty >= order_qty * 0.95 AND date_diff('second', start_time, on_job_time) <= 1800, false)
+               AS otif
+    FROM ({LOADED_DISPATCHES}) d WHERE plant_code IS NOT NULL
+)
+SELECT plant_code, plant_name, plant_latitud, plant_longitud, CAST(order_date AS DATE) AS fecha_analisis, file_date,
+       count(*) AS total_despachos, count(DISTINCT order_code) AS total_ordenes,
+       count(DISTINCT cust_code) AS total_clientes, count(DISTINCT prod_code) AS productos_despachados,
+       sum(delv_qty) AS volumen_total, avg(CAST(delv_qty AS DOUBLE)) AS volumen_promedio,
+       avg(CAST(cycle AS DOUBLE)) AS tiempo_ciclo_promedio,
+       avg(CAST(cycle AS DOUBLE) / 480 * 100) AS utilizacion_camiones,
+       count_if(otif) AS despachos_otif, count_if(otif) * 100.0 / count(*) AS tasa_otif
+FROM t GROUP BY 1, 2, 3, 4, 5, 6
+"""
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL by dataset name."""
     return {
@@ -346,4 +458,10 @@ def reference_sql() -> dict[str, str]:
         "monthly_market_share": MONTHLY_MARKET_SHARE_SQL,
         "daily_zone_ranking": DAILY_ZONE_RANKING_SQL,
         "site_quadrant_density": SITE_QUADRANT_DENSITY_SQL,
+        "month_to_date_zone_volume": MONTH_TO_DATE_ZONE_VOLUME_SQL,
+        "monthly_volume_growth": MONTHLY_VOLUME_GROWTH_SQL,
+        "order_dispatch_reconciliation": ORDER_DISPATCH_RECONCILIATION_SQL,
+        "truck_daily_trips": TRUCK_DAILY_TRIPS_SQL,
+        "landing_header_check": LANDING_HEADER_CHECK_SQL,
+        "plant_daily_service": PLANT_DAILY_SERVICE_SQL,
     }
