@@ -102,11 +102,15 @@ def segment_customers(customers: DataFrame) -> DataFrame:
 
 def segment_summary(segments: DataFrame) -> DataFrame:
     """Size, mean ratio, delay and credit line, and share of customers per main segment."""
+    # Means in exact decimals, then half-up rounding (ratios carry two places).
+    def mean(c: str, scale: int, places: int) -> Column:
+        return F.round(F.avg(F.col(c).cast(f"decimal(30,{scale})")), places).cast("double")
+
     per = segments.groupBy("segmento_principal").agg(
         F.count(F.lit(1)).alias("total_clientes"),
-        F.round(F.avg("credit_utilization_pct"), 2).alias("utilizacion_credito_promedio"),
-        F.round(F.avg("average_delay"), 1).alias("delay_promedio_dias"),
-        F.round(F.avg("credit_line"), 0).alias("linea_credito_promedio"),
+        mean("credit_utilization_pct", 2, 2).alias("utilizacion_credito_promedio"),
+        mean("average_delay", 6, 1).alias("delay_promedio_dias"),
+        mean("credit_line", 6, 0).alias("linea_credito_promedio"),
     )
     return share_of_total(per, "total_clientes", "porcentaje_total").orderBy(F.desc("total_clientes"))
 

@@ -145,10 +145,13 @@ def share_of_total(counts: DataFrame, count_col: str, out: str, scale: int = 2)
 
 def otif_distribution(otif: DataFrame) -> DataFrame:
     """Orders, mean fill and delay, and share of all orders per OTIF category."""
+    # Means are taken in exact decimals (fill rates have two places, delays are whole
+    # seconds over 60) so that the half-up rounding is exact.
+    seconds = F.round(F.col("delivery_delay_minutes") * 60).cast("decimal(38,0)")
     per = otif.groupBy("otif_category").agg(
         F.count(F.lit(1)).alias("total_ordenes"),
-        F.round(F.avg("qty_fill_rate"), 2).alias("fill_rate_promedio"),
-        F.round(F.avg("delivery_delay_minutes"), 1).alias("delay_promedio_min"),
+        F.round(F.avg(F.col("qty_fill_rate").cast("decimal(20,2)")), 2).cast("double").alias("fill_rate_promedio"),
+        F.round(F.sum(seconds) / (F.count(seconds) * 60), 1).cast("double").alias("delay_promedio_min"),
     )
     return share_of_total(per, "total_ordenes", "porcentaje_total").orderBy(F.desc("total_ordenes"))
 

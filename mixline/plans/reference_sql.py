@@ -438,6 +438,23 @@ FROM t GROUP BY 1, 2, 3, 4, 5, 6
 """
 
 
+OTIF_DISTRIBUTION_SQL = f"""
+WITH o AS ({ORDER_OTIF_SQL}),
+g AS (
+    SELECT otif_category, count(*) AS total_ordenes,
+           sum(CAST(round(qty_fill_rate * 100) AS HUGEINT)) AS fill_cents, count(qty_fill_rate) AS n_fill,
+           sum(CAST(date_diff('second', planned_delivery_time, actual_delivery_time) AS HUGEINT)) AS secs,
+           count(delivery_delay_minutes) AS n_delay
+    FROM o GROUP BY 1
+)
+SELECT otif_category, total_ordenes,
+       CASE WHEN n_fill > 0 THEN {half_up('fill_cents', 'n_fill * 100', 2)} END AS fill_rate_promedio,
+       CASE WHEN n_delay > 0 THEN {signed_half_up('secs', 'n_delay * 60', 1)} END AS delay_promedio_min,
+       {half_up('total_ordenes * 100', 'sum(total_ordenes) OVER ()', 2)} AS porcentaje_total
+FROM g
+"""
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL by dataset name."""
     return {
@@ -464,4 +481,5 @@ def reference_sql() -> dict[str, str]:
         "truck_daily_trips": TRUCK_DAILY_TRIPS_SQL,
         "landing_header_check": LANDING_HEADER_CHECK_SQL,
         "plant_daily_service": PLANT_DAILY_SERVICE_SQL,
+        "otif_distribution": OTIF_DISTRIBUTION_SQL,
     }
