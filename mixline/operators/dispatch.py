@@ -184,6 +184,72 @@ def customer_punctuality(otif: DataFrame, as_of: dt.date = DEFAULT_AS_OF, lookba
     )
 
 
+def customer_punctuality_detail(
+    otif: DataFrame, as_of: dt.date = DEFAULT_AS_OF, lookback_days: int = 365, recent_days: int = 30
+) -> DataFrame:
+    """The full trailing-year punctuality dataset per customer and plant (28 columns).
+
+    Adds to :func:`customer_punctuality` the sites and plants served, ticket
+    and volume totals, completeness and fill rates, delay mean and deviation,
+    a count per OTIF category, orders per day of tenure, the OTIF orders of
+    the last ``recent_days`` days as a share of the year's orders, and the
+    customer's main plant (most orders; ties to the smallest name), which is
+    read from a per-customer-and-plant count, never from line-level rows.
+    """
+    recent = otif.where(F.col("order_date") >= F.date_sub(F.lit(as_of), lookback_days))
+    n = F.count(F.lit(1))
+    agg = recent.groupBy("cust_code", "plant_name").agg(
+        F.count_distinct("de_obr").alias("obras_atendidas"),
+        F.count_distinct("plant_name").alias("plantas_utilizadas"),
+        n.alias("total_ordenes"),
+        F.sum("total_despachos").alias("total_despachos"),
+        F.sum("order_qty").alias("volumen_ordenado_total"),
+        F.sum("delv_qty").alias("volumen_entregado_total"),
+        F.count_if("is_on_time").alias("ordenes_puntuales"),
+        F.avg("delivery_delay_minutes").alias("_delay"),
+        F.stddev_samp("delivery_delay_minutes").alias("_delay_sd"),
+        F.count_if("is_in_full").alias("ordenes_completas"),
+        F.avg("qty_fill_rate").alias("_fill"),
+        F.count_if("is_otif").alias("ordenes_perfectas"),
+        *[F.count_if(F.col("otif_category") == c).alias(a) for c, a in (
+            ("Perfect", "ordenes_perfect"), ("Late", "ordenes_late"), ("Short", "ordenes_short"),
+            ("Late&Short", "ordenes_late_short"))],
+        F.min("order_date").alias("primera_orden"),
+        F.max("order_date").alias("ultima_orden"),
+        F.count_if(F.col("is_otif") & (F.col("order_date") >= F.date_sub(F.lit(as_of), recent_days))).alias("_otif30"),
+    )
+    main = (
+        recent.groupBy("cust_code", "plant_name").agg(F.count(F.lit(1)).alias("_n"))
+        .withColumn("_r", F.row_number().over(
+            Window.partitionBy("cust_code").orderBy(F.desc("_n"), F.asc_nulls_last("plant_name"))))
+        .where(F.col("_r") == 1)
+        .select("cust_code", F.col("plant_name").alias("planta_principal"))
+    )
+    otif_pct = F.col("ordenes_perfectas") * 100.0 / F.col("total_ordenes")
+    tenure = F.datediff("ultima_orden", "primera_orden") + 1
+    return agg.join(main, "cust_code", "left").select(
+        "cust_code", "plant_name", "obras_atendidas", "plantas_utilizadas", "total_ordenes", "total_despachos",
+        "volumen_ordenado_total", "volumen_entregado_total", "ordenes_puntuales",
+        pct("ordenes_puntuales", "total_ordenes").cast("double").alias("tasa_puntualidad_pct"),
+        F.round("_delay", 1).alias("delay_promedio_minutos"),
+        F.round("_delay_sd", 1).alias("delay_desviacion_std"),
+        "ordenes_completas",
+        pct("ordenes_completas", "total_ordenes").cast("double").alias("tasa_completitud_pct"),
+        F.round("_fill", 2).alias("fill_rate_promedio_pct"),
+        "ordenes_perfectas",
+        pct("ordenes_perfectas", "total_ordenes").cast("double").alias("tasa_otif_pct"),
+        "ordenes_perfect", "ordenes_late", "ordenes_short", "ordenes_late_short",
+        band_at_least(otif_pct, ((95, "EXCELENTE"), (85, "BUENO"), (70, "REGULAR")), "NECESITA_MEJORA").alias(
+            "categoria_cliente"
+        ),
+        "primera_orden", "ultima_orden", tenure.alias("dias_como_cliente"),
+        F.round(F.col("total_ordenes") / tenure, 2).alias("ordenes_por_dia"),
+        pct("_otif30", "total_ordenes").cast("double").alias("otif_ultimos_30_dias"),
+        "planta_principal",
+        F.current_timestamp().alias("updated_at"),
+    )
+
+
 def site_punctuality(otif: DataFrame) -> DataFrame:
     """Monthly on-time, in-full and OTIF rates per customer site."""
     return otif.groupBy("cust_code", "de_obr", month_label("order_date").alias("periodo_mes")).agg(

@@ -41,6 +41,11 @@ def customer_punctuality(spark: SparkSession, data_dir: str, as_of: dt.date = AS
     return ops.customer_punctuality(order_otif(spark, data_dir), as_of)
 
 
+def customer_punctuality_detail(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """The full 28-column trailing-year punctuality dataset per customer and plant."""
+    return ops.customer_punctuality_detail(order_otif(spark, data_dir), as_of)
+
+
 def site_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly punctuality per customer site."""
     return ops.site_punctuality(order_otif(spark, data_dir))

@@ -13,16 +13,22 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mixline.plans import customers, dispatch, orders
+from mixline.operators.inventory import HISTORY_COLUMNS
+from mixline.plans import customers, dispatch, inventory, orders
 from mixline.workspace import new_location, shared_dir
 
 AS_OF = dt.date(2021, 3, 1)
 
 
+def ensure_database(spark: SparkSession, database: str) -> None:
+    """Create ``database`` with its files under the shared folder, if it does not exist."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{shared_dir(spark)}/catalog/{database}.db'")
+
+
 def materialize(df: DataFrame, database: str, name: str, comment: str, column_comments: dict[str, str]) -> str:
     """Store ``df`` as ``database.name`` with comments, replacing an earlier version; returns the location."""
     spark = df.sparkSession
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{shared_dir(spark)}/catalog/{database}.db'")
+    ensure_database(spark, database)
     for c, text in column_comments.items():
         df = df.withMetadata(c, {"comment": text})
     location = new_location(spark, f"{database}.{name}")
@@ -31,6 +37,17 @@ def materialize(df: DataFrame, database: str, name: str, comment: str, column_co
     return location
 
 
+def publish_view(df: DataFrame, name: str) -> None:
+    """Expose a dataset to other jobs of the session by name."""
+    df.createOrReplaceTempView(name)
+
+
+def publish_table_view(spark: SparkSession, view: str, table: str, columns: list[str]) -> None:
+    """A stored view over a saved table that passes the given columns through unchanged."""
+    cols = ", ".join(f"`{c}`" for c in columns)
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {cols} FROM {table}")
+
+
 GOLD = (
     ("operaciones_silver", "mv_despachos_otif", "OTIF per order", dispatch.order_otif,
      {"delivery_delay_minutes": "Minutes from planned start to latest arrival on site",
@@ -41,6 +58,8 @@ GOLD = (
      {"segmentacion_estrategica": "Strategic tier from volume rank and activity"}),
     ("marketing_gold", "vw_perfil_clientes", "Cross-domain customer profile", customers.customer_profile,
      {"score_operacional": "Weighted punctuality, delivery and fulfilment score"}),
+    ("comercial_silver", "mv_producto_performance", "Monthly product rotation history",
+     inventory.rotation_history_backfill, {"rotacion": "Units sold over stock, 2 places"}),
 )
 
 
@@ -49,8 +68,12 @@ def publish_gold_views(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = []
     for database, name, comment, job, cols in GOLD:
         materialize(job(spark, data_dir), database, name, comment, cols)
+        publish_view(spark.table(f"{database}.{name}"), name)
         for c in spark.catalog.listColumns(f"{database}.{name}"):
             rows.append((database, name, comment, c.name, c.dataType, c.description))
+    ensure_database(spark, "comercial_gold")
+    publish_table_view(spark, "comercial_gold.vw_producto_performance", "comercial_silver.mv_producto_performance",
+                       list(HISTORY_COLUMNS))
     listing = spark.createDataFrame(
         rows, "database string, table string, table_comment string, column string, data_type string, comment string"
     )
