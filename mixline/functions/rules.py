@@ -31,16 +31,6 @@ def zi(c: str | Column) -> Column:
     return F.coalesce(col(c), F.lit(0))
 
 
-def safe_ratio(num: str | Column, den: str | Column, when_zero=None) -> Column:
-    """``num / den``, or ``when_zero`` (default NULL) unless ``den > 0``.
-
-    ANSI mode raises on a zero divisor, so every ratio goes through here.
-    """
-    den = col(den)
-    fallback = F.lit(when_zero) if not isinstance(when_zero, Column) else when_zero
-    return F.when(den > 0, col(num) / den).otherwise(fallback)
-
-
 def pct(num: str | Column, den: str | Column, scale: int = 2, when_zero=None) -> Column:
     """``num x 100 / den`` rounded half-up, NULL (or ``when_zero``) on a non-positive divisor."""
     den = col(den)
@@ -84,6 +74,3 @@ def quarter_label(d: str | Column) -> Column:
     d = col(d)
     return F.concat(F.year(d).cast("string"), F.lit("-Q"), F.quarter(d).cast("string"))
 
-
-def as_double(c: str | Column) -> Column:
-    return col(c).cast("double")
