@@ -18,6 +18,16 @@ from mixline.functions.rules import band_at_least, band_at_most, first_match, mo
 DEFAULT_AS_OF = dt.date(2021, 3, 1)
 
 
+def exact_mean(c: str | Column) -> Column:
+    """Mean of a decimal column as a double: an exact sum divided once by the count.
+
+    Unlike an average of doubles, the result does not depend on how rows are
+    split across tasks or in which order they arrive.
+    """
+    c = F.col(c) if isinstance(c, str) else c
+    return F.sum(c).cast("double") / F.count(c)
+
+
 def seconds_between(start: str | Column, end: str | Column) -> Column:
     """Whole seconds from ``start`` to ``end`` (negative when ``end`` is earlier)."""
     return F.timestamp_diff("SECOND", F.col(start) if isinstance(start, str) else start,
@@ -206,10 +216,10 @@ def customer_punctuality_detail(
         F.sum("order_qty").alias("volumen_ordenado_total"),
         F.sum("delv_qty").alias("volumen_entregado_total"),
         F.count_if("is_on_time").alias("ordenes_puntuales"),
-        F.avg("delivery_delay_minutes").alias("_delay"),
+        (exact_mean(F.round(F.col("delivery_delay_minutes") * 60).cast("decimal(38,0)")) / 60).alias("_delay"),
         F.stddev_samp("delivery_delay_minutes").alias("_delay_sd"),
         F.count_if("is_in_full").alias("ordenes_completas"),
-        F.avg("qty_fill_rate").alias("_fill"),
+        F.avg(F.col("qty_fill_rate").cast("decimal(20,2)")).alias("_fill"),
         F.count_if("is_otif").alias("ordenes_perfectas"),
         *[F.count_if(F.col("otif_category") == c).alias(a) for c, a in (
             ("Perfect", "ordenes_perfect"), ("Late", "ordenes_late"), ("Short", "ordenes_short"),
@@ -291,7 +301,7 @@ def plant_daily_service(tickets: DataFrame, shift_minutes: float = 480.0) -> Dat
         *PLANT_SITE,
         F.to_date("order_date").alias("fecha_analisis"),
         "file_date", "order_code", "cust_code", "prod_code", "delv_qty",
-        cycle4.cast("double").alias("cycle"),
+        cycle4.alias("cycle"),
         F.coalesce(ticket_otif, F.lit(False)).alias("otif"),
     )
     return t.groupBy(*PLANT_SITE, "fecha_analisis", "file_date").agg(
@@ -300,9 +310,9 @@ def plant_daily_service(tickets: DataFrame, shift_minutes: float = 480.0) -> Dat
         F.count_distinct("cust_code").alias("total_clientes"),
         F.count_distinct("prod_code").alias("productos_despachados"),
         F.sum("delv_qty").alias("volumen_total"),
-        F.avg(F.col("delv_qty").cast("double")).alias("volumen_promedio"),
-        F.avg("cycle").alias("tiempo_ciclo_promedio"),
-        F.avg(F.col("cycle") / shift_minutes * 100).alias("utilizacion_camiones"),
+        exact_mean("delv_qty").alias("volumen_promedio"),
+        exact_mean("cycle").alias("tiempo_ciclo_promedio"),
+        (exact_mean("cycle") / shift_minutes * 100).alias("utilizacion_camiones"),
         F.count_if("otif").alias("despachos_otif"),
         (F.count_if("otif") * 100.0 / F.count(F.lit(1))).alias("tasa_otif"),
     )
@@ -365,17 +375,17 @@ def plant_daily_performance(tickets: DataFrame) -> DataFrame:
         F.count_distinct("cust_code").alias("total_clientes_atendidos"),
         F.count_distinct("co_obr").alias("total_obras_atendidas"),
         F.sum("vol").alias("volumen_total_entregado"),
-        F.avg(F.col("vol").cast("double")).alias("vol_mean"),
+        exact_mean("vol").alias("vol_mean"),
         F.min("vol").alias("volumen_minimo"),
         F.max("vol").alias("volumen_maximo"),
         F.stddev_samp(F.col("vol").cast("double")).alias("volumen_desviacion_estandar"),
-        *[F.avg(F.col(c).cast("double")).alias(f"m_{c}") for c in LEGS],
-        F.avg(F.col("tiempo_ciclo_total").cast("double")).alias("m_ciclo"),
+        *[exact_mean(c).alias(f"m_{c}") for c in LEGS],
+        exact_mean("tiempo_ciclo_total").alias("m_ciclo"),
         F.min("tiempo_ciclo_total").alias("tiempo_minimo_ciclo"),
         F.max("tiempo_ciclo_total").alias("tiempo_maximo_ciclo"),
-        F.avg(F.col("transporte").cast("double")).alias("m_transporte"),
-        F.avg(F.col("no_productivo").cast("double")).alias("m_no_productivo"),
-        F.avg("distancia").alias("distancia_promedio_estimada"),
+        exact_mean("transporte").alias("m_transporte"),
+        exact_mean("no_productivo").alias("m_no_productivo"),
+        (exact_mean("transporte") / 60 * 30).alias("distancia_promedio_estimada"),
         *[(F.count_if(cond) * 100.0 / n).alias(name) for name, cond in speed_mix()],
         F.avg(F.hour("start_time")).alias("hora_media"),
         F.min(F.hour("start_time")).alias("hora_inicio_mas_temprana"),
@@ -386,7 +396,7 @@ def plant_daily_performance(tickets: DataFrame) -> DataFrame:
         F.count_distinct("file_date").alias("dias_con_actividad"),
     )
     # The overall mean is a scalar: one aggregate row, read back and used as a literal.
-    overall = tickets.agg(F.avg(z("delv_qty").cast("double")).alias("m")).first()["m"]
+    overall = tickets.agg(exact_mean(z("delv_qty")).alias("m")).first()["m"]
     agg = agg.withColumn("global_mean", F.lit(overall).cast("double"))
     out = agg.select(
         *PLANT_SITE[:2],
@@ -457,20 +467,21 @@ def truck_daily_trips(tickets: DataFrame) -> DataFrame:
     """Per truck and day: trips, delivered volume, minutes out of plant and idle minutes between trips.
 
     Idle time is the gap from one trip's return to the plant to the next trip's
-    departure that day; overlapping trips count 0.
+    departure that day; overlapping trips count 0.  Minutes come from whole
+    seconds summed exactly, so they do not depend on row order.
     """
     t = tickets.where(
         F.col("truck_code").isNotNull() & F.col("to_job_time").isNotNull() & F.col("at_plant_time").isNotNull()
     ).select("truck_code", "tkt_code", "to_job_time", "at_plant_time", "delv_qty",
              F.to_date("to_job_time").alias("dia"))
     w = Window.partitionBy("truck_code", "dia").orderBy("to_job_time", "tkt_code")
-    gap = seconds_between("at_plant_time", F.lead("to_job_time").over(w)) / 60.0
-    t = t.withColumn("gap", F.greatest(gap, F.lit(0.0)))
+    gap = seconds_between("at_plant_time", F.lead("to_job_time").over(w))
+    t = t.withColumn("gap", F.greatest(gap, F.lit(0)))
     return t.groupBy("truck_code", "dia").agg(
         F.count(F.lit(1)).alias("viajes"),
         F.sum(z("delv_qty")).alias("volumen"),
-        F.sum(seconds_between("to_job_time", "at_plant_time") / 60.0).alias("minutos_fuera"),
-        F.coalesce(F.sum("gap"), F.lit(0.0)).alias("minutos_en_planta"),
+        (F.sum(seconds_between("to_job_time", "at_plant_time")) / 60.0).alias("minutos_fuera"),
+        (F.coalesce(F.sum("gap"), F.lit(0)) / 60.0).alias("minutos_en_planta"),
     )
 
 

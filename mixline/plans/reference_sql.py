@@ -398,12 +398,12 @@ g AS (
     SELECT truck_code, CAST(to_job_time AS DATE) AS dia, tkt_code, to_job_time, at_plant_time, delv_qty,
            greatest(date_diff('second', at_plant_time,
                     lead(to_job_time) OVER (PARTITION BY truck_code, CAST(to_job_time AS DATE)
-                                            ORDER BY to_job_time, tkt_code)) / 60.0, 0) AS gap
+                                            ORDER BY to_job_time, tkt_code)), 0) AS gap
     FROM t WHERE truck_code IS NOT NULL AND to_job_time IS NOT NULL AND at_plant_time IS NOT NULL
 )
 SELECT truck_code, dia, count(*) AS viajes, sum(coalesce(delv_qty, 0)) AS volumen,
-       sum(date_diff('second', to_job_time, at_plant_time) / 60.0) AS minutos_fuera,
-       coalesce(sum(gap), 0) AS minutos_en_planta
+       sum(date_diff('second', to_job_time, at_plant_time)) / 60.0 AS minutos_fuera,
+       coalesce(sum(gap), 0) / 60.0 AS minutos_en_planta
 FROM g GROUP BY 1, 2
 """
 
@@ -430,9 +430,9 @@ WITH t AS (
 SELECT plant_code, plant_name, plant_latitud, plant_longitud, CAST(order_date AS DATE) AS fecha_analisis, file_date,
        count(*) AS total_despachos, count(DISTINCT order_code) AS total_ordenes,
        count(DISTINCT cust_code) AS total_clientes, count(DISTINCT prod_code) AS productos_despachados,
-       sum(delv_qty) AS volumen_total, avg(CAST(delv_qty AS DOUBLE)) AS volumen_promedio,
-       avg(CAST(cycle AS DOUBLE)) AS tiempo_ciclo_promedio,
-       avg(CAST(cycle AS DOUBLE) / 480 * 100) AS utilizacion_camiones,
+       sum(delv_qty) AS volumen_total, CAST(sum(delv_qty) AS DOUBLE) / count(delv_qty) AS volumen_promedio,
+       CAST(sum(cycle) AS DOUBLE) / count(cycle) AS tiempo_ciclo_promedio,
+       CAST(sum(cycle) AS DOUBLE) / count(cycle) / 480 * 100 AS utilizacion_camiones,
        count_if(otif) AS despachos_otif, count_if(otif) * 100.0 / count(*) AS tasa_otif
 FROM t GROUP BY 1, 2, 3, 4, 5, 6
 """
