@@ -74,3 +74,20 @@ def quarter_label(d: str | Column) -> Column:
     d = col(d)
     return F.concat(F.year(d).cast("string"), F.lit("-Q"), F.quarter(d).cast("string"))
 
+
+def exact_moments(c: str | Column, shift: float, name: str) -> list[Column]:
+    """Count, sum and sum of squares of ``c - shift`` in exact decimals.
+
+    The sample deviation derived from them (:func:`sample_sd`) does not depend
+    on how rows are split or ordered, unlike a floating-point running variance.
+    """
+    d = col(c) - F.lit(Decimal(str(shift)))
+    return [F.count(d).alias(f"_{name}_n"), F.sum(d).alias(f"_{name}_s1"), F.sum(d * d).alias(f"_{name}_s2")]
+
+
+def sample_sd(name: str) -> Column:
+    """Sample standard deviation from :func:`exact_moments`; NULL for fewer than two values."""
+    n = F.col(f"_{name}_n")
+    s1, s2 = F.col(f"_{name}_s1").cast("double"), F.col(f"_{name}_s2").cast("double")
+    var = (s2 - s1 * s1 / n) / (n - 1)
+    return F.when(n > 1, F.sqrt(F.greatest(var, F.lit(0.0))))

@@ -16,7 +16,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mixline.functions import geo
-from mixline.functions.rules import band_at_least, band_at_most, first_match, quarter_label, z
+from mixline.functions.rules import (
+    band_at_least, band_at_most, exact_moments, first_match, quarter_label, sample_sd, z,
+)
 from mixline.operators.ranking import partition_sizes, rank_within
 from mixline.workspace import cut_lineage
 
@@ -61,8 +63,6 @@ def enrich_lines(lines: DataFrame, city: geo.CityModel = geo.DEFAULT_CITY) -> Da
             "ano_pedido": F.year("fecha_pedido"),
             "cumplimiento": F.when(F.col("q_ord") > 0, F.col("q_del") * 100 / F.col("q_ord")).otherwise(0),
             "ciclo": sum((F.col(c) for c in legs), F.lit(0)),
-            "lat_d": F.col(lat).cast("double"),
-            "lon_d": F.col(lon).cast("double"),
         }
     )
 
@@ -98,14 +98,14 @@ def aggregate_daily(enriched: DataFrame) -> DataFrame:
         F.avg("frecuencia").alias("m_frec"),
         F.min("frecuencia").alias("frecuencia_minima"),
         F.max("frecuencia").alias("frecuencia_maxima"),
-        F.avg("lat_d").alias("lat_avg"),
-        F.avg("lon_d").alias("lon_avg"),
+        F.avg("obra_latitud").alias("lat_avg"),
+        F.avg("obra_longitud").alias("lon_avg"),
         F.min("obra_latitud").alias("latitud_min_obras"),
         F.max("obra_latitud").alias("latitud_max_obras"),
         F.min("obra_longitud").alias("longitud_min_obras"),
         F.max("obra_longitud").alias("longitud_max_obras"),
-        F.stddev_samp("lat_d").alias("sd_lat"),
-        F.stddev_samp("lon_d").alias("sd_lon"),
+        *exact_moments("obra_latitud", geo.DEFAULT_CITY.centre_lat, "lat"),
+        *exact_moments("obra_longitud", geo.DEFAULT_CITY.centre_lon, "lon"),
         F.max("file_date").alias("file_date"),
     )
 
@@ -121,13 +121,18 @@ def daily_demand(lines: DataFrame, city: geo.CityModel = geo.DEFAULT_CITY) -> Da
         * (F.col("longitud_max_obras") - F.col("longitud_min_obras")).cast("double")
         * F.cos(F.radians(((F.col("latitud_max_obras") + F.col("latitud_min_obras")) / 2).cast("double")))
     )
+    g = g.withColumns(
+        {
+            "sd_lat": sample_sd("lat"),
+            "sd_lon": sample_sd("lon"),
+        }
+    ).withColumn("dispersion", F.coalesce("sd_lat", F.lit(0.0)) + F.coalesce("sd_lon", F.lit(0.0)))
     g = g.withColumns(
         {
             "area": F.when(has_geo, F.round(h * w, 2)).otherwise(0.0),
             "diag": F.when(has_geo, F.round(F.sqrt(h * h + w * w), 2)).otherwise(0.0),
             "ef_ciclo": F.when(F.col("m_ciclo") > 0, F.round(F.col("m_t_vaciado") / F.col("m_ciclo") * 100, 2))
             .otherwise(F.lit(0).cast("decimal(20,2)")),
-            "dispersion": F.coalesce("sd_lat", F.lit(0.0)) + F.coalesce("sd_lon", F.lit(0.0)),
         }
     )
     month_zone = (
@@ -295,9 +300,9 @@ def monthly_demand(daily: DataFrame) -> DataFrame:
         _distinct("cuadrante_obra").alias("cuadrantes_diferentes_mes"),
         _distinct("anillo_distancia_obra").alias("anillos_diferentes_mes"),
         _distinct("densidad_urbana_obra").alias("densidades_diferentes_mes"),
-        F.avg("area_cobertura_aproximada_km2").alias("m_area"),
+        F.avg(F.col("area_cobertura_aproximada_km2").cast("decimal(20,2)")).alias("m_area"),
         F.max("area_cobertura_aproximada_km2").alias("area_maxima_cobertura_mes"),
-        F.avg("distancia_maxima_entre_obras_km").alias("m_diag"),
+        F.avg(F.col("distancia_maxima_entre_obras_km").cast("decimal(20,2)")).alias("m_diag"),
         F.max("distancia_maxima_entre_obras_km").alias("distancia_maxima_obras_mes"),
         F.avg("latitud_promedio_obras").alias("m_lat"),
         F.avg("longitud_promedio_obras").alias("m_lon"),
@@ -464,7 +469,8 @@ def quarterly_demand(monthly: DataFrame) -> DataFrame:
         F.sum("volumen_pedido_mes").alias("volumen_pedido_trimestre"),
         F.sum("volumen_entregado_mes").alias("volumen_entregado_trimestre"),
         F.avg("eficiencia_entrega_mes_pct").alias("eficiencia_promedio_trimestre"),
-        F.avg("tasa_cumplimiento_completo_mes_pct").alias("cumplimiento_promedio_trimestre"),
+        F.avg(F.col("tasa_cumplimiento_completo_mes_pct").cast("decimal(20,2)"))
+        .cast("double").alias("cumplimiento_promedio_trimestre"),
         F.mode("zona_predominante_mes", deterministic=True).alias("zona_predominante_trimestre"),
         F.mode("segmentacion_estrategica", deterministic=True).alias("segmentacion_predominante_trimestre"),
         F.mode("salud_cliente", deterministic=True).alias("salud_predominante_trimestre"),

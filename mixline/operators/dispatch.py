@@ -13,7 +13,9 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mixline.functions.rules import band_at_least, band_at_most, first_match, month_label, pct, z
+from mixline.functions.rules import (
+    band_at_least, band_at_most, exact_moments, first_match, month_label, pct, sample_sd, z,
+)
 
 DEFAULT_AS_OF = dt.date(2021, 3, 1)
 
@@ -217,7 +219,7 @@ def customer_punctuality_detail(
         F.sum("delv_qty").alias("volumen_entregado_total"),
         F.count_if("is_on_time").alias("ordenes_puntuales"),
         (exact_mean(F.round(F.col("delivery_delay_minutes") * 60).cast("decimal(38,0)")) / 60).alias("_delay"),
-        F.stddev_samp("delivery_delay_minutes").alias("_delay_sd"),
+        *exact_moments(F.round(F.col("delivery_delay_minutes") * 60).cast("decimal(38,0)"), 0.0, "sec"),
         F.count_if("is_in_full").alias("ordenes_completas"),
         F.avg(F.col("qty_fill_rate").cast("decimal(20,2)")).alias("_fill"),
         F.count_if("is_otif").alias("ordenes_perfectas"),
@@ -242,7 +244,7 @@ def customer_punctuality_detail(
         "volumen_ordenado_total", "volumen_entregado_total", "ordenes_puntuales",
         pct("ordenes_puntuales", "total_ordenes").cast("double").alias("tasa_puntualidad_pct"),
         F.round("_delay", 1).alias("delay_promedio_minutos"),
-        F.round("_delay_sd", 1).alias("delay_desviacion_std"),
+        F.round(sample_sd("sec") / 60, 1).alias("delay_desviacion_std"),
         "ordenes_completas",
         pct("ordenes_completas", "total_ordenes").cast("double").alias("tasa_completitud_pct"),
         F.round("_fill", 2).alias("fill_rate_promedio_pct"),
@@ -378,7 +380,7 @@ def plant_daily_performance(tickets: DataFrame) -> DataFrame:
         exact_mean("vol").alias("vol_mean"),
         F.min("vol").alias("volumen_minimo"),
         F.max("vol").alias("volumen_maximo"),
-        F.stddev_samp(F.col("vol").cast("double")).alias("volumen_desviacion_estandar"),
+        *exact_moments("vol", 0.0, "vol"),
         *[exact_mean(c).alias(f"m_{c}") for c in LEGS],
         exact_mean("tiempo_ciclo_total").alias("m_ciclo"),
         F.min("tiempo_ciclo_total").alias("tiempo_minimo_ciclo"),
@@ -409,7 +411,7 @@ def plant_daily_performance(tickets: DataFrame) -> DataFrame:
         "total_clientes_atendidos", "total_obras_atendidas", "volumen_total_entregado",
         F.round("vol_mean", 2).alias("volumen_promedio_por_despacho"),
         "volumen_minimo", "volumen_maximo",
-        F.round("volumen_desviacion_estandar", 2).alias("volumen_desviacion_estandar"),
+        F.round(sample_sd("vol"), 2).alias("volumen_desviacion_estandar"),
         F.round("m_tiempo_a_obra", 1).alias("tiempo_promedio_a_obra"),
         F.round("m_tiempo_espera", 1).alias("tiempo_promedio_espera"),
         F.round("m_tiempo_vaciado", 1).alias("tiempo_promedio_vaciado"),
