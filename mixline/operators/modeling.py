@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -136,30 +136,24 @@ def order_features(tickets: DataFrame, otif: DataFrame) -> DataFrame:
     )
 
 
-def otif_risk(features: DataFrame, cutoff: dt.date) -> DataFrame:
+def otif_risk(features: DataFrame, cutoff: dt.date, hash_bits: int = 18) -> DataFrame:
     """Train a logistic model on orders before ``cutoff``; score the orders from ``cutoff`` on.
 
-    Customer, site, plant and product are one-hot encoded (unseen values get
-    their own slot), hour and weekday too; quantity enters as a number.
+    Customer, site, plant, product, start hour and weekday are hashed into a
+    sparse vector of ``2 ** hash_bits`` slots, so no vocabulary of customers
+    or sites is ever gathered on the driver; quantity enters as a number.
     """
-    filled = features.fillna({c: "(sin dato)" for c in RISK_CATEGORICAL})
+    filled = features.fillna({c: "(sin dato)" for c in RISK_CATEGORICAL}).withColumns(
+        {"hora_txt": F.col("hora").cast("int").cast("string"), "dia_txt": F.col("dia_semana").cast("int").cast("string")}
+    )
     train = filled.where(F.col("order_date") < F.lit(cutoff))
     test = filled.where(F.col("order_date") >= F.lit(cutoff))
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in RISK_CATEGORICAL]
-    encoder = OneHotEncoder(
-        inputCols=[f"{c}_i" for c in RISK_CATEGORICAL] + ["hora", "dia_semana"],
-        outputCols=[f"{c}_v" for c in RISK_CATEGORICAL] + ["hora_v", "dia_v"],
-        handleInvalid="keep",
-        dropLast=False,
-    )
-    hours = F.when(F.col("hora") < 0, 24.0).otherwise(F.col("hora"))
-    assembler = VectorAssembler(
-        inputCols=[f"{c}_v" for c in RISK_CATEGORICAL] + ["hora_v", "dia_v", "cantidad"], outputCol="features"
+    hasher = FeatureHasher(
+        inputCols=[*RISK_CATEGORICAL, "hora_txt", "dia_txt"], outputCol="categorias", numFeatures=2 ** hash_bits
     )
-    model = Pipeline(stages=[*indexers, encoder, assembler,
-                             LogisticRegression(maxIter=50, regParam=0.01, elasticNetParam=0.0)])
-    fitted = model.fit(train.withColumn("hora", hours))
-    scored = fitted.transform(test.withColumn("hora", hours))
+    assembler = VectorAssembler(inputCols=["categorias", "cantidad"], outputCol="features")
+    model = Pipeline(stages=[hasher, assembler, LogisticRegression(maxIter=50, regParam=0.01)])
+    scored = model.fit(train).transform(test)
     return scored.select(
         "order_code", "order_date", "cust_code", "de_obr", "plant_name", "file_date",
         F.round(vector_to_array("probability")[1], 6).alias("probabilidad_fallo_otif"),

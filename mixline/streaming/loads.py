@@ -4,9 +4,10 @@ Pieces may arrive in any order and in any batches, and a file's outcome
 depends on all of its pieces and on the other files of its date.  So the
 stream does not append rows as they come; each micro-batch
 
-1. stages its rows under ``<staging>/batch_id=<n>`` (overwritten on replay, so
-   a batch re-run after a failure stages the same rows once), and
-2. re-decides the file dates it touched from every staged row of those dates,
+1. stages its rows under ``<staging>/batch_id=<n>/file_date=<d>`` (overwritten
+   on replay, so a batch re-run after a failure stages the same rows once), and
+2. re-decides the file dates it touched from every staged row of those dates
+   (reading only those date partitions of the staging),
    with the same rules as the batch loader, and replaces exactly those date
    partitions of the typed table (or empties a date none of whose files is
    good).
@@ -35,9 +36,16 @@ def raw_schema(spec: LandingSpec) -> str:
     return ", ".join(f"`{n}` string" for n in spec.names + ["source_file"])
 
 
+def staged_rows(spark: SparkSession, staging: str, spec: LandingSpec, dates: list) -> DataFrame:
+    """Staged rows of the given file dates; the staging is partitioned by date, so only those are read."""
+    schema = raw_schema(spec) + ", batch_id int, file_date date"
+    staged = spark.read.schema(schema).option("basePath", staging).parquet(staging)
+    return staged.where(F.col("file_date").isin(list(dates))).drop("batch_id", "file_date")
+
+
 def settle_dates(spark: SparkSession, staging: str, spec: LandingSpec, table_path: str, dates: list) -> None:
-    """Re-decide ``dates`` from all staged rows and replace their partitions."""
-    staged = spark.read.schema(raw_schema(spec)).parquet(staging)
+    """Re-decide ``dates`` from all staged rows of those dates and replace their partitions."""
+    staged = staged_rows(spark, staging, spec, dates)
     wanted = set(dates)
     pieces = [p for p in landing_pieces(staged, None, spec) if p[2] in wanted]
     nothing = spark.createDataFrame([], "file_date date, loaded_rows bigint")
@@ -67,12 +75,11 @@ def start_file_load(
     pieces = reader.parquet(source_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{staging}/batch_id={batch_id}")
-        staged = spark.read.schema(raw_schema(spec)).parquet(f"{staging}/batch_id={batch_id}")
-        dates = [
-            r["d"] for r in staged.select(file_date("source_file", spec.entity).alias("d")).distinct().collect()
-            if r["d"] is not None
-        ]
+        target = f"{staging}/batch_id={batch_id}"
+        dated = batch.withColumn("file_date", file_date("source_file", spec.entity))
+        dated.write.mode("overwrite").partitionBy("file_date").parquet(target)
+        written = spark.read.schema(raw_schema(spec) + ", file_date date").parquet(target)
+        dates = [r["file_date"] for r in written.select("file_date").distinct().collect() if r["file_date"] is not None]
         if dates:
             settle_dates(spark, staging, spec, table_path, dates)
 

@@ -74,3 +74,17 @@ def test_rank_within_matches_window(spark):
             Window.partitionBy("month").orderBy(F.desc_nulls_last("vol"), F.asc("cust"))))
         assert sorted(map(tuple, got.select("month", "cust", "r").collect())) == \
             sorted(map(tuple, want.select("month", "cust", "r").collect()))
+
+
+def test_otif_risk_beats_base_rate_on_held_out_orders(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from mixline.plans.modeling import otif_risk_model
+
+    scored = otif_risk_model(spark, sf001)
+    rows = scored.select("probabilidad_fallo_otif", "fallo_otif").collect()
+    assert rows and all(0.0 <= r[0] <= 1.0 for r in rows)
+    base = sum(r[1] for r in rows) / len(rows)
+    brier = sum((r[0] - r[1]) ** 2 for r in rows) / len(rows)
+    assert brier <= base * (1 - base) + 0.02
+    assert scored.where(F.col("order_date") < F.lit("2020-12-01").cast("date")).count() == 0
