@@ -140,18 +140,7 @@ def read_landing_csv(spark: SparkSession, paths: list[str], spec: LandingSpec) -
     """
     if not paths:
         return spark.createDataFrame([], ", ".join(f"`{n}` string" for n in spec.names + ["source_file"]))
-    firsts = (
-        spark.read.text(paths)
-        .select(
-            F.col("_metadata.file_path").alias("p"),
-            F.col("_metadata.file_block_start").alias("b"),
-            F.monotonically_increasing_id().alias("i"),
-            "value",
-        )
-        .where(F.col("b") == 0)
-        .groupBy("p")
-        .agg(F.min_by("value", "i").alias("header"))
-    )
+    firsts = first_lines(spark, paths).withColumnRenamed("path", "p")
     groups: dict[str, list[str]] = {}
     for row in firsts.collect():  # one row per file: the file listing, not data
         groups.setdefault(row["header"], []).append(row["p"])
@@ -173,3 +162,51 @@ def read_landing_csv(spark: SparkSession, paths: list[str], spec: LandingSpec) -
         if n not in out.columns:
             out = out.withColumn(n, F.lit(None).cast("string"))
     return out.select(*spec.names, "source_file")
+
+
+def first_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """(path, header): the first line of each file, read from each file's first block only."""
+    return (
+        spark.read.text(paths)
+        .select(
+            F.col("_metadata.file_path").alias("path"),
+            F.col("_metadata.file_block_start").alias("b"),
+            F.monotonically_increasing_id().alias("i"),
+            "value",
+        )
+        .where(F.col("b") == 0)
+        .groupBy("path")
+        .agg(F.min_by("value", "i").alias("header"))
+    )
+
+
+def list_landing_files(spark: SparkSession, landing_dir: str, spec: LandingSpec) -> DataFrame:
+    """The landing listing of one entity: every ``.csv`` piece under ``landing_dir`` with its header.
+
+    Paths come from the ``binaryFile`` source with only path and length
+    selected, so file contents are not read; empty (header-only) pieces are
+    listed too.  Headers are the first line of each piece.
+    """
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", True)
+        .option("pathGlobFilter", "*.csv")
+        .load(landing_dir)
+        .select("path", "length")
+        .where(F.col("path").contains(f"{spec.entity}_"))
+    )
+    paths = [r.path for r in files.collect()]  # one row per file piece
+    if not paths:
+        return spark.createDataFrame([], "path string, entity string, header string")
+    heads = first_lines(spark, paths)
+    return (
+        files.join(heads, "path", "left")
+        .select("path", F.lit(spec.entity).alias("entity"), F.coalesce("header", F.lit("")).alias("header"))
+    )
+
+
+def read_landing(spark: SparkSession, landing_dir: str, spec: LandingSpec) -> tuple[DataFrame, DataFrame]:
+    """Text rows (with ``source_file``) and the piece listing of one entity's landing CSV files."""
+    listing = list_landing_files(spark, landing_dir, spec)
+    paths = [r.path for r in listing.where(F.col("header") != "").select("path").collect()]
+    return read_landing_csv(spark, paths, spec), listing

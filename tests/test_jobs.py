@@ -89,3 +89,24 @@ def test_header_check(spark):
     assert out["a"].matches and out["a"].same_order and out["a"].missing == ""
     assert out["b"].matches and not out["b"].same_order
     assert not out["c"].matches and out["c"].missing == "tamaño_de_carga"
+
+
+def test_csv_landing_folder_loads_like_the_source(spark, sf001):
+    from mixline.sources.landing import read_landing
+    from mixline.sources.loader import load_incremental, read_table
+    from mixline.workspace import new_location
+
+    landing_dir = new_location(spark, "csv_landing")
+    loaded = bronze.loaded_orders(spark, sf001)
+    days = [dt.date(2020, 6, 1), dt.date(2020, 6, 8), dt.date(2019, 1, 7)]
+    for day in days:
+        ingest.export_dated(loaded, ORDERS, landing_dir, day)
+    raw, listing = read_landing(spark, landing_dir, ORDERS)
+    assert listing.count() >= len(days)
+    table = new_location(spark, "csv_bronze")
+    result = load_incremental(spark, raw, listing, ORDERS, table)
+    assert sorted(r["file_date"] for r in result.report if r["status"] == "success") == sorted(days)
+    cols = [*ORDERS.names, "file_date"]
+    got = read_table(spark, table, ORDERS).select(*cols)
+    want = loaded.where(F.col("file_date").isin(days)).select(*cols)
+    assert _same(got, want)
