@@ -116,7 +116,10 @@ def segment_summary(segments: DataFrame) -> DataFrame:
 
 
 def active_customers(customers: DataFrame, as_of: dt.date) -> DataFrame:
-    """Active customers (keyed, flag true) with credit ratio, tenure in days, location and contact."""
+    """Active customers (keyed, flag true) with credit ratio, tenure in days, location and contact.
+
+    Snapshot times are wall-clock values, so the creation date is the same in any session time zone.
+    """
     keep = customers.where(F.col("cust_code").isNotNull() & F.coalesce(F.col("active_flg"), F.lit(False)))
     return keep.select(
         "cust_code", "no_cli", "active_flg", "credit_line",

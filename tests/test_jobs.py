@@ -110,3 +110,18 @@ def test_csv_landing_folder_loads_like_the_source(spark, sf001):
     got = read_table(spark, table, ORDERS).select(*cols)
     want = loaded.where(F.col("file_date").isin(days)).select(*cols)
     assert _same(got, want)
+
+
+def test_customer_dates_do_not_follow_session_zone(spark, sf001):
+    from mixline.operators.customers import active_customers
+
+    snap = bronze.table(spark, sf001, "customer_landing")
+    as_of = dt.date(2021, 3, 1)
+    base = {r.cust_code: r.days_since_creation for r in active_customers(snap, as_of).collect()}
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for tz in ("America/Lima", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            assert {r.cust_code: r.days_since_creation for r in active_customers(snap, as_of).collect()} == base
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
