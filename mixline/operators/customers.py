@@ -135,18 +135,21 @@ def current_records(records: DataFrame) -> DataFrame:
 
     The latest ``last_modified_ts`` wins (NULL oldest), then the greatest
     credit line, then the greatest available credit (NULL lowest); records
-    still tied are identical.  Customer codes repeat only a few times, so the
-    per-code window is small.
+    still tied are identical.  ``max_by`` over that ordering aggregates
+    partially before the shuffle, so a code repeated in a large share of the
+    rows does not end up whole in one task.
     """
-    w = Window.partitionBy("cust_code").orderBy(
-        F.desc_nulls_last("last_modified_ts"), F.desc_nulls_last("credit_line"),
-        F.desc_nulls_last("available_credit"),
+    cols = records.columns
+    key = F.struct(
+        F.col("last_modified_ts").isNotNull(), F.col("last_modified_ts"),
+        F.col("credit_line").isNotNull(), F.col("credit_line"),
+        F.col("available_credit").isNotNull(), F.col("available_credit"),
     )
     return (
         records.where(F.col("cust_code").isNotNull())
-        .withColumn("_rn", F.row_number().over(w))
-        .where(F.col("_rn") == 1)
-        .drop("_rn")
+        .groupBy("cust_code")
+        .agg(F.max_by(F.struct(*cols), key).alias("_row"))
+        .select(*[F.col(f"_row.{c}").alias(c) for c in cols])
     )
 
 

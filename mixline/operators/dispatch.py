@@ -448,15 +448,17 @@ def plant_daily_performance(tickets: DataFrame) -> DataFrame:
 def distinct_tickets(tickets: DataFrame) -> DataFrame:
     """One row per ticket code: the copy from the latest file date, then the greatest path.
 
-    Repeats of a ticket are few, so the per-ticket window stays small; Spark
-    limits each window group before the shuffle.
+    A ``max_by`` aggregation keeps the whole winning row; it aggregates
+    partially before the shuffle, so even a ticket repeated in a large share
+    of all rows is reduced on each map task instead of landing in one task.
     """
-    w = Window.partitionBy("tkt_code").orderBy(F.desc("file_date"), F.desc("source_file_path"))
+    cols = tickets.columns
+    best = F.max_by(F.struct(*cols), F.struct("file_date", "source_file_path"))
     return (
         tickets.where(F.col("tkt_code").isNotNull())
-        .withColumn("_rn", F.row_number().over(w))
-        .where(F.col("_rn") == 1)
-        .drop("_rn")
+        .groupBy("tkt_code")
+        .agg(best.alias("_row"))
+        .select(*[F.col(f"_row.{c}").alias(c) for c in cols])
     )
 
 
