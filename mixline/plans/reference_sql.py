@@ -455,6 +455,30 @@ FROM g
 """
 
 
+RECENT_PLANT_ACTIVITY_SQL = f"""
+WITH t AS (
+    SELECT *, tiempo_a_obra + tiempo_espera + tiempo_vaciado + tiempo_a_planta AS cycle,
+           coalesce(delv_qty >= order_qty * 0.95 AND date_diff('second', start_time, on_job_time) <= 1800, false)
+               AS otif
+    FROM ({LOADED_DISPATCHES}) d WHERE plant_code IS NOT NULL
+),
+s AS (
+    SELECT plant_code, plant_name, CAST(order_date AS DATE) AS fecha_analisis, file_date,
+           count(*) AS total_despachos, count(DISTINCT order_code) AS total_ordenes, sum(delv_qty) AS volumen_total,
+           count_if(otif) AS n_otif, CAST(sum(cycle) * 100 AS HUGEINT) AS cycle_cents, count(cycle) AS n_cycle
+    FROM t GROUP BY plant_code, plant_name, plant_latitud, plant_longitud, CAST(order_date AS DATE), file_date
+)
+SELECT plant_name, fecha_analisis, total_despachos, total_ordenes, volumen_total,
+       {half_up('n_otif * 100', 'total_despachos', 1)} AS tasa_otif_pct,
+       CASE WHEN n_cycle > 0 THEN {half_up('cycle_cents', 'n_cycle * 100', 1)} END AS tiempo_ciclo_min
+FROM s
+WHERE fecha_analisis >= DATE '2021-03-01' - INTERVAL 7 DAY
+ORDER BY fecha_analisis DESC, total_despachos DESC, plant_code NULLS LAST, plant_name NULLS LAST,
+         file_date NULLS LAST
+LIMIT 20
+"""
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL by dataset name."""
     return {
@@ -482,4 +506,5 @@ def reference_sql() -> dict[str, str]:
         "landing_header_check": LANDING_HEADER_CHECK_SQL,
         "plant_daily_service": PLANT_DAILY_SERVICE_SQL,
         "otif_distribution": OTIF_DISTRIBUTION_SQL,
+        "recent_plant_activity": RECENT_PLANT_ACTIVITY_SQL,
     }
