@@ -43,8 +43,14 @@ def _record(spark: SparkSession, root: str, as_of: dt.date, step: str, rows: int
     ).write.mode("append").parquet(f"{root}/_run_log")
 
 
-def run_refresh(spark: SparkSession, data_dir: str, root: str, as_of: dt.date = AS_OF) -> DataFrame:
-    """Run (or resume) the refresh for ``as_of`` with its tables under ``root``; returns the run log."""
+def run_refresh(
+    spark: SparkSession, data_dir: str, root: str, as_of: dt.date = AS_OF, only: list[str] | None = None
+) -> DataFrame:
+    """Run (or resume) the refresh for ``as_of`` with its tables under ``root``; returns the run log.
+
+    ``only`` limits the run to the named steps (in their fixed order); steps
+    already recorded for ``as_of`` are skipped either way.
+    """
     raw_orders = bronze.raw_landing(spark, data_dir, ORDERS)
     raw_dispatches = bronze.raw_landing(spark, data_dir, DISPATCHES)
     listing = bronze.table(spark, data_dir, "landing_files")
@@ -79,6 +85,8 @@ def run_refresh(spark: SparkSession, data_dir: str, root: str, as_of: dt.date =
                                                  dispatch.plant_daily_performance(tickets()))),
         ("customer_punctuality", lambda: save("customer_punctuality",
                                               dispatch.customer_punctuality(silver("order_otif"), as_of))),
+        ("site_punctuality", lambda: save("site_punctuality", dispatch.site_punctuality(silver("order_otif")))),
+        ("plant_punctuality", lambda: save("plant_punctuality", dispatch.plant_punctuality(silver("order_otif")))),
         ("daily_demand", lambda: save("daily_demand", demand.daily_demand(lines()))),
         ("monthly_demand", lambda: save("monthly_demand", demand.monthly_demand(silver("daily_demand")))),
         ("quarterly_demand", lambda: save("quarterly_demand", demand.quarterly_demand(silver("monthly_demand")))),
@@ -93,7 +101,7 @@ def run_refresh(spark: SparkSession, data_dir: str, root: str, as_of: dt.date =
     ]
     done = _done(spark, root, as_of)
     for name, step in steps:
-        if name in done:
+        if name in done or (only is not None and name not in only):
             continue
         start = time.perf_counter()
         rows = step()
@@ -102,9 +110,12 @@ def run_refresh(spark: SparkSession, data_dir: str, root: str, as_of: dt.date =
 
 
 def contracts_frame(spark: SparkSession, root: str, as_of: dt.date) -> DataFrame:
+    """Every contract check of the refreshed datasets, one row per dataset, rule and column."""
     checks = [
         ("monthly_demand", quality.DEMAND),
         ("customer_punctuality", quality.CUSTOMER_PUNCTUALITY),
+        ("site_punctuality", quality.SITE_PUNCTUALITY),
+        ("plant_punctuality", quality.PLANT_PUNCTUALITY),
     ]
     out = None
     for name, contract in checks:

@@ -125,3 +125,17 @@ def test_customer_dates_do_not_follow_session_zone(spark, sf001):
             assert {r.cust_code: r.days_since_creation for r in active_customers(snap, as_of).collect()} == base
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_refresh_resumes_without_repeating_steps(spark, sf0001):
+    from mixline.plans.refresh import run_refresh
+    from mixline.workspace import new_location
+
+    root = new_location(spark, "refresh_test")
+    first = run_refresh(spark, sf0001, root, only=["load_orders", "load_dispatches", "customers"])
+    assert sorted(r.step for r in first.collect()) == ["customers", "load_dispatches", "load_orders"]
+    log = run_refresh(spark, sf0001, root).collect()
+    steps = [r.step for r in log]
+    assert len(steps) == len(set(steps)) and "contracts" in steps and "customer_profile" in steps
+    checks = spark.read.parquet(f"{root}/silver/contract_checks")
+    assert checks.select("dataset").distinct().count() == 5
