@@ -19,32 +19,14 @@ ROWS_PER_BUCKET = 2_000_000
 
 
 def rank_desc(df: DataFrame, score: str, out: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
-    """Add ``out``: the rank of ``score`` in descending order (ties share, gaps follow; NULLs last)."""
-    known = df.where(F.col(score).isNotNull())
-    n_known = known.count()
-    buckets = max(1, math.ceil(n_known / rows_per_bucket))
-    if buckets > 1:
-        probs = [i / buckets for i in range(1, buckets)]
-        cuts = sorted(set(known.approxQuantile(score, probs, 1.0 / (buckets * 20))))
-    else:
-        cuts = []
-    # Bucket 0 holds the highest scores: count the cut points a score lies below.
-    bucket = F.lit(0)
-    for c in cuts:
-        bucket = bucket + F.when(F.col(score) < F.lit(c), 1).otherwise(0)
-    tagged = df.withColumn("_bucket", F.when(F.col(score).isNotNull(), bucket))
-    counts = {r["_bucket"]: r["n"] for r in tagged.where(F.col("_bucket").isNotNull())
-              .groupBy("_bucket").agg(F.count(F.lit(1)).alias("n")).collect()}
-    offsets, running = {}, 0
-    for b in sorted(counts):
-        offsets[b] = running
-        running += counts[b]
-    offset = F.lit(0)
-    for b, o in offsets.items():
-        offset = F.when(F.col("_bucket") == b, F.lit(o)).otherwise(offset)
-    within = F.rank().over(Window.partitionBy("_bucket").orderBy(F.desc(score)))
-    ranked = tagged.withColumn(out, F.when(F.col("_bucket").isNotNull(), within + offset).otherwise(n_known + 1))
-    return ranked.withColumn(out, F.col(out).cast("int")).drop("_bucket")
+    """Add ``out``: the rank of ``score`` in descending order over the whole frame.
+
+    Ties share a rank and gaps follow; NULL scores rank last, all tied.  The
+    frame is ranked in score ranges (see :func:`rank_within`), never in one task.
+    """
+    whole = df.withColumn("_all", F.lit(0))
+    ranked = rank_within(whole, ["_all"], score, [], out, rows_per_bucket=rows_per_bucket, ties_share=True)
+    return ranked.drop("_all")
 
 
 def partition_sizes(df: DataFrame, parts: list[str]) -> dict[tuple, int]:
@@ -86,14 +68,20 @@ def rank_within(
         .groupBy(*parts)
         .agg(F.percentile_approx(F.col(score).cast("double"), probs, buckets * 100).alias("_cuts"))
     )
+    # Ranges in descending score order: above the highest cut, equal to it, between it and the next, ...
+    # A score equal to a cut gets a range of its own, so a heavily repeated score is isolated.
+    value = F.col(score).cast("double")
+    cut_list = F.coalesce("_cuts", F.array().cast("array<double>"))
+    above = F.size(F.filter(cut_list, lambda c: c > value))
+    on_cut = F.when(F.array_contains(cut_list, value), 1).otherwise(0)
     tagged = df.join(F.broadcast(cuts), parts, "left").withColumn(
-        "_bucket",
-        F.when(F.col(score).isNull(), F.lit(buckets + 1)).otherwise(
-            F.size(F.filter(F.coalesce("_cuts", F.array().cast("array<double>")),
-                            lambda c: c > F.col(score).cast("double")))
-        ),
+        "_bucket", F.when(F.col(score).isNull(), F.lit(2 * buckets + 2)).otherwise(above * 2 + on_cut)
     ).drop("_cuts")
-    counts = tagged.groupBy(*parts, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    counts = tagged.groupBy(*parts, "_bucket").agg(
+        F.count(F.lit(1)).alias("_n"),
+        # a range of one score value, or of NULL scores only (which all rank last, tied)
+        F.coalesce(F.min(score) == F.max(score), F.lit(True)).alias("_single"),
+    )
     offsets = counts.withColumn(
         "_offset",
         F.coalesce(
@@ -101,8 +89,13 @@ def rank_within(
             F.lit(0),
         ),
     ).drop("_n")
+    ranged = tagged.join(F.broadcast(offsets), [*parts, "_bucket"])
     within = fn.over(Window.partitionBy(*parts, "_bucket").orderBy(*order))
-    ranked = tagged.join(F.broadcast(offsets), [*parts, "_bucket"]).withColumn(
-        out, (within + F.col("_offset")).cast("int")
-    )
-    return ranked.drop("_bucket", "_offset")
+    if ties_share and not tiebreak:
+        # One score value in the range: every row shares the first rank, no sort needed.
+        flat = ranged.where(F.col("_single")).withColumn(out, (F.col("_offset") + 1).cast("int"))
+        rest = ranged.where(~F.col("_single")).withColumn(out, (within + F.col("_offset")).cast("int"))
+        ranked = flat.unionByName(rest)
+    else:
+        ranked = ranged.withColumn(out, (within + F.col("_offset")).cast("int"))
+    return ranked.drop("_bucket", "_offset", "_single")

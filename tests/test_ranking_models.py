@@ -88,3 +88,24 @@ def test_otif_risk_beats_base_rate_on_held_out_orders(spark, sf001):
     brier = sum((r[0] - r[1]) ** 2 for r in rows) / len(rows)
     assert brier <= base * (1 - base) + 0.02
     assert scored.where(F.col("order_date") < F.lit("2020-12-01").cast("date")).count() == 0
+
+
+def test_rank_within_hot_score(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from mixline.operators.ranking import rank_desc, rank_within
+
+    rnd = random.Random(17)
+    # Made-up volumes where a third of the rows share one value.
+    rows = [("2020-01", f"C{i:03d}", 7.0 if i % 3 == 0 else float(rnd.randint(0, 30))) for i in range(300)]
+    df = spark.createDataFrame(rows, "month string, cust string, vol double")
+    for share in (False, True):
+        got = rank_within(df, ["month"], "vol", ["cust"], "r", rows_per_bucket=40, ties_share=share)
+        fn = F.rank() if share else F.row_number()
+        want = df.withColumn("r", fn.over(Window.partitionBy("month").orderBy(F.desc_nulls_last("vol"), "cust")))
+        assert sorted(map(tuple, got.select("cust", "r").collect())) == \
+            sorted(map(tuple, want.select("cust", "r").collect()))
+    got = rank_desc(df, "vol", "r", rows_per_bucket=40)
+    want = df.withColumn("r", F.rank().over(Window.orderBy(F.desc_nulls_last("vol"))))
+    assert sorted(map(tuple, got.select("cust", "r").collect())) == sorted(map(tuple, want.select("cust", "r").collect()))
