@@ -15,6 +15,8 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from mixline.workspace import cut_lineage
+
 ROWS_PER_BUCKET = 2_000_000
 
 
@@ -91,6 +93,10 @@ def rank_within(
     ).drop("_n")
     ranged = tagged.join(F.broadcast(offsets), [*parts, "_bucket"])
     within = fn.over(Window.partitionBy(*parts, "_bucket").orderBy(*order))
+    if not ties_share and tiebreak:
+        hot = counts.where(F.col("_single") & (F.col("_n") > rows_per_bucket)).select(*parts, "_bucket", "_n").collect()
+        if hot:
+            return _number_hot_ranges(ranged, parts, tiebreak, out, hot, rows_per_bucket, within)
     if ties_share and not tiebreak:
         # One score value in the range: every row shares the first rank, no sort needed.
         flat = ranged.where(F.col("_single")).withColumn(out, (F.col("_offset") + 1).cast("int"))
@@ -99,3 +105,38 @@ def rank_within(
     else:
         ranked = ranged.withColumn(out, (within + F.col("_offset")).cast("int"))
     return ranked.drop("_bucket", "_offset", "_single")
+
+
+def _number_hot_ranges(ranged: DataFrame, parts: list[str], tiebreak: list[str], out: str, hot: list,
+                       rows_per_bucket: int, within) -> DataFrame:
+    """Row numbers for ranges that hold one score value and too many rows for one task.
+
+    Those rows are ordered by the tie-break alone, so they are range-partitioned
+    on it into slices of about ``rows_per_bucket`` rows, stored once (so the
+    slicing is fixed), numbered within each slice and shifted by the rows of
+    the earlier slices of the same range.
+    """
+    spark = ranged.sparkSession
+    keys = [*parts, "_bucket"]
+    hot_keys = spark.createDataFrame([tuple(r[k] for k in keys) for r in hot],
+                                     ", ".join(f"`{k}` {t}" for k, t in ranged.select(*keys).dtypes))
+    rest = ranged.join(F.broadcast(hot_keys), keys, "left_anti").withColumn(
+        out, (within + F.col("_offset")).cast("int"))
+    slices = sum(math.ceil(r["_n"] / rows_per_bucket) for r in hot)
+    order = [F.asc_nulls_last(c) for c in tiebreak]
+    sliced = cut_lineage(
+        ranged.join(F.broadcast(hot_keys), keys, "left_semi")
+        .repartitionByRange(slices, *[F.asc_nulls_last(k) for k in keys], *order)
+        .withColumn("_slice", F.spark_partition_id())
+    )
+    before = (
+        sliced.groupBy(*keys, "_slice").agg(F.count(F.lit(1)).alias("_m"))
+        .withColumn("_sub", F.coalesce(F.sum("_m").over(
+            Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+        .drop("_m")
+    )
+    local = F.row_number().over(Window.partitionBy(*keys, "_slice").orderBy(*order))
+    numbered = sliced.join(F.broadcast(before), [*keys, "_slice"]).withColumn(
+        out, (local + F.col("_sub") + F.col("_offset")).cast("int")
+    ).drop("_slice", "_sub")
+    return rest.unionByName(numbered).drop("_bucket", "_offset", "_single")
