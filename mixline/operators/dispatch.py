@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from mixline.functions.rules import (
     band_at_least, band_at_most, exact_moments, first_match, month_label, pct, sample_sd, z,
 )
+from mixline.operators.ranking import ROWS_PER_BUCKET, lead_within
 
 DEFAULT_AS_OF = dt.date(2021, 3, 1)
 
@@ -467,20 +468,22 @@ DISTINCT_TICKET_COLUMNS = (
 )
 
 
-def truck_daily_trips(tickets: DataFrame) -> DataFrame:
+def truck_daily_trips(tickets: DataFrame, rows_per_slice: int = ROWS_PER_BUCKET) -> DataFrame:
     """Per truck and day: trips, delivered volume, minutes out of plant and idle minutes between trips.
 
     Idle time is the gap from one trip's return to the plant to the next trip's
     departure that day; overlapping trips count 0.  Minutes come from whole
-    seconds summed exactly, so they do not depend on row order.
+    seconds summed exactly, so they do not depend on row order.  A truck-day
+    with more than ``rows_per_slice`` tickets (a placeholder truck code, say)
+    is ordered in slices rather than in one task.
     """
     t = tickets.where(
         F.col("truck_code").isNotNull() & F.col("to_job_time").isNotNull() & F.col("at_plant_time").isNotNull()
     ).select("truck_code", "tkt_code", "to_job_time", "at_plant_time", "delv_qty",
              F.to_date("to_job_time").alias("dia"))
-    w = Window.partitionBy("truck_code", "dia").orderBy("to_job_time", "tkt_code")
-    gap = seconds_between("at_plant_time", F.lead("to_job_time").over(w))
-    t = t.withColumn("gap", F.greatest(gap, F.lit(0)))
+    t = lead_within(t, ["truck_code", "dia"], ["to_job_time", "tkt_code"], "to_job_time", "_next_start",
+                    rows_per_slice)
+    t = t.withColumn("gap", F.greatest(seconds_between("at_plant_time", "_next_start"), F.lit(0)))
     return t.groupBy("truck_code", "dia").agg(
         F.count(F.lit(1)).alias("viajes"),
         F.sum(z("delv_qty")).alias("volumen"),

@@ -140,3 +140,45 @@ def _number_hot_ranges(ranged: DataFrame, parts: list[str], tiebreak: list[str],
         out, (local + F.col("_sub") + F.col("_offset")).cast("int")
     ).drop("_slice", "_sub")
     return rest.unionByName(numbered).drop("_bucket", "_offset", "_single")
+
+
+def lead_within(
+    df: DataFrame, parts: list[str], order_cols: list[str], value: str, out: str,
+    rows_per_slice: int = ROWS_PER_BUCKET,
+) -> DataFrame:
+    """Add ``out``: ``value`` of the next row within ``parts`` in ``order_cols`` order (NULL for the last).
+
+    Groups up to ``rows_per_slice`` rows use a plain window.  Larger groups
+    are range-partitioned on the ordering into slices (stored once, so the
+    slicing is fixed); ``lead`` runs within each slice and the last row of a
+    slice takes the first value of the next slice of its group.
+    """
+    order = [F.asc_nulls_last(c) for c in order_cols]
+    sizes = partition_sizes(df, parts)
+    large = [k for k, n in sizes.items() if n > rows_per_slice]
+    if not large:
+        return df.withColumn(out, F.lead(value).over(Window.partitionBy(*parts).orderBy(*order)))
+    spark = df.sparkSession
+    keys = spark.createDataFrame(large, ", ".join(f"`{p}` {t}" for p, t in df.select(*parts).dtypes))
+    small = df.join(F.broadcast(keys), parts, "left_anti").withColumn(
+        out, F.lead(value).over(Window.partitionBy(*parts).orderBy(*order)))
+    slices = sum(math.ceil(sizes[k] / rows_per_slice) for k in large)
+    sliced = cut_lineage(
+        df.join(F.broadcast(keys), parts, "left_semi")
+        .repartitionByRange(slices, *[F.asc_nulls_last(p) for p in parts], *order)
+        .withColumn("_slice", F.spark_partition_id())
+    )
+    in_slice = Window.partitionBy(*parts, "_slice").orderBy(*order)
+    # the ordering as a struct: NULLs after values in each column, as in the window order
+    key = F.struct(*[F.struct(F.col(c).isNull(), F.col(c)) for c in order_cols])
+    firsts = sliced.groupBy(*parts, "_slice").agg(F.min_by(value, key).alias("_first"))
+    nexts = firsts.withColumn(
+        "_next_first", F.lead("_first").over(Window.partitionBy(*parts).orderBy("_slice"))
+    ).drop("_first")
+    stitched = (
+        sliced.withColumns({out: F.lead(value).over(in_slice), "_last": F.lead(F.lit(1)).over(in_slice).isNull()})
+        .join(F.broadcast(nexts), [*parts, "_slice"], "left")
+        .withColumn(out, F.when(F.col("_last"), F.col("_next_first")).otherwise(F.col(out)))
+        .drop("_slice", "_last", "_next_first")
+    )
+    return small.unionByName(stitched)

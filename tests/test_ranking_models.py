@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 import pandas as pd
 
 from mixline.operators import modeling
@@ -109,3 +110,30 @@ def test_rank_within_hot_score(spark):
     got = rank_desc(df, "vol", "r", rows_per_bucket=40)
     want = df.withColumn("r", F.rank().over(Window.orderBy(F.desc_nulls_last("vol"))))
     assert sorted(map(tuple, got.select("cust", "r").collect())) == sorted(map(tuple, want.select("cust", "r").collect()))
+
+
+def test_truck_trips_with_a_hot_truck_day(spark):
+    import datetime as dt
+
+    from mixline.operators.dispatch import truck_daily_trips
+
+    rnd = random.Random(23)
+    base = dt.datetime(2020, 6, 1, 6, 0)
+    rows = []
+    # Made-up tickets: one placeholder truck with many trips in a day, two ordinary trucks.
+    for i in range(240):
+        start = base + dt.timedelta(minutes=rnd.randint(0, 900))
+        rows.append(("TK0000", f"T{i:04d}", start, start + dt.timedelta(minutes=rnd.randint(30, 200)), 5.0))
+    for truck in ("TK1", "TK2"):
+        for i in range(5):
+            start = base + dt.timedelta(hours=2 * i)
+            rows.append((truck, f"{truck}-{i}", start, start + dt.timedelta(minutes=90), 7.5))
+    df = spark.createDataFrame(
+        rows, "truck_code string, tkt_code string, to_job_time timestamp_ntz, at_plant_time timestamp_ntz, "
+              "delv_qty double").withColumn("delv_qty", F.col("delv_qty").cast("decimal(10,2)"))
+    sliced = {r.truck_code: r for r in truck_daily_trips(df, rows_per_slice=50).collect()}
+    whole = {r.truck_code: r for r in truck_daily_trips(df).collect()}
+    assert sliced == whole
+    order = sorted((r[2], r[1], r[3]) for r in rows if r[0] == "TK0000")
+    gaps = sum(max((b[0] - a[2]).total_seconds(), 0) for a, b in zip(order, order[1:])) / 60.0
+    assert abs(whole["TK0000"].minutos_en_planta - gaps) < 1e-9
