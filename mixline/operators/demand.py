@@ -19,7 +19,7 @@ from mixline.functions import geo
 from mixline.functions.rules import (
     band_at_least, band_at_most, exact_moments, first_match, quarter_label, sample_sd, z,
 )
-from mixline.operators.ranking import partition_sizes, rank_within
+from mixline.operators.ranking import ROWS_PER_BUCKET, partition_sizes, rank_within
 from mixline.workspace import cut_lineage
 
 DAY_KEYS = (
@@ -112,7 +112,8 @@ def aggregate_daily(enriched: DataFrame) -> DataFrame:
 
 def daily_demand(lines: DataFrame, city: geo.CityModel = geo.DEFAULT_CITY) -> DataFrame:
     """The 68-column daily demand dataset per customer, name, day, zone, quadrant, ring and density."""
-    g = aggregate_daily(enrich_lines(lines, city))
+    # Stored once: the ranking below sizes its zone-day groups before ranking them.
+    g = cut_lineage(aggregate_daily(enrich_lines(lines, city)))
     n = F.col("total_pedidos_dia")
     has_geo = F.col("lat_avg").isNotNull()
     h = F.lit(geo.KM_PER_DEGREE) * (F.col("latitud_max_obras") - F.col("latitud_min_obras")).cast("double")
@@ -140,12 +141,13 @@ def daily_demand(lines: DataFrame, city: geo.CityModel = geo.DEFAULT_CITY) -> Da
         .orderBy("fecha_pedido", "no_cli", "cuadrante_obra", "anillo_distancia_obra", "densidad_urbana_obra")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    zone_day = Window.partitionBy("zona_geografica_obra", "fecha_pedido")
-    zone_day_rank = zone_day.orderBy(
-        F.desc("volumen_pedido_dia"), "cust_code", "no_cli", "cuadrante_obra", "anillo_distancia_obra",
-        "densidad_urbana_obra",
-    )
-    zone_total = F.sum("volumen_pedido_dia").over(zone_day)
+    zone_day = ["zona_geografica_obra", "fecha_pedido"]
+    g = rank_within(g, zone_day, "volumen_pedido_dia",
+                    ["cust_code", "no_cli", "cuadrante_obra", "anillo_distancia_obra", "densidad_urbana_obra"],
+                    "ranking_cliente_dia_zona")
+    totals = g.groupBy(*zone_day).agg(F.sum("volumen_pedido_dia").alias("_zone_total"))
+    g = g.join(totals, zone_day)
+    zone_total = F.col("_zone_total")
     m_cumpl = F.col("m_cumpl")
     alert = first_match(
         [
@@ -231,7 +233,7 @@ def daily_demand(lines: DataFrame, city: geo.CityModel = geo.DEFAULT_CITY) -> Da
         F.col("diag").alias("distancia_maxima_entre_obras_km"),
         F.sum(n).over(month_zone).alias("pedidos_acumulados_mes_zona"),
         F.sum("volumen_pedido_dia").over(month_zone).alias("volumen_acumulado_mes_zona"),
-        F.row_number().over(zone_day_rank).alias("ranking_cliente_dia_zona"),
+        "ranking_cliente_dia_zona",
         F.when(zone_total > 0, F.round(F.col("volumen_pedido_dia") * 100 / zone_total, 2))
         .alias("participacion_cliente_zona_dia_pct"),
         F.element_at(F.array(*[F.lit(d) for d in WEEKDAYS]), F.dayofweek("fecha_pedido")).alias("dia_semana_nombre"),
@@ -358,8 +360,8 @@ def monthly_demand(daily: DataFrame) -> DataFrame:
             "volumen_acumulado_ano": F.sum(vol).over(cust_year),
         }
     )
-    by_month = partition_sizes(agg, ["periodo_mes"])
-    by_zone = partition_sizes(agg, ["periodo_mes", "zona_predominante_mes"])
+    by_month = partition_sizes(agg, ["periodo_mes"], ROWS_PER_BUCKET)
+    by_zone = partition_sizes(agg, ["periodo_mes", "zona_predominante_mes"], ROWS_PER_BUCKET)
     for name, score in (
         ("ranking_pedidos_general_mes", "total_pedidos_mes"),
         ("ranking_volumen_general_mes", "volumen_pedido_mes"),

@@ -66,17 +66,19 @@ def customer_zone_days(lines: DataFrame) -> DataFrame:
 
 
 def daily_zone_ranking(lines: DataFrame) -> DataFrame:
-    """Customers ranked by ordered volume within each zone and day, with their share of it."""
-    days = customer_zone_days(lines)
-    zone_day = Window.partitionBy("zona_geografica_obra", "fecha_pedido")
-    ranked = Window.partitionBy("zona_geografica_obra", "fecha_pedido").orderBy(
-        F.desc("volumen_pedido_dia"), F.asc("cust_code")
-    )
-    total = F.sum("volumen_pedido_dia").over(zone_day)
-    return days.select(
-        "cust_code", "zona_geografica_obra", "fecha_pedido", "volumen_pedido_dia",
-        F.row_number().over(ranked).alias("ranking_cliente_dia_zona"),
-        pct("volumen_pedido_dia", total, 2).cast("decimal(20,2)").alias("participacion_cliente_zona_dia_pct"),
+    """Customers ranked by ordered volume within each zone and day, with their share of it.
+
+    Zone-day totals are an aggregate joined back; the rank runs in score ranges
+    (see :func:`mixline.operators.ranking.rank_within`), so a zone-day with very
+    many customers is not ranked in one task.
+    """
+    days = cut_lineage(customer_zone_days(lines))
+    zone_day = ["zona_geografica_obra", "fecha_pedido"]
+    ranked = rank_within(days, zone_day, "volumen_pedido_dia", ["cust_code"], "ranking_cliente_dia_zona")
+    totals = days.groupBy(*zone_day).agg(F.sum("volumen_pedido_dia").alias("_total"))
+    return ranked.join(totals, zone_day).select(
+        "cust_code", "zona_geografica_obra", "fecha_pedido", "volumen_pedido_dia", "ranking_cliente_dia_zona",
+        pct("volumen_pedido_dia", "_total", 2).cast("decimal(20,2)").alias("participacion_cliente_zona_dia_pct"),
     )
 
 

@@ -31,9 +31,14 @@ def rank_desc(df: DataFrame, score: str, out: str, rows_per_bucket: int = ROWS_P
     return ranked.drop("_all")
 
 
-def partition_sizes(df: DataFrame, parts: list[str]) -> dict[tuple, int]:
-    """Rows per partition key (one small aggregate, collected)."""
-    return {tuple(r[p] for p in parts): r["n"] for r in df.groupBy(*parts).agg(F.count(F.lit(1)).alias("n")).collect()}
+def partition_sizes(df: DataFrame, parts: list[str], above: int) -> dict[tuple, int]:
+    """Rows per partition key, for the keys with more than ``above`` rows only.
+
+    Only oversized groups reach the driver, so the result is bounded by the
+    row count divided by ``above``, however many groups there are.
+    """
+    counts = df.groupBy(*parts).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > above)
+    return {tuple(r[p] for p in parts): r["n"] for r in counts.collect()}
 
 
 def rank_within(
@@ -52,12 +57,12 @@ def rank_within(
     are cut into score ranges at approximate quantiles (equal scores always
     share a range); each range is ranked as its own window group and shifted
     by the rows of the higher ranges, so no task holds a whole large partition.
-    NULL scores rank last.  ``sizes`` (from :func:`partition_sizes`) can be
-    shared between rankings over the same partitioning.
+    NULL scores rank last.  ``sizes`` (from :func:`partition_sizes` with the
+    same threshold) can be shared between rankings over the same partitioning.
     """
     order = [F.desc_nulls_last(score)] + [F.asc_nulls_last(c) for c in tiebreak]
     fn = F.rank() if ties_share else F.row_number()
-    sizes = partition_sizes(df, parts) if sizes is None else sizes
+    sizes = partition_sizes(df, parts, rows_per_bucket) if sizes is None else sizes
     large = {k: n for k, n in sizes.items() if n > rows_per_bucket}
     if not large:
         return df.withColumn(out, fn.over(Window.partitionBy(*parts).orderBy(*order)))
@@ -154,8 +159,8 @@ def lead_within(
     slice takes the first value of the next slice of its group.
     """
     order = [F.asc_nulls_last(c) for c in order_cols]
-    sizes = partition_sizes(df, parts)
-    large = [k for k, n in sizes.items() if n > rows_per_slice]
+    sizes = partition_sizes(df, parts, rows_per_slice)
+    large = list(sizes)
     if not large:
         return df.withColumn(out, F.lead(value).over(Window.partitionBy(*parts).orderBy(*order)))
     spark = df.sparkSession
