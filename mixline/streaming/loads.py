@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from mixline.sources.landing import file_date
+from mixline.sources.landing import file_date, read_landing_csv
 from mixline.sources.loader import (
     clear_date, decide, file_stats, landing_pieces, rows_of_files, typed_rows, write_dates,
 )
@@ -66,15 +66,36 @@ def start_file_load(
     checkpoint_dir: str,
     files_per_batch: int | None = None,
     available_now: bool = True,
+    source_format: str = "parquet",
 ) -> StreamingQuery:
-    """Start the stream over the Parquet pieces arriving in ``source_dir``."""
+    """Start the stream over the landing pieces arriving in ``source_dir``.
+
+    ``source_format="parquet"``: pieces are Parquet files of text rows with
+    ``source_file``.  ``"csv"``: pieces are the landing CSV files themselves;
+    the stream tracks their paths through the ``binaryFile`` source (contents
+    are not read there) and each micro-batch reads exactly its new files,
+    binding columns by each file's header.
+    """
     staging = f"{checkpoint_dir}/staging"
-    reader = spark.readStream.schema(raw_schema(spec))
+    if source_format == "csv":
+        reader = (
+            spark.readStream.format("binaryFile")
+            .schema("path string, modificationTime timestamp, length bigint, content binary")
+            .option("recursiveFileLookup", True)
+            .option("pathGlobFilter", "*.csv")
+        )
+    else:
+        reader = spark.readStream.schema(raw_schema(spec)).format("parquet")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    pieces = reader.parquet(source_dir)
+    pieces = reader.load(source_dir)
+    if source_format == "csv":
+        pieces = pieces.select("path")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        if source_format == "csv":
+            files = [r["path"] for r in batch.collect()]  # the file names of this micro-batch
+            batch = read_landing_csv(spark, files, spec)
         target = f"{staging}/batch_id={batch_id}"
         dated = batch.withColumn("file_date", file_date("source_file", spec.entity))
         dated.write.mode("overwrite").partitionBy("file_date").parquet(target)

@@ -139,3 +139,23 @@ def test_refresh_resumes_without_repeating_steps(spark, sf0001):
     assert len(steps) == len(set(steps)) and "contracts" in steps and "customer_profile" in steps
     checks = spark.read.parquet(f"{root}/silver/contract_checks")
     assert checks.select("dataset").distinct().count() == 5
+
+
+def test_csv_file_stream_matches_loaded_rows(spark, sf001):
+    from mixline.sources.loader import read_table
+    from mixline.streaming.loads import start_file_load
+    from mixline.workspace import new_location
+
+    landing_dir = new_location(spark, "csv_stream_landing")
+    loaded = bronze.loaded_orders(spark, sf001)
+    days = [dt.date(2019, 1, 7), dt.date(2020, 6, 1), dt.date(2020, 6, 8)]
+    table, ckpt = new_location(spark, "csv_stream_table"), new_location(spark, "csv_stream_ckpt")
+    for wave in (days[:1], days[1:]):
+        for day in wave:
+            ingest.export_dated(loaded, ORDERS, landing_dir, day)
+        start_file_load(spark, landing_dir, ORDERS, table, ckpt, files_per_batch=1, source_format="csv") \
+            .awaitTermination()
+    cols = [*ORDERS.names, "file_date"]
+    got = read_table(spark, table, ORDERS).select(*cols)
+    want = loaded.where(F.col("file_date").isin(days)).select(*cols)
+    assert _same(got, want)
