@@ -159,3 +159,34 @@ def test_csv_file_stream_matches_loaded_rows(spark, sf001):
     got = read_table(spark, table, ORDERS).select(*cols)
     want = loaded.where(F.col("file_date").isin(days)).select(*cols)
     assert _same(got, want)
+
+
+def test_punctuality_detail_matches_pandas(spark, sf001):
+    import math
+
+    from mixline.plans import dispatch as dispatch_jobs
+
+    as_of = dt.date(2021, 3, 1)
+    otif = dispatch_jobs.order_otif(spark, sf001).toPandas()
+    year = otif[otif["order_date"] >= as_of - dt.timedelta(days=365)]
+    got = {(r.cust_code, r.plant_name): r for r in dispatch_jobs.customer_punctuality_detail(spark, sf001).collect()}
+    keyed = year.fillna({"cust_code": "<null>", "plant_name": "<null>"})
+    assert len(got) == keyed.groupby(["cust_code", "plant_name"]).ngroups
+    for (cust, plant), g in keyed.groupby(["cust_code", "plant_name"]):
+        r = got[(None if cust == "<null>" else cust, None if plant == "<null>" else plant)]
+        n = len(g)
+        assert r.total_ordenes == n and r.total_despachos == g["total_despachos"].sum()
+        assert r.ordenes_puntuales == g["is_on_time"].sum() and r.ordenes_perfectas == g["is_otif"].sum()
+        assert r.ordenes_late == (g["otif_category"] == "Late").sum()
+        assert r.obras_atendidas == g["de_obr"].nunique()
+        delays = g["delivery_delay_minutes"].dropna()
+        if len(delays):
+            assert abs(r.delay_promedio_minutos - delays.mean()) <= 0.05 + 1e-9
+        if len(delays) > 1:
+            assert abs(r.delay_desviacion_std - delays.std()) <= 0.05 + 1e-9
+        recent = g[(g["order_date"] >= as_of - dt.timedelta(days=30)) & g["is_otif"]]
+        assert math.isclose(r.otif_ultimos_30_dias, round(len(recent) * 100 / n + 1e-12, 2), abs_tol=0.006)
+        per_plant = year[year["cust_code"] == cust] if cust != "<null>" else year[year["cust_code"].isna()]
+        counts = per_plant.fillna({"plant_name": "￿"}).groupby("plant_name").size()
+        best = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[0][0]
+        assert r.planta_principal == (None if best == "￿" else best)
