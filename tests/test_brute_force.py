@@ -96,3 +96,60 @@ def test_active_customers_and_segment_summary_match_pandas(spark, sf001):
         delays = g["average_delay"].dropna()
         if len(delays):
             assert abs(r.delay_promedio_dias - delays.mean()) <= 0.05 + 1e-9
+
+
+def test_site_zone_ring_matches_pandas(spark, sf001):
+    sites = orders.site_zone_ring(spark, sf001).toPandas()
+    for r in sites.itertuples():
+        if r.obra_latitud is None or r.obra_longitud is None or pd.isna(r.obra_latitud) or pd.isna(r.obra_longitud):
+            assert r.zona_geografica_obra == "ZONA_SIN_COORDENADAS" and r.anillo_distancia_obra == "SIN_COORDENADAS"
+            assert r.distancia_km is None or pd.isna(r.distancia_km)
+            continue
+        lat, lon = float(r.obra_latitud), float(r.obra_longitud)
+        km = math.sqrt((111 * (lat + 12.05)) ** 2 + (111 * (lon + 77.05) * math.cos(math.radians(lat))) ** 2)
+        assert abs(r.distancia_km - km) < 1e-9
+        ring = ("ANILLO_CENTRO_5KM" if km <= 5 else "ANILLO_MEDIO_10KM" if km <= 10 else
+                "ANILLO_EXTERIOR_20KM" if km <= 20 else "ANILLO_LEJANO_MAS20KM")
+        assert r.anillo_distancia_obra == ring
+        if -77.2 <= lon <= -76.8 and -12.0 <= lat <= -11.8:
+            zone = "ZONA_NORTE"
+        elif -77.2 <= lon <= -76.8 and -12.15 <= lat <= -12.0:
+            zone = "ZONA_CENTRO"
+        elif -77.2 <= lon <= -76.8 and -12.35 <= lat <= -12.15:
+            zone = "ZONA_SUR"
+        elif -76.8 <= lon <= -76.5:
+            zone = "ZONA_ESTE"
+        elif -77.5 <= lon <= -77.2:
+            zone = "ZONA_OESTE"
+        elif -12.1 <= lat <= -11.9 and -77.3 <= lon <= -77.0:
+            zone = "ZONA_CALLAO"
+        else:
+            zone = "ZONA_PERIFERICA"
+        assert r.zona_geografica_obra == zone
+
+
+def test_demand_contract_check_job(spark, sf001):
+    from mixline.plans import quality
+
+    monthly = orders.monthly_demand(spark, sf001)
+    n = monthly.count()
+    newest = monthly.agg(F.max("ultima_fecha_actividad_mes")).first()[0]
+    fresh = {(r.rule, r.column_name): r for r in quality.contract_check_demand(spark, sf001, newest).collect()}
+    assert fresh[("not_null", "order_id")].violations is None and not fresh[("not_null", "order_id")].passed
+    assert fresh[("not_null", "cust_code")].rows_checked == n and fresh[("not_null", "cust_code")].passed
+    assert fresh[("freshness", "ultima_fecha_actividad_mes")].passed
+    late = newest + dt.timedelta(days=2)
+    stale = {(r.rule, r.column_name): r for r in quality.contract_check_demand(spark, sf001, late).collect()}
+    assert stale[("freshness", "ultima_fecha_actividad_mes")].violations == 1
+
+
+def test_customer_profile_shape_and_order(spark, sf001):
+    from mixline.operators.customers import CLASS_ORDER
+
+    rows = customers.customer_profile(spark, sf001).collect()
+    codes = [r.cust_code for r in rows]
+    snap = bronze.table(spark, sf001, "customer_landing")
+    assert len(codes) == len(set(codes)) == snap.where(F.col("cust_code").isNotNull()).select("cust_code").distinct().count()
+    keys = [(CLASS_ORDER.index(r.clasificacion_cliente), -r.score_operacional, -float(r.volumen_pedido_mes)) for r in rows]
+    assert keys == sorted(keys)
+    assert {r.estado_cliente for r in rows} <= {"ACTIVO", "INACTIVO", "SUSPENDIDO"}
