@@ -70,11 +70,18 @@ def rank_within(
     keys = spark.createDataFrame([k for k in large], ", ".join(f"`{p}` {t}" for p, t in df.select(*parts).dtypes))
     buckets = max(math.ceil(n / rows_per_bucket) for n in large.values())
     probs = [i / buckets for i in range(1, buckets)]
-    cuts = (
+    sketch = (
         df.join(F.broadcast(keys), parts, "left_semi")
         .groupBy(*parts)
         .agg(F.percentile_approx(F.col(score).cast("double"), probs, buckets * 100).alias("_cuts"))
     )
+    # Fixed once: an approximate sketch merged in another order could give other cut points, and every
+    # later step (range sizes, offsets, ranks) must see the same ones.  One row per oversized partition.
+    part_types = ", ".join(f"`{p}` {t}" for p, t in df.select(*parts).dtypes)
+    cuts = spark.createDataFrame(
+        [tuple(r[p] for p in parts) + (list(r["_cuts"] or []),) for r in sketch.collect()],
+        f"{part_types}, _cuts array<double>",
+    )
     # Ranges in descending score order: above the highest cut, equal to it, between it and the next, ...
     # A score equal to a cut gets a range of its own, so a heavily repeated score is isolated.
     value = F.col(score).cast("double")
