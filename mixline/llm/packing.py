@@ -12,24 +12,33 @@ from __future__ import annotations
 import os
 from collections import defaultdict
 from fractions import Fraction
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mixline.workspace import new_location
 
 REST = "\0rest"
-_WORD_CACHE = 400_000
+_WORD_CACHE = 600_000
+_SIGNS = ".,;:!?%*#&$|"
+
+
+def _byte_letters() -> dict[int, str]:
+    """Byte-level vocabularies write printable Latin-1 bytes as they are, and the others as letters from U+0100."""
+    plain = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
+    return {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(sorted({*range(256)} - {*plain}))}
 
 
 class WordTokenizer:
     """Encodes texts word by word and remembers the words.
 
-    Only for tokenizers that drop white space, where a text's ids are those of
-    its words in order.  The memory is emptied when it holds too many words.
+    For byte-level tokenizers that lower-case, drop white space and part letters
+    from signs: there a text's ids are those of its words in order, and signs
+    after a word stand alone.  The memory is emptied when it holds too many words.
     """
 
     def __init__(self, path: str):
@@ -37,16 +46,34 @@ class WordTokenizer:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task on each core
         self.tokenizer = Tokenizer.from_file(path)
+        self.letters = _byte_letters()
         self.known: dict[str, bytes] = {"": b""}
 
+    def _learn(self, words: set[str]) -> None:
+        """Adds the ids of words; those of letters only skip the steps that leave them unchanged."""
+        rest, model = [], self.tokenizer.model
+        for word in words:
+            if word.isalpha() and (word.isascii() or word.islower() and is_normalized("NFC", word)):
+                letters = word.lower() if word.isascii() else "".join(map(self.letters.get, word.encode()))
+                self.known[word] = np.array([t.id for t in model.tokenize(letters)], "<u4").tobytes()
+            else:
+                rest.append(word)
+        for word, encoding in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
+            self.known[word] = np.array(encoding.ids, "<u4").tobytes()
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text; of a null text none."""
         if len(self.known) > _WORD_CACHE:
             self.known = {"": b""}
         words = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        new = list({w for ws in words for w in ws}.difference(self.known))
-        for word, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(encoding.ids, "<u4").tobytes()
+        new = {w for ws in words for w in ws}.difference(self.known)
+        parted = {}
+        for word in new:
+            core = word.rstrip(_SIGNS)
+            parted[word] = (core, word[len(core) :]) if core and core[-1].isalnum() else (word, "")
+        self._learn({part for parts in parted.values() for part in parts}.difference(self.known))
+        for word, (core, signs) in parted.items():
+            self.known[word] = self.known[core] + self.known[signs]
         return [b"".join(map(self.known.__getitem__, ws)) for ws in words]
 
 
@@ -207,8 +234,6 @@ def pack(
     ).write.parquet(path)
     tokens = spark.read.parquet(path)
 
-    from pyspark.sql import Window
-
     parts = tokens.groupBy("queue", "part").agg(F.sum(F.octet_length("ids") / 4).cast("long").alias("size"))
     earlier = F.sum("size").over(Window.partitionBy("queue").orderBy("part")) - F.col("size")
     starts = parts.select("queue", "part", earlier.alias("queue_start"))
