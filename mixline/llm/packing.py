@@ -24,6 +24,7 @@ from mixline.workspace import new_location
 
 REST = "\0rest"
 _WORD_CACHE = 600_000
+_BROADCAST_ROWS = 500_000
 _SIGNS = ".,;:!?%*#&$|"
 
 
@@ -237,7 +238,10 @@ def pack(
     parts = tokens.groupBy("queue", "part").agg(F.sum(F.octet_length("ids") / 4).cast("long").alias("size"))
     earlier = F.sum("size").over(Window.partitionBy("queue").orderBy("part")) - F.col("size")
     starts = parts.select("queue", "part", earlier.alias("queue_start"))
-    totals = {r.queue: r.size for r in parts.groupBy("queue").agg(F.sum("size").alias("size")).collect()}
+    found = parts.groupBy("queue").agg(F.sum("size").alias("size"), F.count("*").alias("parts")).collect()
+    totals = {r.queue: r.size for r in found}
+    if sum(r.parts for r in found) <= _BROADCAST_ROWS:
+        starts = F.broadcast(starts)
     wanted = totals if weights is None else {q: weights.get(q, 0) for q in totals}
     if weights is not None and REST in totals:
         wanted[REST] = max(1 - sum(weights.values()), least_quota / window)

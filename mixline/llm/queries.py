@@ -8,6 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mixline.llm.packing import pack
+from mixline.llm.similarity import similar_groups
+from mixline.llm.toxicity import fit_toxicity, score_toxicity
+
+_BROADCAST_ROWS = 1_000_000
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -22,3 +26,20 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("length"),
         F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "source",
     )
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of every document whose five-word shingles overlap others' by 80 % or more."""
+    return similar_groups(_table(spark, folder, "documents"))
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learnt from four fifths of the labelled ones."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    labels = _table(spark, folder, "labels").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    if labels.count() <= _BROADCAST_ROWS:  # saves a shuffle of the texts
+        labels = F.broadcast(labels)
+    labelled = docs.select("doc_id", "text").where(~held_out).join(labels, "doc_id")
+    scores = score_toxicity(docs, fit_toxicity(labelled))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")
