@@ -8,8 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mixline.llm.packing import pack
+from mixline.llm.quality import fit_text_quality, score_quality
 from mixline.llm.similarity import similar_groups
+from mixline.llm.suffix_tree import fit_suffix_tree, score_texts
 from mixline.llm.toxicity import fit_toxicity, score_toxicity
+from mixline.llm.warc import read_warc, write_warc
+from mixline.workspace import new_location
 
 _BROADCAST_ROWS = 1_000_000
 
@@ -18,6 +22,14 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def _labelled(docs: DataFrame, folder: str, label: str) -> DataFrame:
+    """Texts of the documents that have the label; of differing labels the largest counts."""
+    labels = _table(docs.sparkSession, folder, "labels").groupBy("doc_id").agg(F.max(label).alias(label))
+    if labels.count() <= _BROADCAST_ROWS:  # saves a shuffle of the texts
+        labels = F.broadcast(labels)
+    return docs.select("doc_id", "text").join(labels, "doc_id")
+
+
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in 2048-token training sequences."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -37,9 +49,29 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learnt from four fifths of the labelled ones."""
     docs = _table(spark, folder, "documents")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
-    labels = _table(spark, folder, "labels").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    if labels.count() <= _BROADCAST_ROWS:  # saves a shuffle of the texts
-        labels = F.broadcast(labels)
-    labelled = docs.select("doc_id", "text").where(~held_out).join(labels, "doc_id")
+    labelled = _labelled(docs.where(~held_out), folder, "toxic")
     scores = score_toxicity(docs, fit_toxicity(labelled))
     return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is under a suffix tree and under word counts, learnt from four fifths of them."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 1, F.lit(False))
+    docs = docs.select("doc_id", "text", held_out.alias("held_out"))
+    return score_texts(docs, ~F.col("held_out"), fit_suffix_tree(docs.where("not held_out")))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every page to WARC archives and report what reading them back finds."""
+    path = new_location(spark, "warc")
+    write_warc(_table(spark, folder, "pages"), path)
+    return read_warc(spark, path).drop("payload")
+
+
+def good_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, from its text and from the source and language it comes from."""
+    docs = _table(spark, folder, "documents")
+    weights = fit_text_quality(_labelled(docs, folder, "quality"))
+    scored = score_quality(docs, weights, F.col("source"), F.col("lang"))
+    return scored.select("doc_id", "text_quality", "site_quality", "quality_score", "keep")
