@@ -9,10 +9,11 @@ enough.  Rare shingles come first in this order, so prefixes seldom meet.
 2. Deal out prefix shingles.  The sets that hold one form a list, led by the
    least of them.  Lists with one leader are merged into a cell, so the sets of a
    large group meet in a few cells rather than once for every shingle they share.
-3. Read the texts of sets in cells again and compare them within each cell,
-   after length, positional and suffix filters.  Large cells are cut into blocks,
-   and each pair of blocks is a task of its own.
-4. Links become components.  A pair of blocks returns one link for each row at
+3. Drop members of cells that can't reach the threshold with any other, by length,
+   positional and suffix filters.  The last needs a bitmap of each set only.
+4. Read the texts of the sets that are left again and compare them within each
+   cell.  Large cells are cut into blocks, and each pair of blocks is a task.
+5. Links become components.  A pair of blocks returns one link for each row at
    most, enough to keep connected what is connected.
 """
 
@@ -20,17 +21,18 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mixline.llm.components import components
 from mixline.llm.words import mixed, shingle_hashes, slices, sums, word_hashes
 from mixline.workspace import new_location
 
-_SLOTS = 1 << 16
+_SLOT_BITS = 18
+_SLOTS = 1 << _SLOT_BITS
+_MARKS = 4096
 _BLOCK_ROWS = 1_000
 _BLOCK_SHINGLES = 1_000_000
-_SPLITS = 16
 
 
 def _sets(rows: pa.RecordBatch, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -39,42 +41,53 @@ def _sets(rows: pa.RecordBatch, size: int) -> tuple[np.ndarray, np.ndarray, np.n
     return hashes, bounds, mixed(sums(mixed(hashes), bounds) + np.diff(bounds).astype(np.uint64)).view(np.int64)
 
 
-def _linked(table: pa.Table, percent: int) -> np.ndarray:
-    """Which rows of a cell overlap by the threshold, as a matrix."""
-    n = table["n"].to_numpy()
-    rest = table["rest"].to_numpy()
-    both = n[:, None] + n[None, :]
-    needed = -(-percent * both // (100 + percent))  # shared shingles for the threshold
-    left = np.minimum(n[:, None], n[None, :])
-    possible = 100 * left >= percent * np.maximum(n[:, None], n[None, :])  # length
+def _marks(hashes: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+    """A bitmap of each set, with a bit for each of its shingles; some share one."""
+    owners = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    marks = np.zeros((len(bounds) - 1, _MARKS), bool)
+    marks[owners, (hashes & np.uint64(_MARKS - 1)).astype(np.int64)] = True
+    return [row.tobytes() for row in np.packbits(marks, axis=1)]
+
+
+def _needed(n: np.ndarray, percent: int) -> np.ndarray:
+    """How many shingles two sets of these sizes share at the threshold."""
+    return -(-percent * (n[:, None] + n[None, :]) // (100 + percent))
+
+
+def _hopeful(table: pa.Table, percent: int) -> np.ndarray:
+    """Which members of a cell may reach the threshold with another one."""
+    n, rest = table["n"].to_numpy(), table["rest"].to_numpy()
+    needed = _needed(n, percent)
+    possible = np.minimum(n[:, None], n[None, :]) >= needed  # length
     possible &= np.minimum(rest[:, None], rest[None, :]) >= needed  # positional
     np.fill_diagonal(possible, False)
-    shingles = np.frombuffer(b"".join(table["shingles"].to_pylist()), np.uint64)
-    owners = np.repeat(np.arange(len(n)), n)
-    splits = np.bincount(owners * _SPLITS + (shingles >> np.uint64(60)).astype(int), minlength=len(n) * _SPLITS)
-    splits = splits.reshape(-1, _SPLITS).astype(np.int32)
-    most = np.zeros(possible.shape, np.int32)
-    for k in range(_SPLITS):
-        most += np.minimum(splits[:, None, k], splits[None, :, k])
-    possible &= most >= needed  # suffix: parts of the sets can't share more than the smaller part
-    if not possible.any():
-        return possible
-    keep = possible.any(0)[owners]
-    _, columns, counts = np.unique(shingles[keep], return_inverse=True, return_counts=True)
-    shared, owners = counts > 1, owners[keep]
-    number = np.cumsum(shared) - 1
-    held = shared[columns]
+    if possible.any():  # suffix: a bit that only one set has stands for shingles that the other lacks
+        packed = np.frombuffer(b"".join(table["marks"].to_pylist()), np.uint8).reshape(len(n), -1)
+        marks = np.unpackbits(packed, axis=1).astype(np.float32)
+        alone = marks.sum(1)[:, None] - marks @ marks.T
+        possible &= np.minimum(n[:, None] - alone, (n[:, None] - alone).T) >= needed
+    return possible.any(1)
+
+
+def _linked(table: pa.Table, percent: int) -> np.ndarray:
+    """Which members of a cell overlap by the threshold, as a matrix."""
+    n = table["n"].to_numpy()
+    _, columns, counts = np.unique(
+        np.frombuffer(b"".join(table["shingles"].to_pylist()), np.uint64), return_inverse=True, return_counts=True
+    )
+    shared, owners = counts > 1, np.repeat(np.arange(len(n)), n)
+    number, held = np.cumsum(shared) - 1, shared[columns]
     columns, owners = number[columns[held]], owners[held]
     order = np.argsort(columns, kind="stable")
     columns, owners = columns[order], owners[order]
-    overlap = np.zeros(possible.shape, np.float32)
-    step = 4096
+    overlap, step = np.zeros((len(n), len(n)), np.float32), 4096
     for first in range(0, int(shared.sum()), step):
         a, b = np.searchsorted(columns, [first, first + step])
         part = np.zeros((len(n), step), np.float32)
         part[owners[a:b], columns[a:b] - first] = 1
         overlap += part @ part.T
-    return possible & (overlap >= needed)
+    np.fill_diagonal(overlap, -1)
+    return overlap >= _needed(n, percent)
 
 
 def _spanning(linked: np.ndarray, names: np.ndarray) -> tuple[list[int], list[int]]:
@@ -92,6 +105,21 @@ def _spanning(linked: np.ndarray, names: np.ndarray) -> tuple[list[int], list[in
     return a, b
 
 
+def _pairs_of_blocks(members: DataFrame, rows: int, shingles: int | None) -> DataFrame:
+    """Cuts large cells into blocks; each member goes to every pair (``i``, ``j``) of blocks with its own."""
+    size = F.count("*") / rows
+    blocks = F.ceil(F.greatest(size, F.sum("n") / shingles) if shingles else size).cast("int")
+    own, other = F.col("own"), F.col("other")
+    return (
+        members.join(members.groupBy("cell").agg(blocks.alias("blocks")), "cell")
+        .withColumn("own", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .where("blocks = 1 or own != other")
+        .withColumns({"i": F.least(own, other), "j": F.greatest(own, other)})
+        .drop("blocks", "own", "other")
+    )
+
+
 def similar_groups(
     docs: DataFrame, percent: int = 80, size: int = 5, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -108,29 +136,34 @@ def similar_groups(
     id_type = rows.schema["doc_id"].dataType.simpleString()
     keyed = rows.withColumn("text_key", F.xxhash64("text"))
 
+    columns = ["doc_id", "text_key", "set_id", "n", "marks", "slot", "seen"]
+
     def describe(batches):
         seen, ids = np.zeros(_SLOTS, np.int64), None
         for batch in batches:
             ids = batch.schema.field("doc_id").type
             for part in slices(batch, "text"):
                 hashes, bounds, names = _sets(part, size)
-                seen += np.bincount((hashes >> np.uint64(48)).astype(np.int64), minlength=_SLOTS)
+                seen += np.bincount((hashes >> np.uint64(64 - _SLOT_BITS)).astype(np.int64), minlength=_SLOTS)
                 none = pa.nulls(len(names), pa.int64())
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), part.column("text_key"), pa.array(names), pa.array(np.diff(bounds)), none, none],
-                    ["doc_id", "text_key", "set_id", "n", "slot", "seen"],
+                    [
+                        part.column("doc_id"), part.column("text_key"), pa.array(names), pa.array(np.diff(bounds)),
+                        pa.array(_marks(hashes, bounds), pa.binary()), none, none,
+                    ],
+                    columns,
                 )
         if ids is not None:
             slots = np.flatnonzero(seen)
             none = pa.nulls(len(slots), pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [pa.nulls(len(slots), ids), none, none, none, pa.array(slots), pa.array(seen[slots])],
-                ["doc_id", "text_key", "set_id", "n", "slot", "seen"],
+                [pa.nulls(len(slots), ids), none, none, none, pa.nulls(len(slots), pa.binary()), pa.array(slots), pa.array(seen[slots])],
+                columns,
             )
 
     path = new_location(spark, "shingle-sets")
     keyed.mapInArrow(
-        describe, f"doc_id {id_type}, text_key long, set_id long, n long, slot long, seen long"
+        describe, f"doc_id {id_type}, text_key long, set_id long, n long, marks binary, slot long, seen long"
     ).write.parquet(path)
     described = spark.read.parquet(path)
     sets = described.where("slot is null").drop("slot", "seen")
@@ -144,7 +177,7 @@ def similar_groups(
         for batch in batches:
             for part in slices(batch, "text"):
                 hashes, bounds, names = _sets(part, size)
-                kinds = rarity[(hashes >> np.uint64(48)).astype(np.int64)]
+                kinds = rarity[(hashes >> np.uint64(64 - _SLOT_BITS)).astype(np.int64)]
                 found, owners, places = [], [], []
                 for name, a, b in zip(names.tolist(), bounds[:-1].tolist(), bounds[1:].tolist()):
                     if a == b or name in done:
@@ -165,13 +198,25 @@ def similar_groups(
     postings = rows.mapInArrow(prefixes, "shingle long, set_id long, place long")
     leaders = postings.groupBy("shingle").agg(F.min("set_id").alias("cell"), F.max("set_id").alias("last"))
     members = postings.join(leaders.where("cell != last"), "shingle").groupBy("cell", "set_id").agg(F.min("place").alias("place"))
+    members = members.select(
+        "cell", "set_id", F.shiftright("place", 32).alias("n"),
+        (F.shiftright("place", 32) - F.expr("place & 4294967295")).alias("rest"),  # shingles before have no other holder
+    )
+    by_size = Window.partitionBy("cell").orderBy("n")
+    nearest = F.greatest(F.lag("n").over(by_size) * 100 / F.col("n"), F.col("n") * 100 / F.lead("n").over(by_size))
+    members = members.withColumn("nearest", nearest).where(F.col("nearest") >= percent).drop("nearest")
+    marks = sets.select("set_id", "marks").join(members.select("set_id").distinct(), "set_id", "left_semi")
+
+    def hopeful(table: pa.Table) -> pa.Table:
+        return table.filter(pa.array(_hopeful(table, percent))).select(["cell", "set_id", "n"])
+
     path = new_location(spark, "shingle-cells")
-    members.select(
-        "cell", "set_id", F.shiftright("place", 32).alias("n"), F.expr("place & 4294967295").alias("first")
-    ).write.parquet(path)
+    _pairs_of_blocks(members, _BLOCK_ROWS, None).join(marks.dropDuplicates(["set_id"]), "set_id").groupBy(
+        "cell", "i", "j"
+    ).applyInArrow(hopeful, "cell long, set_id long, n long").distinct().write.parquet(path)
     members = spark.read.parquet(path)
 
-    # One row of each set in a cell is read again.
+    # One row of each set that is left is read again.
     key = F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
     some = sets.join(members.select("set_id").distinct(), "set_id", "left_semi").groupBy("set_id").agg(
         F.min(F.struct(key.alias("key"), "text_key")).alias("row")
@@ -189,19 +234,7 @@ def similar_groups(
 
     whole = texts.select("text").mapInArrow(gather, "set_id long, shingles binary")
 
-    # Large cells are cut into blocks, and each row goes to all pairs of blocks with its own.
-    blocks = members.groupBy("cell").agg(
-        F.ceil(F.greatest(F.count("*") / _BLOCK_ROWS, F.sum("n") / _BLOCK_SHINGLES)).cast("int").alias("blocks")
-    )
-    own, other = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int"), F.col("other")
-    dealt = (
-        members.join(blocks, "cell")
-        .withColumn("own", own)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .where("blocks = 1 or own != other")
-        .select("cell", F.least("own", other).alias("i"), F.greatest("own", other).alias("j"), "set_id", "n", (F.col("n") - F.col("first")).alias("rest"))
-        .join(whole, "set_id")
-    )
+    dealt = _pairs_of_blocks(members, _BLOCK_ROWS, _BLOCK_SHINGLES).join(whole, "set_id")
 
     def compare(table: pa.Table) -> pa.Table:
         names = table["set_id"].to_numpy()
