@@ -7,8 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mixline.llm.decontamination import find_benchmark_passages
+from mixline.llm.neighbours import nearest_neighbours
 from mixline.llm.packing import pack
 from mixline.llm.quality import fit_text_quality, score_quality
+from mixline.llm.secrets import PATTERNS, labelled_strings, scan_secrets, train_markov
 from mixline.llm.similarity import similar_groups
 from mixline.llm.suffix_tree import fit_suffix_tree, score_texts
 from mixline.llm.toxicity import fit_toxicity, score_toxicity
@@ -75,3 +78,29 @@ def good_documents(spark: SparkSession, folder: str) -> DataFrame:
     weights = fit_text_quality(_labelled(docs, folder, "quality"))
     scored = score_quality(docs, weights, F.col("source"), F.col("lang"))
     return scored.select("doc_id", "text_quality", "site_quality", "quality_score", "keep")
+
+
+def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where secrets stand in every document, and how many match a known pattern."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    found = scan_secrets(docs, train_markov(labelled_strings(docs))).select("doc_id", "secrets")
+    names = F.array(*map(F.lit, [*PATTERNS, "random"]))
+    listed = lambda spans: F.array_join(
+        F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ","
+    )
+    counts = [
+        F.size(F.filter("secrets", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{kind}") for i, kind in enumerate(PATTERNS)
+    ]
+    known = F.filter("secrets", lambda s: s["kind"] < len(PATTERNS))
+    return found.select("doc_id", *counts, F.sha2(listed(known), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
+
+
+def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items that stand in documents, also with some words replaced."""
+    return find_benchmark_passages(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    vectors = _table(spark, folder, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"))
