@@ -8,30 +8,29 @@ other and compared word by word.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mixline.workspace import cut_lineage
+
 #: Words of a window that count (1) and that are ignored (0).
 MASKS = ("11011011", "11100111")
-_BITS = 22
+_BROADCAST_ROWS = 1_000_000
 
 
 def words_of(text: Column) -> Column:
     """Lower-case words; none for a null or blank text."""
-    return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"\s+"), lambda w: w != "")
+    text = F.lower(F.coalesce(text, F.lit("")))
+    for space in "\n\r\t":
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
 
 
-def _seeds(rows: DataFrame, masks: tuple[str, ...], keep: list[str]) -> DataFrame:
-    """A row for each mask and place in ``words``: ``seed`` and ``at`` (from 0)."""
-    width = max(map(len, masks))
-    places = rows.where(F.size("words") >= width).select(
-        *keep, "words", F.explode(F.sequence(F.lit(0), F.size("words") - width)).alias("at")
-    )
-    hashes = [
-        F.xxhash64(F.lit(k), *(F.get("words", F.col("at") + i) for i, c in enumerate(mask) if c == "1"))
-        for k, mask in enumerate(masks)
-    ]
-    return places.select(*keep, "words", "at", F.array(*hashes).alias("seeds"))
+def _seed(hashes: str, number: int, mask: str, at: Column) -> Column:
+    """A hash of the words that a mask counts from place ``at`` on."""
+    return F.xxhash64(F.lit(number), *(F.get(hashes, at + i) for i, c in enumerate(mask) if c == "1"))
 
 
 def find_benchmark_passages(
@@ -51,45 +50,43 @@ def find_benchmark_passages(
     from chance and is never found.  Null texts hold nothing; repeated documents
     are reported once for each id.  Inserted or removed words end an overlap.
     """
-    items = benchmark.select(F.col(item_col).alias("item_id"), words_of(F.col(text_col)).alias("words"))
-    test = _seeds(items, masks, ["item_id"]).select("item_id", "words", F.col("at").alias("item_at"), F.explode("seeds").alias("seed"))
-
-    # A bitmap of fixed size tells most places of the documents apart from all test seeds before any join.
-    slot = F.pmod(F.col("seed"), F.lit(1 << _BITS))
-    words = test.groupBy(F.shiftright(slot, 6).alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, int(pmod(seed, {1 << _BITS}) & 63))")).alias("bits"))
-    dense = docs.sparkSession.range(1 << (_BITS - 6)).join(words, F.col("id") == F.col("word"), "left")
-    bitmap = dense.agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("id", F.coalesce("bits", F.lit(0)).alias("bits")))), lambda x: x["bits"]).alias("bits")
+    width = max(map(len, masks))
+
+    def hashed(rows: DataFrame, name: str, column: str) -> DataFrame:
+        rows = rows.select(F.col(column).alias(name), words_of(F.col(text_col)).alias("words"))
+        return rows.withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w)))
+
+    number = F.greatest(F.size("hashes") - width + 1, F.lit(0))
+    places = F.slice(F.sequence(F.lit(0), number), 1, number)
+    items = hashed(benchmark, "item_id", item_col)
+    test = items.withColumn("item_at", F.explode(places)).select(
+        "item_id", "item_at", F.explode(F.array(*(_seed("hashes", k, mask, F.col("item_at")) for k, mask in enumerate(masks)))).alias("seed"),
     )
-    seen = bitmap.scalar()
-
-    def known(seed: Column) -> Column:
-        place = F.pmod(seed, F.lit(1 << _BITS))
-        return F.getbit(F.get(seen, F.shiftright(place, 6).cast("int")), (place.bitwiseAND(F.lit(63))).cast("int")) == 1
-
-    texts = docs.select(F.col(id_col).alias("doc_id"), words_of(F.col(text_col)).alias("words"))
-    places = _seeds(texts, masks, ["doc_id"])
-    likely = None
-    for k in range(len(masks)):
-        hit = known(F.get("seeds", F.lit(k)))
-        likely = hit if likely is None else likely | hit
-    longest = items.agg(F.max(F.size("words"))).first()[0] or 0
-    # The words around a place go along, so that the comparison needn't read the document again.
-    before = F.least(F.col("at"), F.lit(longest))
-    hits = places.where(likely).select(
-        "doc_id",
-        "at",
-        (F.col("at") - before).alias("from"),
-        F.slice("words", F.col("at") - before + 1, before + longest).alias("around"),
-        F.explode("seeds").alias("seed"),
+
+    if test.count() <= _BROADCAST_ROWS:  # saves a shuffle of all seeds of all documents
+        test = F.broadcast(test)
+    texts = hashed(docs, "doc_id", id_col)
+    seeds = F.concat(*(F.transform(places, partial(_seed, "hashes", k, mask)) for k, mask in enumerate(masks)))
+    # The outer form, as the other filters on the array, and so computes all its words again for each of them.
+    found = texts.select("doc_id", number.alias("number"), F.posexplode_outer(seeds).alias("place", "seed"))
+    hits = found.join(test, "seed").select(
+        "doc_id", "item_id", (F.col("place") % F.col("number") - F.col("item_at")).cast("int").alias("start")
     )
-    met = hits.join(test, "seed").withColumn("start", F.col("at") - F.col("item_at"))
+    hits = cut_lineage(hits.distinct())
+
+    # Only documents with a hit are read again.
+    ids = hits.select("doc_id").distinct()
+    if ids.count() <= _BROADCAST_ROWS:
+        ids = F.broadcast(ids)
+    texts = texts.select(F.col("doc_id").alias("id"), F.col("words").alias("around"))
+    texts = texts.join(ids, F.col("id").eqNullSafe(F.col("doc_id")), "left_semi")
+    met = hits.join(items.select("item_id", "words").distinct(), "item_id").join(texts, F.col("id").eqNullSafe(F.col("doc_id")))
     same = F.aggregate(
         F.sequence(F.lit(0), F.size("words") - 1),
         F.lit(0),
         lambda n, i: n
         + F.when(
-            (F.col("start") - F.col("from") + i >= 0) & (F.get("around", F.col("start") - F.col("from") + i) == F.get("words", i)), 1
+            F.get("around", F.col("start") + i) == F.get("words", i), 1
         ).otherwise(0),
     )
     met = met.select("doc_id", "item_id", F.col("start").alias("at"), (same / F.size("words")).alias("overlap"))

@@ -18,10 +18,12 @@ PATTERNS = {
         r"(?i:(password|passwd|secret|token|api_?key))[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)", 2, 6,
     ),
     "access": (r"AKIA[A-Z0-9]+", 0, 20),
-    "hex": (r"[0-9a-f]{24,}", 0, 24),
+    "hex": (r"(?<![0-9a-f])[0-9a-f]{24,}+", 0, 24),
 }
-#: Strings that the models judge.
-CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
+#: Strings that the models judge; a text without one holds no access or hex secret either.
+CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+"
+#: Parts of the names in an assignment: a text without any holds none.
+_NAMES = ("passw", "secret", "token", "key")
 _ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
 _SIZE = len(_ALPHABET) + 1
 
@@ -88,19 +90,12 @@ def _matches(text: Column, kind: int, pattern: str, group: int, least: int) -> C
         kept = F.when(F.length(part["tested"]) >= least, F.array(span)).otherwise(F.array().cast(_SPANS))
         return F.struct(end.alias("at"), F.concat(state["spans"], kept).alias("spans"))
 
-    spans = F.aggregate(parts, start, step, lambda state: state["spans"])
-    return F.when(text.rlike(pattern), spans).otherwise(F.array().cast(_SPANS))
+    return F.aggregate(parts, start, step, lambda state: state["spans"])
 
 
 _SPANS = "array<struct<start:int,kind:int,end:int,value:string>>"
 
 
-def known_secrets(text: Column) -> Column:
-    """Spans of all matches of `PATTERNS`: start, kind (its place there), end and value, by start and kind."""
-    found = [_matches(text, kind, *rule) for kind, rule in enumerate(PATTERNS.values())]
-    return F.array_sort(F.concat(*found))
-
-
 def scan_secrets(
     docs: DataFrame, ratios: list[float], least_score: float = 0.5, text_col: str = "text"
 ) -> DataFrame:
@@ -110,14 +105,22 @@ def scan_secrets(
     the Markov models alone: those that score ``least_score`` or more and touch no
     other span.  A null text has no secrets.  A column ``secrets`` is replaced.
     """
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    rows = docs.withColumn("secrets", known_secrets(text)).withColumn("_strings", _matches(text, len(PATTERNS), CANDIDATE, 0, 20))
+    text, none = F.coalesce(F.col(text_col), F.lit("")), F.array().cast(_SPANS)
+    named = F.lower(text)
+    named = named.contains(_NAMES[0]) | named.contains(_NAMES[1]) | named.contains(_NAMES[2]) | named.contains(_NAMES[3])
+    assigned, *others = (_matches(text, kind, *rule) for kind, rule in enumerate(PATTERNS.values()))
+    rows = docs.withColumn("_long", text.rlike(CANDIDATE))
+    rows = rows.withColumn(
+        "secrets",
+        F.array_sort(F.concat(F.when(named, assigned).otherwise(none), F.when(F.col("_long"), F.concat(*others)).otherwise(none))),
+    )
+    rows = rows.withColumn("_strings", F.when(F.col("_long"), _matches(text, len(PATTERNS), CANDIDATE, 0, 20)).otherwise(none))
     added = F.filter(
         "_strings",
         lambda s: ~F.exists("secrets", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
         & (random_score(s["value"], ratios) >= least_score),
     )
-    return rows.withColumn("secrets", F.array_sort(F.concat("secrets", added))).drop("_strings")
+    return rows.withColumn("secrets", F.array_sort(F.concat("secrets", added))).drop("_strings", "_long")
 
 
 def redact_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
