@@ -25,7 +25,7 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def _labelled(docs: DataFrame, folder: str, label: str) -> DataFrame:
+def labelled_documents(docs: DataFrame, folder: str, label: str) -> DataFrame:
     """Texts of the documents that have the label; of differing labels the largest counts."""
     labels = _table(docs.sparkSession, folder, "labels").groupBy("doc_id").agg(F.max(label).alias(label))
     if labels.count() <= _BROADCAST_ROWS:  # saves a shuffle of the texts
@@ -52,7 +52,7 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learnt from four fifths of the labelled ones."""
     docs = _table(spark, folder, "documents")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
-    labelled = _labelled(docs.where(~held_out), folder, "toxic")
+    labelled = labelled_documents(docs.where(~held_out), folder, "toxic")
     scores = score_toxicity(docs, fit_toxicity(labelled))
     return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
@@ -75,7 +75,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def good_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document, from its text and from the source and language it comes from."""
     docs = _table(spark, folder, "documents")
-    weights = fit_text_quality(_labelled(docs, folder, "quality"))
+    weights = fit_text_quality(labelled_documents(docs, folder, "quality"))
     scored = score_quality(docs, weights, F.col("source"), F.col("lang"))
     return scored.select("doc_id", "text_quality", "site_quality", "quality_score", "keep")
 
