@@ -9,10 +9,12 @@ business key so none runs in a single task on row-level data.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mixline.functions.joins import join_null_safe
 from mixline.functions.rules import (
     band_at_least, band_at_most, exact_moments, first_match, month_label, pct, sample_sd, z,
 )
@@ -102,7 +104,7 @@ TRUCK_CYCLE_COLUMNS = (
 OTIF_KEYS = ("order_code", "order_date", "cust_code", "de_obr", "plant_name", "file_date")
 
 
-def order_otif(tickets: DataFrame, max_delay_min: float = 30.0, min_fill: float = 0.95) -> DataFrame:
+def order_otif(tickets: DataFrame, max_delay_min: float = 30.0, min_fill: Decimal = Decimal("0.95")) -> DataFrame:
     """Per order (and date, customer, site, plant, file date): delay, fill rate and OTIF flags.
 
     Delay runs from the earliest planned start to the latest arrival on site.
@@ -240,7 +242,7 @@ def customer_punctuality_detail(
     )
     otif_pct = F.col("ordenes_perfectas") * 100.0 / F.col("total_ordenes")
     tenure = F.datediff("ultima_orden", "primera_orden") + 1
-    return agg.join(main, "cust_code", "left").select(
+    return join_null_safe(agg, main, ["cust_code"], "left").select(
         "cust_code", "plant_name", "obras_atendidas", "plantas_utilizadas", "total_ordenes", "total_despachos",
         "volumen_ordenado_total", "volumen_entregado_total", "ordenes_puntuales",
         pct("ordenes_puntuales", "total_ordenes").cast("double").alias("tasa_puntualidad_pct"),
@@ -297,7 +299,7 @@ def plant_daily_service(tickets: DataFrame, shift_minutes: float = 480.0) -> Dat
     site within 30 minutes of the planned start.
     """
     cycle4 = F.col("tiempo_a_obra") + F.col("tiempo_espera") + F.col("tiempo_vaciado") + F.col("tiempo_a_planta")
-    ticket_otif = (F.col("delv_qty") >= F.col("order_qty") * F.lit(0.95)) & (
+    ticket_otif = (F.col("delv_qty") >= F.col("order_qty") * F.lit(Decimal("0.95"))) & (
         seconds_between("start_time", "on_job_time") <= 30 * 60
     )
     t = tickets.where(F.col("plant_code").isNotNull()).select(

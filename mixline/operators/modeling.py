@@ -16,6 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mixline.functions.joins import join_null_safe
 from mixline.functions.rules import z
 from mixline.operators.orders import SITE, customer_months
 from mixline.workspace import cut_lineage
@@ -127,7 +128,7 @@ def order_features(tickets: DataFrame, otif: DataFrame) -> DataFrame:
             F.min("start_time").alias("inicio"),
         )
     )
-    labelled = per_order.join(otif.select(*keys, "is_otif"), keys)
+    labelled = join_null_safe(per_order, otif.select(*keys, "is_otif"), keys)
     return labelled.select(
         *keys, "producto", "cantidad",
         F.coalesce(F.hour("inicio"), F.lit(-1)).cast("double").alias("hora"),

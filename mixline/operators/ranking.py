@@ -15,6 +15,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from mixline.functions.joins import join_null_safe
 from mixline.workspace import cut_lineage
 
 ROWS_PER_BUCKET = 2_000_000
@@ -71,7 +72,7 @@ def rank_within(
     buckets = max(math.ceil(n / rows_per_bucket) for n in large.values())
     probs = [i / buckets for i in range(1, buckets)]
     sketch = (
-        df.join(F.broadcast(keys), parts, "left_semi")
+        join_null_safe(df, keys, parts, "left_semi", small=True)
         .groupBy(*parts)
         .agg(F.percentile_approx(F.col(score).cast("double"), probs, buckets * 100).alias("_cuts"))
     )
@@ -88,7 +89,7 @@ def rank_within(
     cut_list = F.coalesce("_cuts", F.array().cast("array<double>"))
     above = F.size(F.filter(cut_list, lambda c: c > value))
     on_cut = F.when(F.array_contains(cut_list, value), 1).otherwise(0)
-    tagged = df.join(F.broadcast(cuts), parts, "left").withColumn(
+    tagged = join_null_safe(df, cuts, parts, "left", small=True).withColumn(
         "_bucket", F.when(F.col(score).isNull(), F.lit(2 * buckets + 2)).otherwise(above * 2 + on_cut)
     ).drop("_cuts")
     counts = tagged.groupBy(*parts, "_bucket").agg(
@@ -103,7 +104,7 @@ def rank_within(
             F.lit(0),
         ),
     ).drop("_n")
-    ranged = tagged.join(F.broadcast(offsets), [*parts, "_bucket"])
+    ranged = join_null_safe(tagged, offsets, [*parts, "_bucket"])
     within = fn.over(Window.partitionBy(*parts, "_bucket").orderBy(*order))
     if not ties_share and tiebreak:
         hot = counts.where(F.col("_single") & (F.col("_n") > rows_per_bucket)).select(*parts, "_bucket", "_n").collect()
@@ -132,12 +133,12 @@ def _number_hot_ranges(ranged: DataFrame, parts: list[str], tiebreak: list[str],
     keys = [*parts, "_bucket"]
     hot_keys = spark.createDataFrame([tuple(r[k] for k in keys) for r in hot],
                                      ", ".join(f"`{k}` {t}" for k, t in ranged.select(*keys).dtypes))
-    rest = ranged.join(F.broadcast(hot_keys), keys, "left_anti").withColumn(
+    rest = join_null_safe(ranged, hot_keys, keys, "left_anti", small=True).withColumn(
         out, (within + F.col("_offset")).cast("int"))
     slices = sum(math.ceil(r["_n"] / rows_per_bucket) for r in hot)
     order = [F.asc_nulls_last(c) for c in tiebreak]
     sliced = cut_lineage(
-        ranged.join(F.broadcast(hot_keys), keys, "left_semi")
+        join_null_safe(ranged, hot_keys, keys, "left_semi", small=True)
         .repartitionByRange(slices, *[F.asc_nulls_last(k) for k in keys], *order)
         .withColumn("_slice", F.spark_partition_id())
     )
@@ -148,7 +149,7 @@ def _number_hot_ranges(ranged: DataFrame, parts: list[str], tiebreak: list[str],
         .drop("_m")
     )
     local = F.row_number().over(Window.partitionBy(*keys, "_slice").orderBy(*order))
-    numbered = sliced.join(F.broadcast(before), [*keys, "_slice"]).withColumn(
+    numbered = join_null_safe(sliced, before, [*keys, "_slice"], small=True).withColumn(
         out, (local + F.col("_sub") + F.col("_offset")).cast("int")
     ).drop("_slice", "_sub")
     return rest.unionByName(numbered).drop("_bucket", "_offset", "_single")
@@ -172,11 +173,11 @@ def lead_within(
         return df.withColumn(out, F.lead(value).over(Window.partitionBy(*parts).orderBy(*order)))
     spark = df.sparkSession
     keys = spark.createDataFrame(large, ", ".join(f"`{p}` {t}" for p, t in df.select(*parts).dtypes))
-    small = df.join(F.broadcast(keys), parts, "left_anti").withColumn(
+    small = join_null_safe(df, keys, parts, "left_anti", small=True).withColumn(
         out, F.lead(value).over(Window.partitionBy(*parts).orderBy(*order)))
     slices = sum(math.ceil(sizes[k] / rows_per_slice) for k in large)
     sliced = cut_lineage(
-        df.join(F.broadcast(keys), parts, "left_semi")
+        join_null_safe(df, keys, parts, "left_semi", small=True)
         .repartitionByRange(slices, *[F.asc_nulls_last(p) for p in parts], *order)
         .withColumn("_slice", F.spark_partition_id())
     )
@@ -187,9 +188,9 @@ def lead_within(
     nexts = firsts.withColumn(
         "_next_first", F.lead("_first").over(Window.partitionBy(*parts).orderBy("_slice"))
     ).drop("_first")
+    led = sliced.withColumns({out: F.lead(value).over(in_slice), "_last": F.lead(F.lit(1)).over(in_slice).isNull()})
     stitched = (
-        sliced.withColumns({out: F.lead(value).over(in_slice), "_last": F.lead(F.lit(1)).over(in_slice).isNull()})
-        .join(F.broadcast(nexts), [*parts, "_slice"], "left")
+        join_null_safe(led, nexts, [*parts, "_slice"], "left", small=True)
         .withColumn(out, F.when(F.col("_last"), F.col("_next_first")).otherwise(F.col(out)))
         .drop("_slice", "_last", "_next_first")
     )

@@ -12,10 +12,12 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from mixline.functions.joins import join_null_safe
 from mixline.operators import dispatch as ops
 from mixline.workspace import cut_lineage, table_exists
 
@@ -58,7 +60,7 @@ def merge_by_key(updates: DataFrame, table_path: str, keys: list[str], part: str
     if table_exists(spark, table_path):
         parts = updates.select(part).distinct()
         current = spark.read.schema(updates.schema).parquet(table_path).join(F.broadcast(parts), part, "left_semi")
-        kept = current.join(updates.select(*keys), keys, "left_anti")
+        kept = join_null_safe(current, updates.select(*keys), keys, "left_anti")
         merged = cut_lineage(kept.unionByName(updates))
     else:
         merged = updates
@@ -83,7 +85,7 @@ def otif_from_totals(totals: DataFrame) -> DataFrame:
     delay = ops.seconds_between("planned_delivery_time", "actual_delivery_time") / 60.0
     has_qty = F.col("order_qty") > 0
     on_time = F.coalesce(delay <= 30.0, F.lit(False))
-    in_full = F.coalesce(has_qty & (F.col("delv_qty") >= F.col("order_qty") * F.lit(0.95)), F.lit(False))
+    in_full = F.coalesce(has_qty & (F.col("delv_qty") >= F.col("order_qty") * F.lit(Decimal("0.95"))), F.lit(False))
     category = (
         F.when(on_time & in_full, "Perfect").when(in_full, "Late").when(on_time, "Short").otherwise("Late&Short")
     )
