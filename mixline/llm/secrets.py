@@ -124,9 +124,20 @@ def scan_secrets(
 
 
 def redact_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """Replaces the values of ``secrets`` in each text by ``[secret]`` and drops that column."""
-    text = F.aggregate("secrets", F.col(text_col), lambda t, s: F.replace(t, s["value"], F.lit("[secret]")))
-    return docs.withColumn(text_col, text).drop("secrets")
+    """Replaces the spans of ``secrets`` in each text by ``[secret]`` and drops that column.
+
+    Spans that overlap are replaced as one.  A null text stays null.
+    """
+    text = F.col(text_col)
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+
+    def step(state: Column, span: Column) -> Column:
+        gap = F.array(F.substring(text, state["at"] + 1, span["start"] - state["at"]), F.lit("[secret]"))
+        parts = F.when(span["start"] >= state["at"], F.concat(state["parts"], gap)).otherwise(state["parts"])
+        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), parts.alias("parts"))
+
+    whole = F.aggregate("secrets", start, step, lambda s: F.concat(F.array_join(s["parts"], ""), F.substring(text, s["at"] + 1, F.length(text))))
+    return docs.withColumn(text_col, F.when(F.size("secrets") > 0, whole).otherwise(text)).drop("secrets")
 
 
 def labelled_strings(docs: DataFrame, text_col: str = "text", share: float = 0.02) -> DataFrame:
