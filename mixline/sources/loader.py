@@ -13,9 +13,10 @@ One run, however many files:
    the partitions of the dates it writes (dynamic partition overwrite).  A
    date half-written by a run that died is therefore simply rewritten.
 4. **Record** each file's outcome in the table's progress log
-   (``<table>/_load_log``), written after the data commits.  A date counts as
-   loaded only once its log entry exists, which makes a rerun after any
-   failure finish with exactly the table of an uninterrupted load.
+   (``<table>/_load_log``), written after the data commits.  A forced reload
+   first records its dates as pending.  The latest entry of a date decides, so
+   a date counts as loaded only if its last load ended well, and a rerun after
+   any failure finishes with exactly the table of an uninterrupted load.
 """
 
 from __future__ import annotations
@@ -68,27 +69,32 @@ def log_path(table_path: str) -> str:
     return f"{table_path}/_load_log"
 
 
-def loaded_dates(spark: SparkSession, table_path: str) -> DataFrame:
-    """Dates whose load committed, with the row count of their latest load."""
+def date_states(spark: SparkSession, table_path: str) -> dict[dt.date, tuple[str, int | None]]:
+    """The latest state of each date that a load touched, with its rows.
+
+    ``success``: loaded; ``pending``: a reload began and did not end;
+    ``cleared``: a reload found no good file, so the date is empty.
+    """
     path = log_path(table_path)
     if not table_exists(spark, path):
-        return spark.createDataFrame([], "file_date date, loaded_rows bigint")
-    log = spark.read.schema(LOG_SCHEMA).parquet(path).where(F.col("status") == "success")
-    return log.groupBy("file_date").agg(F.max_by("rows", "logged_at").alias("loaded_rows"))
+        return {}
+    log = spark.read.schema(LOG_SCHEMA).parquet(path).where(F.col("status").isin("success", "pending", "cleared"))
+    latest = log.groupBy("file_date").agg(F.max_by(F.struct("status", "rows"), "logged_at").alias("last"))
+    return {r["file_date"]: (r["last"]["status"], r["last"]["rows"]) for r in latest.collect()}  # one row per date
 
 
 def landing_pieces(raw: DataFrame, listing: DataFrame | None, spec: LandingSpec) -> list[tuple]:
-    """Every landing piece as (source_file, file_path, file_date), from the listing when there is one.
+    """Every landing piece as (source_file, file_path, file_date).
 
-    The listing also has header-only pieces, which have no rows.  Without a
-    listing the pieces are the distinct paths of ``raw``.  Path patterns are
-    evaluated once per piece here, never per row.  The list is file metadata,
-    bounded by the number of landing pieces.
+    These are the distinct paths of ``raw`` and those of the listing, which also
+    has header-only pieces.  Rows of a piece that the listing lacks are loaded
+    too.  Path patterns are evaluated once per piece here, never per row.  The
+    list is file metadata, bounded by the number of landing pieces.
     """
+    names = raw.select("source_file")
     if listing is not None:
-        names = listing.where(F.col("entity") == spec.entity).select(F.col("path").alias("source_file"))
-    else:
-        names = raw.select("source_file")
+        listed = listing.where(F.col("entity") == spec.entity).select(F.col("path").alias("source_file"))
+        names = names.distinct().union(listed)
     keyed = names.distinct().select(
         "source_file",
         file_key("source_file", spec.entity).alias("file_path"),
@@ -200,6 +206,13 @@ def write_dates(df: DataFrame, table_path: str) -> None:
     )
 
 
+def log_dates(spark: SparkSession, table_path: str, dates: set[dt.date], status: str, run_id: str) -> None:
+    """Record a state of whole dates, which no single file stands for."""
+    if dates:
+        entry = {"file_path": None, "status": status, "rows": None, "reason": "forced reload"}
+        append_log(spark, table_path, [entry | {"file_date": d} for d in sorted(dates)], run_id)
+
+
 def append_log(spark: SparkSession, table_path: str, report: list[dict], run_id: str) -> None:
     now = dt.datetime.now()
     rows = [
@@ -229,10 +242,10 @@ def load_incremental(
     considers only files dated on or before it (a refresh up to that date).
     """
     created = not table_exists(spark, log_path(table_path))
-    already = loaded_dates(spark, table_path)
-    if reload_dates:
-        already = already.where(~F.col("file_date").isin(list(reload_dates)))
-    loaded = {r["file_date"]: r["loaded_rows"] for r in already.collect()}  # one row per loaded date
+    states, run_id = date_states(spark, table_path), uuid.uuid4().hex
+    loaded = {d: rows for d, (status, rows) in states.items() if status == "success" and d not in set(reload_dates or ())}
+    # Dates that end empty unless a file of this run loads: those to reload, and those whose reload broke off.
+    redo = set(reload_dates or [d for d, (status, _) in states.items() if status == "pending" and (until is None or d <= until)])
     pieces = landing_pieces(raw, listing, spec)
     if reload_dates:
         pieces = [p for p in pieces if p[2] in set(reload_dates)]
@@ -245,14 +258,14 @@ def load_incremental(
     if max_files is not None:
         report = report[:max_files]
     winners = [r["file_path"] for r in report if r["status"] == "success"]
+    log_dates(spark, table_path, redo, "pending", run_id)
     if winners:
         write_dates(typed_rows(rows_of_files(raw, pieces, winners), spec), table_path)
-    if reload_dates:
-        emptied = {r["file_date"] for r in report if r["file_date"] is not None} | set(reload_dates)
-        emptied -= {r["file_date"] for r in report if r["status"] == "success"}
-        for d in sorted(emptied):
-            clear_date(spark, table_path, spec, d)
-    append_log(spark, table_path, report, uuid.uuid4().hex)
+    emptied = redo - {r["file_date"] for r in report if r["status"] == "success"}
+    for d in sorted(emptied):
+        clear_date(spark, table_path, spec, d)
+    log_dates(spark, table_path, emptied, "cleared", run_id)
+    append_log(spark, table_path, report, run_id)
     return LoadResult(table_path, report, created)
 
 

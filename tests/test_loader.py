@@ -98,3 +98,42 @@ def test_reload_dates(spark, landing):
     load_incremental(spark, raw, listing, ORDERS, path, reload_dates=[dt.date(2020, 6, 1), dt.date(2020, 6, 15)])
     after = sorted(map(tuple, read_table(spark, path, ORDERS).drop("inserted_at").collect()))
     assert after == before
+
+
+def _count(spark, path, day):
+    return read_table(spark, path, ORDERS).where(F.col("file_date") == F.lit(day)).count()
+
+
+def test_corrected_file_loads_after_a_failed_reload(spark, landing):
+    raw, listing = landing
+    path, day = new_location(spark, "t_corrected"), dt.date(2020, 6, 1)
+    load_incremental(spark, raw, listing, ORDERS, path)
+    broken = raw.withColumn("order_qty", F.when(F.col("source_file").contains("20200601"), "s/n").otherwise(F.col("order_qty")))
+    load_incremental(spark, broken, listing, ORDERS, path, reload_dates=[day])
+    assert _count(spark, path, day) == 0
+    again = load_incremental(spark, raw, listing, ORDERS, path)
+    assert _status(again)["l/pedidos/pedidos_20200601.csv"] == ("success", 2) and _count(spark, path, day) == 2
+
+
+def test_interrupted_reload_is_redone(spark, landing, monkeypatch):
+    raw, listing = landing
+    path, day = new_location(spark, "t_broken_off"), dt.date(2020, 6, 1)
+    load_incremental(spark, raw, listing, ORDERS, path)
+
+    def half(df, table_path):
+        write_dates(df.limit(1), table_path)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr("mixline.sources.loader.write_dates", half)
+        load_incremental(spark, raw, listing, ORDERS, path, reload_dates=[day])
+    assert _count(spark, path, day) == 1
+    load_incremental(spark, raw, listing, ORDERS, path)
+    assert _count(spark, path, day) == 2
+
+
+def test_rows_of_unlisted_pieces_load(spark, landing):
+    raw, listing = landing
+    path = new_location(spark, "t_unlisted")
+    load_incremental(spark, raw, listing.where(~F.col("path").contains("part-00001")), ORDERS, path)
+    assert _count(spark, path, dt.date(2020, 6, 1)) == 2
