@@ -74,41 +74,33 @@ def site_clusters(lines: DataFrame, centres=ZONE_CENTRES, max_rounds: int = 100)
     return points.select(*SITE, _nearest(final).cast("int").alias("cluster"))
 
 
-def volume_forecast(lines: DataFrame, history_months: int = 12) -> DataFrame:
-    """Next month's ordered volume per customer from a least-squares trend over its last active months.
-
-    The fit uses at most ``history_months`` of the customer's most recent
-    active months (month index against volume); with fewer than three months
-    the forecast is their mean.  Forecasts are never negative.
+def volume_forecast(lines: DataFrame, keep: float = 0.8) -> DataFrame:
+    """Ordered volume of every customer in the month after the last one that has orders.
+
+    It is the mean of all months since the customer's first, in which a month
+    counts ``keep`` times as much as the next one.  Months without orders count
+    as zero, so customers who stopped ordering fade out.  Each forecast comes
+    from sums over the customer's active months: the weights of the others are
+    a geometric series.
     """
-    months = customer_months(lines).withColumn(
-        "t", (F.year(F.to_date(F.concat("periodo_mes", F.lit("-01")))) * 12
-              + F.month(F.to_date(F.concat("periodo_mes", F.lit("-01"))))).cast("double")
-    ).withColumn("v", F.col("volumen_pedido_mes").cast("double"))
-    recent = months.withColumn(
-        "_rn", F.row_number().over(Window.partitionBy("cust_code").orderBy(F.desc("periodo_mes")))
-    ).where(F.col("_rn") <= history_months)
-    s = recent.groupBy("cust_code").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("t").alias("st"), F.sum("v").alias("sv"),
-        F.sum(F.col("t") * F.col("t")).alias("stt"), F.sum(F.col("t") * F.col("v")).alias("stv"),
-        F.max("t").alias("t_last"), F.max("periodo_mes").alias("ultimo_periodo"),
+    day = F.to_date(F.concat("periodo_mes", F.lit("-01")))
+    months = customer_months(lines).select(
+        "cust_code", "periodo_mes", (F.year(day) * 12 + F.month(day)).alias("t"), F.col("volumen_pedido_mes").cast("double").alias("v")
     )
-    den = F.col("n") * F.col("stt") - F.col("st") * F.col("st")
-    slope = F.when((F.col("n") >= 3) & (den != 0), (F.col("n") * F.col("stv") - F.col("st") * F.col("sv")) / den)
-    s = s.withColumn("pendiente", F.coalesce(slope, F.lit(0.0)))
-    intercept = (F.col("sv") - F.col("pendiente") * F.col("st")) / F.col("n")
-    nxt = F.col("t_last") + 1
-    next_label = F.concat(
-        F.floor((nxt - 1) / 12).cast("int").cast("string"), F.lit("-"),
-        F.lpad((((nxt - 1) % 12) + 1).cast("int").cast("string"), 2, "0"),
+    last = F.broadcast(months.agg(F.max("t").alias("last"), F.max("periodo_mes").alias("last_month")))  # one row
+    weight = F.pow(F.lit(keep), F.col("last") - F.col("t"))
+    sums = months.join(last).groupBy("cust_code").agg(
+        F.max("periodo_mes").alias("ultimo_periodo"),
+        F.date_format(F.add_months(F.to_date(F.concat(F.first("last_month"), F.lit("-01"))), 1), "yyyy-MM").alias("periodo_pronostico"),
+        (F.first("last") - F.min("t") + 1).alias("meses_historia"),
+        F.sum("v").alias("total"),
+        F.sum(F.col("v") * weight).alias("weighted"),
     )
-    return s.select(
-        "cust_code", "ultimo_periodo",
-        next_label.alias("periodo_pronostico"),
-        F.col("n").alias("meses_usados"),
-        F.round(F.col("sv") / F.col("n"), 2).alias("volumen_promedio"),
-        F.round("pendiente", 4).alias("tendencia_mensual"),
-        F.round(F.greatest(intercept + F.col("pendiente") * nxt, F.lit(0.0)), 2).alias("volumen_pronosticado"),
+    weights = (1 - F.pow(F.lit(keep), F.col("meses_historia"))) / (1 - keep)
+    return sums.select(
+        "cust_code", "ultimo_periodo", "periodo_pronostico", "meses_historia",
+        F.round(F.col("total") / F.col("meses_historia"), 2).alias("volumen_promedio"),
+        F.round(F.col("weighted") / weights, 2).alias("volumen_pronosticado"),
     )
 
 
@@ -137,23 +129,26 @@ def order_features(tickets: DataFrame, otif: DataFrame) -> DataFrame:
     )
 
 
-def otif_risk(features: DataFrame, cutoff: dt.date, hash_bits: int = 18) -> DataFrame:
+def otif_risk(features: DataFrame, cutoff: dt.date, hash_bits: int = 18, penalty: float = 0.01) -> DataFrame:
     """Train a logistic model on orders before ``cutoff``; score the orders from ``cutoff`` on.
 
     Customer, site, plant, product, start hour and weekday are hashed into a
     sparse vector of ``2 ** hash_bits`` slots, so no vocabulary of customers
-    or sites is ever gathered on the driver; quantity enters as a number.
+    or sites is ever gathered on the driver; the logarithm of the quantity enters
+    as a number.  All weights are held back alike by ``penalty``, so a customer or
+    site with few orders moves its risk little.
     """
     filled = features.fillna({c: "(sin dato)" for c in RISK_CATEGORICAL}).withColumns(
-        {"hora_txt": F.col("hora").cast("int").cast("string"), "dia_txt": F.col("dia_semana").cast("int").cast("string")}
+        {"hora_txt": F.col("hora").cast("int").cast("string"), "dia_txt": F.col("dia_semana").cast("int").cast("string"),
+         "tamano": F.log1p(F.greatest(F.col("cantidad"), F.lit(0.0)))}
     )
     train = filled.where(F.col("order_date") < F.lit(cutoff))
     test = filled.where(F.col("order_date") >= F.lit(cutoff))
     hasher = FeatureHasher(
         inputCols=[*RISK_CATEGORICAL, "hora_txt", "dia_txt"], outputCol="categorias", numFeatures=2 ** hash_bits
     )
-    assembler = VectorAssembler(inputCols=["categorias", "cantidad"], outputCol="features")
-    model = Pipeline(stages=[hasher, assembler, LogisticRegression(maxIter=50, regParam=0.01)])
+    assembler = VectorAssembler(inputCols=["categorias", "tamano"], outputCol="features")
+    model = Pipeline(stages=[hasher, assembler, LogisticRegression(maxIter=50, regParam=penalty, standardization=False)])
     scored = model.fit(train).transform(test)
     return scored.select(
         "order_code", "order_date", "cust_code", "de_obr", "plant_name", "file_date",

@@ -4,20 +4,21 @@ A data folder holds the landing tables as Parquet (``order_landing``,
 ``dispatch_landing``, ``customer_landing``, ``landing_files`` and the
 inventory tables).  Silver and gold jobs never read landing text directly;
 they read the typed tables that :func:`load` writes under the shared folder.
-Each (folder, entity) pair is loaded once per session and then reused, as a
-scheduled refresh would reuse its bronze tables.
+A session keeps one table for each (folder, entity) pair and adds to it the
+files that arrive, as a scheduled refresh does with its bronze tables.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mixline.sources.loader import LoadResult, load_incremental, read_table
 from mixline.sources.schemas import DISPATCHES, ORDERS, LandingSpec
 from mixline.workspace import new_location, shared_dir
 
-_LOADED: dict[tuple[str, str, str], LoadResult] = {}
-_SILVER: dict[tuple[str, str, str], str] = {}
+_LOADED: dict[tuple[str, str, str], tuple[tuple, LoadResult]] = {}
+_SILVER: dict[tuple[str, str, str], tuple[tuple, str]] = {}
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -30,19 +31,32 @@ def raw_landing(spark: SparkSession, data_dir: str, spec: LandingSpec) -> DataFr
     return table(spark, data_dir, name)
 
 
+def landing_state(spark: SparkSession, data_dir: str) -> tuple:
+    """Changes whenever a file of the landing tables is added, removed or rewritten; contents are not read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{data_dir.rstrip('/')}/*landing*.parquet")
+    mark = F.xxhash64("path", "length", "modificationTime").cast("decimal(20,0)")
+    return tuple(files.agg(F.count("*"), F.sum(mark)).first())
+
+
 def load(spark: SparkSession, data_dir: str, spec: LandingSpec) -> LoadResult:
-    """Load the folder's landing files of one entity into a fresh typed table, once per session."""
+    """Load the folder's landing files of one entity that the session's typed table lacks.
+
+    The first call fills a fresh table.  Later ones add new files to it, or do
+    nothing while the landing tables are unchanged.
+    """
     key = (shared_dir(spark), data_dir.rstrip("/"), spec.entity)
-    if key not in _LOADED:
-        path = new_location(spark, f"bronze_{spec.entity}")
-        _LOADED[key] = load_incremental(
+    state, (known, result) = landing_state(spark, data_dir), _LOADED.get(key, (None, None))
+    if state != known:
+        path = result.table_path if result else new_location(spark, f"bronze_{spec.entity}")
+        result = load_incremental(
             spark,
             raw_landing(spark, data_dir, spec),
             table(spark, data_dir, "landing_files"),
             spec,
             path,
         )
-    return _LOADED[key]
+        _LOADED[key] = state, result
+    return result
 
 
 def loaded_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,15 +70,16 @@ def loaded_dispatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver(spark: SparkSession, data_dir: str, name: str, build) -> DataFrame:
-    """A derived dataset stored once per session under the shared folder, then read back.
+    """A derived dataset stored under the shared folder, and built again once the landing tables change.
 
-    Datasets that several others build on (per-order OTIF, daily and monthly
-    demand, distinct tickets) are computed once, as the scheduled refresh
-    materializes them, instead of once per reader.
+    Datasets that several others build on (the customer snapshot, per-order
+    OTIF, daily and monthly demand, distinct tickets) are computed once, as the
+    scheduled refresh materializes them, instead of once per reader.
     """
     key = (shared_dir(spark), data_dir.rstrip("/"), name)
-    if key not in _SILVER:
+    state, (known, path) = landing_state(spark, data_dir), _SILVER.get(key, (None, None))
+    if state != known:
         path = new_location(spark, f"silver_{name}")
         build().write.parquet(path)
-        _SILVER[key] = path
-    return spark.read.parquet(_SILVER[key])
+        _SILVER[key] = state, path
+    return spark.read.parquet(path)

@@ -9,11 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from mixline.operators import customers as ops
 from mixline.plans import dispatch as dispatch_jobs
 from mixline.plans import orders as order_jobs
-from mixline.plans.bronze import table
+from mixline.plans.bronze import silver, table
 from mixline.workspace import new_location
 
 AS_OF = dt.date(2021, 3, 1)
-_SNAPSHOTS: dict[tuple[str, str], str] = {}
 
 
 def replace_snapshot(spark: SparkSession, raw: DataFrame, table_path: str) -> DataFrame:
@@ -23,13 +22,8 @@ def replace_snapshot(spark: SparkSession, raw: DataFrame, table_path: str) -> Da
 
 
 def snapshot_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The folder's customer snapshot, typed and stored once per session."""
-    key = (spark.sparkContext.applicationId, data_dir)
-    if key not in _SNAPSHOTS:
-        path = new_location(spark, "customers")
-        replace_snapshot(spark, table(spark, data_dir, "customer_landing"), path)
-        _SNAPSHOTS[key] = path
-    return spark.read.parquet(_SNAPSHOTS[key])
+    """The folder's current customer snapshot, typed and stored."""
+    return silver(spark, data_dir, "customers", lambda: ops.type_snapshot(table(spark, data_dir, "customer_landing")))
 
 
 def load_customer_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -89,6 +89,7 @@ def rescue_dispatch_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 EXPORT_OPTIONS = {
     "header": True,
+    "escape": '"',  # quotes within a cell are doubled, and backslashes are plain text
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",

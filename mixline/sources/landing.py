@@ -131,12 +131,21 @@ def file_manifest(*raws: DataFrame) -> DataFrame:
     return counts.groupBy("source_file").agg(F.sum("rows").alias("rows")).orderBy("source_file")
 
 
+_EMPTY = "\u0001"  # stands for a quoted empty cell while a file is read
+
+
+def _cell(value: Column, is_text: bool) -> Column:
+    return F.when(value == _EMPTY, F.lit("") if is_text else None).otherwise(value)
+
+
 def read_landing_csv(spark: SparkSession, paths: list[str], spec: LandingSpec) -> DataFrame:
     """Read landing CSV files as text rows with ``source_file``.
 
     Headers bind columns by name: files are grouped by their header line and
     each group is read on its own, so a file with reordered columns is not
     misread.  The ``tamaño_de_carga`` header is mapped to ``tamano_de_carga``.
+    Quoted cells may hold line breaks, and double their quotes.  A blank cell is
+    NULL; a quoted empty one is empty text, or NULL where a column isn't text.
     """
     if not paths:
         return spark.createDataFrame([], ", ".join(f"`{n}` string" for n in spec.names + ["source_file"]))
@@ -145,16 +154,20 @@ def read_landing_csv(spark: SparkSession, paths: list[str], spec: LandingSpec) -
     for row in firsts.collect():  # one row per file: the file listing, not data
         groups.setdefault(row["header"], []).append(row["p"])
     spelled = {h: n for n, h in zip(spec.names, spec.header_names)}
+    texts = {n for n, t in spec.columns if t == "string"}
     out = None
     for _, files in sorted(groups.items()):
         part = (
             spark.read.option("header", True)
             .option("inferSchema", False)
             .option("encoding", "UTF-8")
+            .option("multiLine", True)
+            .option("escape", '"')
+            .option("emptyValue", _EMPTY)
             .csv(files)
         )
         part = part.select(
-            *[F.col(f"`{c}`").alias(spelled.get(c, c)) for c in part.columns],
+            *[_cell(F.col(f"`{c}`"), spelled.get(c, c) in texts).alias(spelled.get(c, c)) for c in part.columns],
             F.col("_metadata.file_path").alias("source_file"),
         )
         out = part if out is None else out.unionByName(part, allowMissingColumns=True)

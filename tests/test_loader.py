@@ -7,6 +7,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from mixline.plans.bronze import loaded_orders
+from mixline.plans.ingest import export_dated, read_export
 from mixline.sources.loader import load_incremental, read_table, typed_rows, write_dates
 from mixline.sources.schemas import ORDERS
 from mixline.workspace import new_location
@@ -137,3 +139,26 @@ def test_rows_of_unlisted_pieces_load(spark, landing):
     path = new_location(spark, "t_unlisted")
     load_incremental(spark, raw, listing.where(~F.col("path").contains("part-00001")), ORDERS, path)
     assert _count(spark, path, dt.date(2020, 6, 1)) == 2
+
+
+def test_files_that_arrive_during_a_session_load(spark, landing):
+    raw, listing = landing
+    folder = new_location(spark, "data_folder")
+    listing.write.parquet(f"{folder}/landing_files.parquet")
+    new = F.col("source_file").contains("20200608b")
+    raw.where(~new).write.parquet(f"{folder}/order_landing.parquet")
+    assert loaded_orders(spark, folder).count() == 2
+    raw.where(new).write.mode("append").parquet(f"{folder}/order_landing.parquet")
+    assert loaded_orders(spark, folder).count() == 3
+
+
+def test_odd_text_survives_export(spark, landing):
+    raw, _ = landing
+    day = dt.date(2020, 6, 1)
+    # Made-up site names with everything that CSV treats specially.
+    texts = ["two\nlines", 'a "b", c', "back\\slash", "ends in \\", '\\"', "", None, " blanks ", "ñ"]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "order_code int, de_obr string")
+    loaded = typed_rows(raw.limit(1).drop("order_code", "de_obr").join(rows), ORDERS).withColumn("file_date", F.lit(day))
+    path = export_dated(loaded, ORDERS, new_location(spark, "export"), day)
+    back = {r.order_code: r.de_obr for r in read_export(spark, path, ORDERS).collect()}
+    assert back == dict(enumerate(texts))

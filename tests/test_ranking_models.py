@@ -45,17 +45,37 @@ def test_site_clusters_match_numpy(spark):
     assert [got[p[0]] for p in pts] == list(assign)
 
 
-def test_forecast_matches_polyfit(spark):
-    # Made-up monthly orders of one customer: a rising line plus noise.
-    vols = [10.0, 12.5, 11.0, 15.0, 16.5, 18.0]
-    rows = [("C1", f"2020-{m + 1:02d}-15 00:00:00", v) for m, v in enumerate(vols)]
+def test_volume_forecast_weighs_every_month(spark):
+    from mixline.operators import modeling
+
+    # Made-up volumes by month of 2020; the second customer skips months and stops early.
+    volumes = {"C1": {1: 10.0, 2: 12.5, 3: 11.0, 4: 15.0, 5: 16.5, 6: 18.0}, "C2": {2: 30.0, 4: 5.0}}
+    rows = [(c, f"2020-{m:02d}-15 00:00:00", v) for c, months in volumes.items() for m, v in months.items()]
     lines = spark.createDataFrame(rows, "cust_code string, order_date string, order_qty double").selectExpr(
         "cust_code", "cast(order_date as timestamp_ntz) order_date", "cast(order_qty as decimal(10,2)) order_qty",
         "'S1' co_obr", "cast(-12.0 as decimal(12,8)) obra_latitud", "cast(-77.0 as decimal(12,8)) obra_longitud")
-    out = modeling.volume_forecast(lines).first()
-    slope, intercept = np.polyfit(np.arange(len(vols)), vols, 1)
-    assert out.periodo_pronostico == "2020-07"
-    assert abs(out.volumen_pronosticado - round(intercept + slope * len(vols), 2)) < 0.011
+    found = {r.cust_code: r for r in modeling.volume_forecast(lines, keep=0.7).collect()}
+    for customer, months in volumes.items():
+        span = range(min(months), 7)
+        want = np.average([months.get(m, 0.0) for m in span], weights=[0.7 ** (6 - m) for m in span])
+        assert found[customer].periodo_pronostico == "2020-07"
+        assert abs(found[customer].volumen_pronosticado - want) < 0.006
+
+
+def test_volume_forecast_beats_last_month(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from mixline.operators import modeling
+    from mixline.plans.bronze import loaded_orders
+
+    lines = loaded_orders(spark, sf001).select("cust_code", "order_date", "order_qty", "co_obr", "obra_latitud", "obra_longitud")
+    past = lines.where("order_date < timestamp_ntz'2021-02-01'")
+    forecasts = modeling.volume_forecast(past).toPandas().set_index("cust_code").volumen_pronosticado
+    months = lines.groupBy("cust_code", F.date_format("order_date", "yyyy-MM").alias("m")).agg(F.sum("order_qty").cast("double").alias("v"))
+    months = months.where("m >= '2021-01'").toPandas().pivot(index="cust_code", columns="m", values="v")
+    months = months.reindex(forecasts.index).fillna(0.0)
+    error, naive = ((x - months["2021-02"]).pow(2).mean() ** 0.5 for x in (forecasts, months["2021-01"]))
+    assert error < naive
 
 
 def test_rank_within_matches_window(spark):
@@ -87,7 +107,7 @@ def test_otif_risk_beats_base_rate_on_held_out_orders(spark, sf001):
     assert rows and all(0.0 <= r[0] <= 1.0 for r in rows)
     base = sum(r[1] for r in rows) / len(rows)
     brier = sum((r[0] - r[1]) ** 2 for r in rows) / len(rows)
-    assert brier <= base * (1 - base) + 0.02
+    assert brier < base * (1 - base)
     assert scored.where(F.col("order_date") < F.lit("2020-12-01").cast("date")).count() == 0
 
 
