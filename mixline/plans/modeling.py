@@ -19,7 +19,7 @@ def site_zone_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Next month's ordered volume per customer from its monthly trend."""
+    """Ordered volume per customer in the month after the last one, from its whole history."""
     return modeling.volume_forecast(loaded_orders(spark, data_dir))
 
 
