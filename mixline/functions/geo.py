@@ -101,14 +101,19 @@ def geo_quadrant(lat, lon, city: CityModel = DEFAULT_CITY) -> Column:
     )
 
 
-def distance_km(lat, lon, city: CityModel = DEFAULT_CITY) -> Column:
-    """Equirectangular distance from the centre, using the site's own latitude for the cosine."""
+def km_between(lat, lon, other_lat, other_lon) -> Column:
+    """Equirectangular distance between two points, using the first one's latitude for the cosine."""
     lat, lon = col(lat).cast("double"), col(lon).cast("double")
-    dy = F.lit(KM_PER_DEGREE) * (lat - F.lit(city.centre_lat))
-    dx = F.lit(KM_PER_DEGREE) * (lon - F.lit(city.centre_lon)) * F.cos(F.radians(lat))
+    dy = F.lit(KM_PER_DEGREE) * (lat - col(other_lat).cast("double"))
+    dx = F.lit(KM_PER_DEGREE) * (lon - col(other_lon).cast("double")) * F.cos(F.radians(lat))
     return F.sqrt(F.pow(dy, 2) + F.pow(dx, 2))
 
 
+def distance_km(lat, lon, city: CityModel = DEFAULT_CITY) -> Column:
+    """Distance of a site from the centre."""
+    return km_between(lat, lon, F.lit(city.centre_lat), F.lit(city.centre_lon))
+
+
 def distance_ring(lat, lon, city: CityModel = DEFAULT_CITY) -> Column:
     km = distance_km(lat, lon, city)
     rules = [(_both(lat, lon), "SIN_COORDENADAS")]

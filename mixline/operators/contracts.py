@@ -1,4 +1,4 @@
-"""Data contracts: not-null, e-mail and freshness rules checked in one pass over a dataset.
+"""Data contracts: not-null, e-mail, birth-date and freshness rules checked in one pass over a dataset.
 
 A contract names an owner, a freshness period and field rules.  Checking it
 produces one row per rule and column with the rows checked, the violations
@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 # local part, one @, then dot-separated domain parts; no blanks and no empty part
 EMAIL_PATTERN = r"^[^@\s]+@[^@\s.]+(\.[^@\s.]+)+$"
 
+DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}\z"
+
 
 @dataclass(frozen=True)
 class Freshness:
@@ -33,6 +35,7 @@ class Contract:
     owner: str = ""
     not_null: tuple[str, ...] = ()
     email: tuple[str, ...] = ()
+    birth_date: tuple[str, ...] = ()
     freshness: Freshness | None = None
 
 
@@ -50,6 +53,10 @@ def check_contract(df: DataFrame, contract: Contract, as_of: dt.date) -> DataFra
     for c in contract.email:
         bad = F.col(c).isNotNull() & ~F.col(c).rlike(EMAIL_PATTERN)
         rules.append(("email", c, F.count_if(bad) if c in cols else None))
+    for c in contract.birth_date:
+        real = F.when(F.col(c).rlike(DATE_PATTERN), F.col(c).try_cast("date")) <= F.lit(as_of) if c in cols else None
+        bad = None if real is None else F.count_if(F.col(c).isNotNull() & ~F.coalesce(real, F.lit(False)))
+        rules.append(("dob", c, bad))
     f = contract.freshness
     if f is not None:
         if f.expr is not None or f.column in cols:

@@ -163,6 +163,32 @@ def merge_snapshot(current: DataFrame | None, snapshot: DataFrame) -> DataFrame:
     return current_records(both)
 
 
+def reconcile_feeds(customers: DataFrame, order_lines: DataFrame, tickets: DataFrame) -> DataFrame:
+    """Per customer code: its rows in each of three feeds, ordered volume, and how many ways its name is spelled.
+
+    Codes and names are compared as exact text; ``nombres_sin_estilo`` ignores
+    case and blanks at either end.  Rows shrink to one for each code and name
+    before names are counted, so a customer with most of the rows is no burden.
+    """
+    counts = ("registros_maestro", "lineas_pedido", "despachos")
+    feeds = [
+        feed.select(
+            "cust_code", "no_cli", *[F.lit(int(c == count)).alias(c) for c in counts],
+            (zi("order_qty") if count == "lineas_pedido" else F.lit(0)).cast("decimal(10,2)").alias("volume"),
+        )
+        for feed, count in zip((customers, order_lines, tickets), counts)
+    ]
+    names = feeds[0].unionByName(feeds[1]).unionByName(feeds[2]).where(F.col("cust_code").isNotNull())
+    names = names.groupBy("cust_code", "no_cli").agg(*[F.sum(c).alias(c) for c in (*counts, "volume")])
+    return names.groupBy("cust_code").agg(
+        (F.sum("registros_maestro") > 0).alias("en_maestro"),
+        *[F.sum(c).alias(c) for c in counts],
+        F.sum("volume").cast("decimal(20,2)").alias("volumen_pedido"),
+        F.count("no_cli").alias("nombres"),
+        F.count_distinct(F.lower(F.trim("no_cli"))).alias("nombres_sin_estilo"),
+    )
+
+
 # --------------------------------------------------------------------------- profile
 
 CLASS_ORDER = ("VIP", "PREMIUM", "CORPORATIVO_A", "FRECUENTE", "CORPORATIVO_B", "REGULAR", "OCASIONAL", "RIESGO")

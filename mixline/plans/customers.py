@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from mixline.operators import customers as ops
 from mixline.plans import dispatch as dispatch_jobs
 from mixline.plans import orders as order_jobs
-from mixline.plans.bronze import silver, table
+from mixline.plans.bronze import loaded_dispatches, loaded_orders, silver, table
+from mixline.sources.landing import read_csv_folder
+from mixline.sources.schemas import CUSTOMERS
 from mixline.workspace import new_location
 
 AS_OF = dt.date(2021, 3, 1)
@@ -21,6 +23,18 @@ def replace_snapshot(spark: SparkSession, raw: DataFrame, table_path: str) -> Da
     return spark.read.parquet(table_path)
 
 
+def load_customer_folder(spark: SparkSession, folder: str, table_path: str) -> DataFrame:
+    """Replace the customer table with the rows of a dated folder of CSV files (``clientes_YYYYMMDD.csv``)."""
+    return replace_snapshot(spark, read_csv_folder(spark, folder, CUSTOMERS), table_path)
+
+
+def reconcile_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer code: its rows in the customer, order and dispatch feeds, and the spellings of its name."""
+    return ops.reconcile_feeds(
+        snapshot_table(spark, data_dir), loaded_orders(spark, data_dir), loaded_dispatches(spark, data_dir)
+    )
+
+
 def snapshot_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The folder's current customer snapshot, typed and stored."""
     return silver(spark, data_dir, "customers", lambda: ops.type_snapshot(table(spark, data_dir, "customer_landing")))

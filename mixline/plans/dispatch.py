@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from mixline.operators import dispatch as ops
+from mixline.operators import fleet
 from mixline.plans.bronze import loaded_dispatches, loaded_orders, silver
 
 AS_OF = ops.DEFAULT_AS_OF
@@ -106,3 +107,23 @@ def cycle_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and p95 delivery delay per customer."""
     return ops.delivery_delay_quantiles(order_otif(spark, data_dir))
+
+
+def plant_peak_trucks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per plant and day: the most truck trips under way at once and when, to size the fleet."""
+    return fleet.plant_peak_trucks(loaded_dispatches(spark, data_dir))
+
+
+def pour_continuity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order and product: minutes between truck arrivals against the plan, to find interrupted pours."""
+    return fleet.pour_continuity(loaded_dispatches(spark, data_dir))
+
+
+def site_nearest_plant(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per job site: the nearest plant, and what was served from plants farther away."""
+    return fleet.site_nearest_plant(loaded_dispatches(spark, data_dir))
+
+
+def plant_leg_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per plant, day and file date: mean minutes of the outbound, waiting, pouring and return legs."""
+    return fleet.plant_leg_times(loaded_dispatches(spark, data_dir))

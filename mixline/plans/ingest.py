@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from mixline.operators import orders as order_ops
 from mixline.plans import bronze
 from mixline.sources import landing
-from mixline.sources.loader import load_incremental, read_table, typed_rows
+from mixline.sources.loader import load_incremental, read_table, salvage_failed, typed_rows
 from mixline.sources.schemas import DISPATCHES, ORDERS, LandingSpec
 from mixline.workspace import new_location
 
@@ -80,6 +80,16 @@ def reload_file_dates(spark: SparkSession, data_dir: str, dates=RELOAD_DATES) ->
     return read_table(spark, path, ORDERS)
 
 
+def salvage_failed_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the order files, then recover the good rows of those that failed for a few bad cells."""
+    path, _ = fresh_load(spark, data_dir, ORDERS)
+    dates = salvage_failed(
+        spark, bronze.raw_landing(spark, data_dir, ORDERS), bronze.table(spark, data_dir, "landing_files"),
+        ORDERS, path, new_location(spark, "order_quarantine"),
+    )
+    return read_table(spark, path, ORDERS).where(F.col("file_date").isin(dates))
+
+
 def rescue_dispatch_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw dispatch row typed, with cells that do not fit kept in ``rescued_data``."""
     rescued = landing.rescue_values(bronze.raw_landing(spark, data_dir, DISPATCHES), DISPATCHES)

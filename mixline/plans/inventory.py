@@ -5,10 +5,13 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mixline.operators import inventory as inv
 from mixline.operators import sales
 from mixline.plans.bronze import table
+from mixline.sources.landing import read_csv_folder, typed_columns
+from mixline.sources.schemas import INVENTORY
 from mixline.workspace import new_location
 
 AS_OF = dt.date(2021, 3, 1)
@@ -23,6 +26,15 @@ def month_starts(first: dt.date, last: dt.date) -> list[dt.date]:
     return out
 
 
+def load_inventory_folder(spark: SparkSession, folder: str, table_path: str) -> DataFrame:
+    """Replace the inventory table with the typed rows of a folder of monthly CSV files."""
+    rows = read_csv_folder(spark, folder, INVENTORY).select(
+        *typed_columns(INVENTORY), F.current_timestamp().alias("inserted_at")
+    )
+    rows.write.mode("overwrite").parquet(table_path)
+    return spark.read.parquet(table_path)
+
+
 def product_rotation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units sold over stock per product and month, ranked across all months."""
     return inv.product_rotation(table(spark, data_dir, "stock_levels"), table(spark, data_dir, "unit_sales"))
@@ -44,10 +56,9 @@ def rotation_snapshot(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF
 
 def backfill_history(spark: SparkSession, data_dir: str, history_path: str,
                      first: dt.date = FIRST_AS_OF, last: dt.date = AS_OF) -> None:
-    """Write every monthly snapshot from ``first`` to ``last`` in one job, one period per month."""
-    periods = [inv.previous_period(d) for d in month_starts(first, last)]
-    rows = inv.rotation_periods(table(spark, data_dir, "stock_levels"), table(spark, data_dir, "unit_sales"), periods)
-    inv.write_periods(rows, history_path)
+    """Run every monthly snapshot from ``first`` to ``last``, one period per run."""
+    for as_of in month_starts(first, last):
+        store_snapshot(spark, data_dir, history_path, as_of)
 
 
 def rotation_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,13 +25,14 @@ def ensure_database(spark: SparkSession, database: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{shared_dir(spark)}/catalog/{database}.db'")
 
 
-def materialize(df: DataFrame, database: str, name: str, comment: str, column_comments: dict[str, str]) -> str:
+def materialize(df: DataFrame, database: str, name: str, comment: str, column_comments: dict[str, str],
+                location: str | None = None) -> str:
     """Store ``df`` as ``database.name`` with comments, replacing an earlier version; returns the location."""
     spark = df.sparkSession
     ensure_database(spark, database)
     for c, text in column_comments.items():
         df = df.withMetadata(c, {"comment": text})
-    location = new_location(spark, f"{database}.{name}")
+    location = location or new_location(spark, f"{database}.{name}")
     df.write.mode("overwrite").option("path", location).saveAsTable(f"{database}.{name}")
     spark.sql(f"ALTER TABLE {database}.{name} SET TBLPROPERTIES ('comment' = '{comment}')")
     return location

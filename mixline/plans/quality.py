@@ -31,6 +31,8 @@ PLANT_PUNCTUALITY = Contract("plant_punctuality", "operaciones", not_null=("orde
 CUSTOMERS = Contract("customers", "marketing", not_null=("cust_code",), email=("email_id",),
                      freshness=Freshness("file_date", "day"))
 
+NATURAL_PERSONS = Contract("customers", "marketing", birth_date=("birth_date",))
+
 
 def contract_check_demand(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Monthly demand: non-null order_id and cust_code, refreshed daily."""
@@ -55,3 +57,8 @@ def contract_check_plant_punctuality(spark: SparkSession, data_dir: str, as_of:
 def contract_check_customers(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Customer snapshot: non-null code, well-formed e-mails, fresh file date."""
     return check_contract(customer_jobs.snapshot_table(spark, data_dir), CUSTOMERS, as_of)
+
+
+def check_birth_dates(customers: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
+    """Customers with a text column ``birth_date``: real calendar dates, none after ``as_of``."""
+    return check_contract(customers, NATURAL_PERSONS, as_of)

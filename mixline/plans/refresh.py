@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,12 +22,27 @@ from mixline.plans import bronze
 from mixline.plans import customers as customer_jobs
 from mixline.plans import quality
 from mixline.plans.inventory import store_snapshot
+from mixline.plans.publish import materialize
 from mixline.sources.loader import load_incremental, read_table
 from mixline.sources.schemas import DISPATCHES, ORDERS
 from mixline.workspace import new_location, table_exists
 
 AS_OF = dt.date(2021, 3, 1)
-LOG_SCHEMA = "as_of date, step string, rows bigint, seconds double, finished_at timestamp"
+LOG_SCHEMA = "as_of date, layer string, step string, rows bigint, seconds double, finished_at timestamp"
+
+#: What each published dataset holds, and comments on its columns.
+GOLD_COMMENTS = {
+    "monthly_demand": ("Monthly demand per customer",
+                       {"segmentacion_estrategica": "Strategic tier from volume rank and activity"}),
+    "quarterly_demand": ("Quarterly demand per customer", {}),
+    "customer_punctuality": ("Trailing-year punctuality per customer and plant",
+                             {"tasa_otif_pct": "Share of orders on time and in full, %"}),
+    "site_punctuality": ("Monthly punctuality per customer site", {}),
+    "plant_punctuality": ("Daily punctuality per plant",
+                          {"tasa_otif_pct": "Share of orders on time and in full, %"}),
+    "customer_profile": ("Segments, demand and punctuality per customer",
+                         {"score_operacional": "Weighted punctuality, delivery and fulfilment score"}),
+}
 
 
 def _done(spark: SparkSession, root: str, as_of: dt.date) -> set[str]:
@@ -37,10 +53,8 @@ def _done(spark: SparkSession, root: str, as_of: dt.date) -> set[str]:
     return {r["step"] for r in rows}
 
 
-def _record(spark: SparkSession, root: str, as_of: dt.date, step: str, rows: int, seconds: float) -> None:
-    spark.createDataFrame(
-        [(as_of, step, rows, seconds, dt.datetime.now())], LOG_SCHEMA
-    ).write.mode("append").parquet(f"{root}/_run_log")
+def _record(spark: SparkSession, root: str, entry: tuple) -> None:
+    spark.createDataFrame([(*entry, dt.datetime.now())], LOG_SCHEMA).write.mode("append").parquet(f"{root}/_run_log")
 
 
 def run_refresh(
@@ -49,12 +63,13 @@ def run_refresh(
     """Run (or resume) the refresh for ``as_of`` with its tables under ``root``; returns the run log.
 
     ``only`` limits the run to the named steps (in their fixed order); steps
-    already recorded for ``as_of`` are skipped either way.
+    already recorded for ``as_of`` are skipped either way.  Gold datasets are
+    also registered by name, with comments, in the database ``refreshed_gold``.
     """
-    raw_orders = bronze.raw_landing(spark, data_dir, ORDERS)
-    raw_dispatches = bronze.raw_landing(spark, data_dir, DISPATCHES)
     listing = bronze.table(spark, data_dir, "landing_files")
+    stock, sales = (bronze.table(spark, data_dir, name) for name in ("stock_levels", "unit_sales"))
     orders_path, dispatch_path = f"{root}/bronze/pedidos", f"{root}/bronze/despachos"
+    history_path = f"{root}/rotation_history"
 
     def lines() -> DataFrame:
         return read_table(spark, orders_path, ORDERS)
@@ -62,50 +77,75 @@ def run_refresh(
     def tickets() -> DataFrame:
         return read_table(spark, dispatch_path, DISPATCHES)
 
+    def customers() -> DataFrame:
+        return spark.read.parquet(f"{root}/bronze/clientes")
+
     def silver(name: str) -> DataFrame:
         return spark.read.parquet(f"{root}/silver/{name}")
 
-    def save(name: str, df: DataFrame) -> int:
-        df.write.mode("overwrite").parquet(f"{root}/silver/{name}")
+    def gold(name: str) -> DataFrame:
+        return spark.read.parquet(f"{root}/gold/{name}")
+
+    def load(spec, path) -> int:
+        load_incremental(spark, bronze.raw_landing(spark, data_dir, spec), listing, spec, path, until=as_of)
+        return read_table(spark, path, spec).count()
+
+    def rotation() -> DataFrame:
+        store_snapshot(spark, data_dir, history_path, as_of)
+        return inventory.read_history(spark, history_path).where(F.col("periodo") == inventory.previous_period(as_of))
+
+    loads = {
+        "load_order_files": lambda: load(ORDERS, orders_path),
+        "load_dispatch_files": lambda: load(DISPATCHES, dispatch_path),
+        "load_customer_snapshot": lambda: customer_jobs.replace_snapshot(
+            spark, bronze.table(spark, data_dir, "customer_landing"), f"{root}/bronze/clientes").count(),
+    }
+    silver_sets = {
+        "daily_demand": lambda: demand.daily_demand(lines()),
+        "truck_cycles": lambda: dispatch.truck_cycles(tickets()),
+        "plant_daily_performance": lambda: dispatch.plant_daily_performance(tickets()),
+        "plant_daily_service": lambda: dispatch.plant_daily_service(tickets()),
+        "order_otif": lambda: dispatch.order_otif(tickets()),
+        "customer_segments": lambda: customer_ops.segment_customers(customers()),
+        "active_customers": lambda: customer_ops.active_customers(customers(), as_of),
+        "product_rotation": lambda: inventory.product_rotation(stock, sales),
+        "rotation_snapshot": rotation,
+        "latest_rotation_period": lambda: inventory.latest_period(inventory.read_history(spark, history_path)),
+    }
+    gold_sets = {
+        "monthly_demand": lambda: demand.monthly_demand(silver("daily_demand")),
+        "quarterly_demand": lambda: demand.quarterly_demand(gold("monthly_demand")),
+        "customer_punctuality": lambda: dispatch.customer_punctuality(silver("order_otif"), as_of),
+        "site_punctuality": lambda: dispatch.site_punctuality(silver("order_otif")),
+        "plant_punctuality": lambda: dispatch.plant_punctuality(silver("order_otif")),
+        "customer_profile": lambda: customer_ops.customer_profile(
+            customers(), gold("monthly_demand"), gold("customer_punctuality")),
+    }
+
+    def save_silver(name: str) -> int:
+        silver_sets[name]().write.mode("overwrite").parquet(f"{root}/silver/{name}")
         return silver(name).count()
 
-    def load(raw, spec, path) -> int:
-        result = load_incremental(spark, raw, listing, spec, path, until=as_of)
-        return sum(r["rows"] or 0 for r in result.report if r["status"] == "success")
-
-    steps = [
-        ("load_orders", lambda: load(raw_orders, ORDERS, orders_path)),
-        ("load_dispatches", lambda: load(raw_dispatches, DISPATCHES, dispatch_path)),
-        ("customers", lambda: customer_jobs.replace_snapshot(
-            spark, bronze.table(spark, data_dir, "customer_landing"), f"{root}/bronze/clientes").count()),
-        ("truck_cycles", lambda: save("truck_cycles", dispatch.truck_cycles(tickets()))),
-        ("order_otif", lambda: save("order_otif", dispatch.order_otif(tickets()))),
-        ("plant_daily_service", lambda: save("plant_daily_service", dispatch.plant_daily_service(tickets()))),
-        ("plant_daily_performance", lambda: save("plant_daily_performance",
-                                                 dispatch.plant_daily_performance(tickets()))),
-        ("customer_punctuality", lambda: save("customer_punctuality",
-                                              dispatch.customer_punctuality(silver("order_otif"), as_of))),
-        ("site_punctuality", lambda: save("site_punctuality", dispatch.site_punctuality(silver("order_otif")))),
-        ("plant_punctuality", lambda: save("plant_punctuality", dispatch.plant_punctuality(silver("order_otif")))),
-        ("daily_demand", lambda: save("daily_demand", demand.daily_demand(lines()))),
-        ("monthly_demand", lambda: save("monthly_demand", demand.monthly_demand(silver("daily_demand")))),
-        ("quarterly_demand", lambda: save("quarterly_demand", demand.quarterly_demand(silver("monthly_demand")))),
-        ("customer_segments", lambda: save("customer_segments", customer_ops.segment_customers(
-            spark.read.parquet(f"{root}/bronze/clientes")))),
-        ("customer_profile", lambda: save("customer_profile", customer_ops.customer_profile(
-            spark.read.parquet(f"{root}/bronze/clientes"), silver("monthly_demand"),
-            silver("customer_punctuality")))),
-        ("rotation_snapshot", lambda: (store_snapshot(spark, data_dir, f"{root}/rotation_history", as_of),
-                                       inventory.read_history(spark, f"{root}/rotation_history").count())[1]),
-        ("contracts", lambda: save("contract_checks", contracts_frame(spark, root, as_of))),
-    ]
+    def save_gold(name: str) -> int:
+        comment, columns = GOLD_COMMENTS[name]
+        materialize(gold_sets[name](), "refreshed_gold", name, comment, columns, f"{root}/gold/{name}")
+        return gold(name).count()
+
+    def check() -> int:
+        contracts_frame(spark, root, as_of).write.mode("overwrite").parquet(f"{root}/contract_checks")
+        return spark.read.parquet(f"{root}/contract_checks").count()
+
+    steps = [("bronze", name, step) for name, step in loads.items()]
+    steps += [("silver", name, partial(save_silver, name)) for name in silver_sets]
+    steps += [("gold", name, partial(save_gold, name)) for name in gold_sets]
+    steps += [("checks", "contracts", check)]
     done = _done(spark, root, as_of)
-    for name, step in steps:
+    for layer, name, step in steps:
         if name in done or (only is not None and name not in only):
             continue
         start = time.perf_counter()
         rows = step()
-        _record(spark, root, as_of, name, int(rows), round(time.perf_counter() - start, 3))
+        _record(spark, root, (as_of, layer, name, int(rows), round(time.perf_counter() - start, 3)))
     return spark.read.schema(LOG_SCHEMA).parquet(f"{root}/_run_log").where(F.col("as_of") == F.lit(as_of))
 
 
@@ -119,7 +159,7 @@ def contracts_frame(spark: SparkSession, root: str, as_of: dt.date) -> DataFrame
     ]
     out = None
     for name, contract in checks:
-        part = contracts.check_contract(spark.read.parquet(f"{root}/silver/{name}"), contract, as_of).withColumn(
+        part = contracts.check_contract(spark.read.parquet(f"{root}/gold/{name}"), contract, as_of).withColumn(
             "dataset", F.lit(name)
         )
         out = part if out is None else out.unionByName(part)
@@ -134,3 +174,9 @@ def daily_refresh_run(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF
     root = new_location(spark, "refresh")
     run_refresh(spark, data_dir, root, as_of)
     return run_refresh(spark, data_dir, root, as_of)
+
+
+def refresh_run_report(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Refresh everything for ``as_of`` from an empty store: the layer and row count of each dataset."""
+    log = run_refresh(spark, data_dir, new_location(spark, "refresh"), as_of).where("layer != 'checks'")
+    return log.select(F.col("step").alias("dataset"), F.col("layer").alias("capa"), F.col("rows").alias("filas"))

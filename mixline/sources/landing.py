@@ -9,6 +9,9 @@ path of the piece they came from (``source_file``); typing happens in
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,17 +65,19 @@ def typed_columns(spec: LandingSpec) -> list[Column]:
     return [typed_value(F.col(n), t).alias(n) for n, t in spec.columns]
 
 
+def _misfits(spec: LandingSpec) -> dict[str, Column]:
+    """Per column: whether its cell holds a value that does not parse as the column's type."""
+    return {n: F.col(n).isNotNull() & typed_value(F.col(n), t).isNull() for n, t in spec.columns if t != "string"}
+
+
 def misfit(spec: LandingSpec) -> Column:
     """True when any non-NULL cell of the row does not parse as its column's type."""
-    flags = [
-        F.col(n).isNotNull() & typed_value(F.col(n), t).isNull()
-        for n, t in spec.columns
-        if t != "string"
-    ]
-    out = F.lit(False)
-    for f in flags:
-        out = out | f
-    return out
+    return reduce(or_, _misfits(spec).values(), F.lit(False))
+
+
+def misfit_names(spec: LandingSpec) -> Column:
+    """The comma-joined names of the columns whose cells do not parse."""
+    return F.concat_ws(",", *[F.when(bad, F.lit(n)) for n, bad in _misfits(spec).items()])
 
 
 def rescue_values(raw: DataFrame, spec: LandingSpec) -> DataFrame:
@@ -177,6 +182,14 @@ def read_landing_csv(spark: SparkSession, paths: list[str], spec: LandingSpec) -
     return out.select(*spec.names, "source_file")
 
 
+def read_csv_folder(spark: SparkSession, folder: str, spec: LandingSpec) -> DataFrame:
+    """Text rows of every ``.csv`` file in a folder, as :func:`read_landing_csv` reads them."""
+    files = (
+        spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv").load(folder)
+    )
+    return read_landing_csv(spark, [r.path for r in files.select("path").collect()], spec)  # one row per file
+
+
 def first_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     """(path, header): the first line of each file, read from each file's first block only."""
     return (

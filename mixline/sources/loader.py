@@ -28,7 +28,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mixline.sources.landing import file_date, file_key, misfit, typed_columns
+from mixline.sources.landing import file_date, file_key, misfit, misfit_names, typed_columns
 from mixline.sources.schemas import LandingSpec
 from mixline.workspace import table_exists
 
@@ -269,6 +269,42 @@ def load_incremental(
     return LoadResult(table_path, report, created)
 
 
+def salvage_failed(
+    spark: SparkSession, raw: DataFrame, listing: DataFrame | None, spec: LandingSpec, table_path: str, quarantine_path: str,
+) -> list[dt.date]:
+    """Load the good rows of files that failed for a few bad cells, and set the bad rows aside.
+
+    For each date that isn't loaded, the first file with rows counts, in path
+    order.  Its bad rows go to the quarantine table with their original text and
+    the names of the failing columns.  Both writes replace whole dates, so a run
+    that broke off is simply repeated.  Returns the dates that gained rows; these
+    count as loaded from then on.
+    """
+    loaded = {d for d, (status, _) in date_states(spark, table_path).items() if status == "success"}
+    pieces = [p for p in landing_pieces(raw, listing, spec) if p[2] is not None and p[2] not in loaded]
+    days = {p[1]: p[2] for p in pieces}
+    first: dict[dt.date, dict] = {}
+    for r in file_stats(raw, pieces, spec, loaded).where("rows > 0").orderBy("file_path").collect():  # one row per file
+        first.setdefault(days[r["file_path"]], r.asDict())
+    if not first:
+        return []
+    rows = rows_of_files(raw, pieces, [r["file_path"] for r in first.values()])
+    (
+        rows.where(misfit(spec))
+        .select(*spec.names, "source_file", misfit_names(spec).alias("failing_columns"), "file_date")
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_date").parquet(quarantine_path)
+    )
+    report = [
+        {"file_path": r["file_path"], "file_date": day, "status": "success", "rows": r["rows"] - r["bad_rows"],
+         "reason": f"salvaged; {r['bad_rows']} rows in quarantine"}
+        for day, r in first.items() if r["rows"] > r["bad_rows"]
+    ]
+    if report:
+        write_dates(typed_rows(rows.where(~misfit(spec)), spec), table_path)
+        append_log(spark, table_path, report, uuid.uuid4().hex)
+    return [r["file_date"] for r in report]
+
+
 def clear_date(spark: SparkSession, table_path: str, spec: LandingSpec, day: dt.date) -> None:
     """Empty one file-date partition through a static-partition ``INSERT OVERWRITE``."""
     if not table_exists(spark, table_path):

@@ -169,3 +169,11 @@ CUSTOMER_COLUMNS: tuple[tuple[str, str], ...] = (
     ("legacy_code_b", "string"),
     ("crm_id", "string"),
 )
+CUSTOMERS = LandingSpec("clientes", CUSTOMER_COLUMNS)
+
+INVENTORY = LandingSpec("inventario", (
+    ("cod_mes", "string"),
+    ("producto_id", "string"),
+    ("producto_nombre", "string"),
+    ("stock", "int"),
+))

@@ -132,13 +132,19 @@ def test_refresh_resumes_without_repeating_steps(spark, sf0001):
     from mixline.workspace import new_location
 
     root = new_location(spark, "refresh_test")
-    first = run_refresh(spark, sf0001, root, only=["load_orders", "load_dispatches", "customers"])
-    assert sorted(r.step for r in first.collect()) == ["customers", "load_dispatches", "load_orders"]
+    first = run_refresh(spark, sf0001, root, only=["load_order_files", "load_dispatch_files", "load_customer_snapshot"])
+    assert sorted(r.step for r in first.collect()) == ["load_customer_snapshot", "load_dispatch_files", "load_order_files"]
     log = run_refresh(spark, sf0001, root).collect()
     steps = [r.step for r in log]
     assert len(steps) == len(set(steps)) and "contracts" in steps and "customer_profile" in steps
-    checks = spark.read.parquet(f"{root}/silver/contract_checks")
+    checks = spark.read.parquet(f"{root}/contract_checks")
     assert checks.select("dataset").distinct().count() == 5
+    rows = {r.step: r.rows for r in log}
+    assert rows["latest_rotation_period"] == rows["rotation_snapshot"] > 0
+    published = spark.table("refreshed_gold.customer_profile")
+    assert published.count() == rows["customer_profile"] > 0
+    comments = {c.name: c.description for c in spark.catalog.listColumns("refreshed_gold.customer_profile")}
+    assert comments["score_operacional"].startswith("Weighted punctuality")
 
 
 def test_csv_file_stream_matches_loaded_rows(spark, sf001):
