@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mixline.llm.components import components
+from mixline.llm.disk import freed_shuffles
 from mixline.llm.words import mixed, shingle_hashes, slices, sums, word_hashes
 from mixline.workspace import new_location
 
@@ -211,9 +212,9 @@ def similar_groups(
         return table.filter(pa.array(_hopeful(table, percent))).select(["cell", "set_id", "n"])
 
     path = new_location(spark, "shingle-cells")
-    _pairs_of_blocks(members, _BLOCK_ROWS, None).join(marks.dropDuplicates(["set_id"]), "set_id").groupBy(
-        "cell", "i", "j"
-    ).applyInArrow(hopeful, "cell long, set_id long, n long").distinct().write.parquet(path)
+    compared = _pairs_of_blocks(members, _BLOCK_ROWS, None).join(marks.dropDuplicates(["set_id"]), "set_id")
+    with freed_shuffles(spark):
+        compared.groupBy("cell", "i", "j").applyInArrow(hopeful, "cell long, set_id long, n long").distinct().write.parquet(path)
     members = spark.read.parquet(path)
 
     # One row of each set that is left is read again.
@@ -243,7 +244,8 @@ def similar_groups(
         a, b = _spanning(_linked(table, percent), names[first])
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
-    roots = components(dealt.groupBy("cell", "i", "j").applyInArrow(compare, "a long, b long"))
+    with freed_shuffles(spark):
+        roots = components(dealt.groupBy("cell", "i", "j").applyInArrow(compare, "a long, b long"))
 
     classes = sets.where("n > 0").groupBy("set_id").agg(F.min("doc_id").alias("least"))
     classes = classes.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
