@@ -1,16 +1,17 @@
 """Nearest neighbours by cosine, from a forest of random-projection trees.
 
 Each tree splits space by random directions at the median of a sample, down to
-small leaves.  Every vector lies in one leaf of each tree.  A query keeps one
-priority queue for all trees: it holds the branches not taken, nearest boundary
-first, and yields the next leaf to search.  What lies in the leaves is ranked by
-its exact cosine.
+small leaves.  Every vector lies in one leaf of each tree.  A query takes the
+leaves of all trees in one order, nearest boundary first.  What lies in them is
+ranked by its exact cosine.
+
+How many leaves a query needs depends on the vectors and on how many there are.
+So it is measured: some queries are compared with every vector, and all queries
+then search as many leaves as these need to meet most of their true neighbours.
 """
 
 from __future__ import annotations
 
-import heapq
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -50,22 +51,32 @@ class Forest:
             shadow = unit @ self.directions[t].T
             for level in range(self.depth):
                 node = 2 * node + 1 + (shadow[:, level] >= self.cuts[t, node])
-            out[:, t] = node
+            out[:, t] = node - (1 << self.depth) + 1
         return out
 
-    def search(self, vector: np.ndarray, most: int) -> list[tuple[int, int]]:
-        """The ``most`` leaves (tree, leaf) that one queue over all trees yields first."""
-        shadow = np.einsum("tlw,w->tl", self.directions, vector)
-        queue, found, last = [(0.0, t, 0, 0) for t in range(self.trees)], [], (1 << self.depth) - 1
-        while queue and len(found) < most:
-            far, t, node, level = heapq.heappop(queue)
-            while node < last:
-                gap = float(shadow[t, level] - self.cuts[t, node])
-                near = 2 * node + 1 + (gap >= 0)
-                heapq.heappush(queue, (max(far, abs(gap)), t, 4 * node + 3 - near, level + 1))
-                node, level = near, level + 1
-            found.append((t, node))
-        return found
+    def distances(self, unit: np.ndarray) -> np.ndarray:
+        """For each vector and leaf (tree by tree), the farthest boundary between them; 0 for its own leaves."""
+        far = np.zeros((len(unit), self.trees, 1), np.float32)
+        for level in range(self.depth):
+            cuts = self.cuts[:, (1 << level) - 1 : (2 << level) - 1]
+            gap = (unit @ self.directions[:, level].T)[:, :, None] - cuts
+            far = np.stack([np.maximum(far, gap), np.maximum(far, -gap)], 3).reshape(len(unit), self.trees, -1)
+        return far.reshape(len(unit), -1)
+
+    def search(self, unit: np.ndarray, most: int) -> np.ndarray:
+        """The ``most`` nearest leaves of each vector, numbered tree by tree."""
+        most = min(most, self.trees << self.depth)
+        return np.argpartition(self.distances(unit), most - 1, axis=1)[:, :most]
+
+    def needed(self, unit: np.ndarray, neighbours: np.ndarray) -> np.ndarray:
+        """How many leaves each vector must search to meet its neighbour in the same row."""
+        own = (np.arange(self.trees) << self.depth) + self.leaves(neighbours)
+        out = np.zeros(len(unit), np.int64)
+        for at in range(0, len(unit), _BLOCK):
+            far = self.distances(unit[at : at + _BLOCK])
+            met = np.take_along_axis(far, own[at : at + _BLOCK], 1).min(1, keepdims=True)
+            out[at : at + _BLOCK] = (far <= met).sum(1)
+        return out
 
 
 def nearest_neighbours(
@@ -75,6 +86,8 @@ def nearest_neighbours(
     trees: int = 12,
     leaf_rows: int = 200,
     searched: int = 60,
+    recall: float = 0.93,
+    tested: int = 500,
     sample_rows: int = 50_000,
     seed: int = 11,
     id_col: str = "vec_id",
@@ -86,7 +99,8 @@ def nearest_neighbours(
     query's own id is no candidate.  Null and zero vectors and those with a null
     or non-finite component take no part, nor do vectors of another length than
     most.  The trees are fitted on at most about ``sample_rows`` vectors, but hold
-    every one.  More ``searched`` leaves raise the share of true neighbours found.
+    every one.  Queries search ``searched`` leaves, or more where ``tested`` of them need
+    more to find the share ``recall`` of their true neighbours among all vectors.
 
     Equal vectors are one entry that keeps its ``k + 1`` smallest ids, all that a
     result can name, so copies never fill a leaf.
@@ -108,8 +122,13 @@ def nearest_neighbours(
     copies = Window.partitionBy("v").orderBy("id")
     entries = every.dropDuplicates(["id", "v"]).withColumn("n", F.row_number().over(copies)).where(F.col("n") <= k + 1)
     path = new_location(spark, "vectors")
-    entries.groupBy("v").agg(F.array_sort(F.collect_list("id")).alias("ids")).write.parquet(path)
+    entries = entries.groupBy("v").agg(F.array_sort(F.collect_list("id")).alias("ids"))
+    entries.withColumn("entry", F.monotonically_increasing_id()).write.parquet(path)
     entries = spark.read.parquet(path)
+    wanted = usable(queries).where(F.col("size") == width).select("id", "v").distinct()
+    path = new_location(spark, "queries")
+    wanted.select("v").distinct().withColumn("query", F.monotonically_increasing_id()).write.parquet(path)
+    asked = spark.read.parquet(path)
 
     chosen = entries.where(F.rand(seed) <= min(1.0, sample_rows / total)).select("v").toArrow()["v"]
     sample = _unit(_matrix(chosen.combine_chunks(), width)) if len(chosen) else np.zeros((0, width))
@@ -117,52 +136,41 @@ def nearest_neighbours(
     depth = min(depth, max(0, int(np.log2(max(len(sample), 1) / 8))))  # deeper cuts would rest on too few
     forest = Forest(sample.astype(np.float32), trees, depth, seed)
 
+    some = asked.orderBy(F.xxhash64("query"), "query").limit(tested)
+    searched = max(searched, _leaves_to_search(forest, entries, some, width, k, recall))
+
     def index(batches):
         for batch in batches:
-            leaves = forest.leaves(_unit(_matrix(batch.column("v"), width)).astype(np.float32))
-            rows = np.repeat(np.arange(batch.num_rows), trees)
-            cells = (np.arange(trees) << 40) + leaves
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(cells.ravel()), batch.column("v").take(pa.array(rows)), batch.column("ids").take(pa.array(rows))],
-                ["cell", "v", "ids"],
-            )
+            unit = _unit(_matrix(batch.column("v"), width)).astype(np.float32)
+            cells = (np.arange(trees) << forest.depth) + forest.leaves(unit)
+            yield _cells(cells, batch.column("entry"), unit)
 
     def route(batches):
         for batch in batches:
-            cells, rows = [], []
-            for i, vector in enumerate(_unit(_matrix(batch.column("v"), width)).astype(np.float32)):
-                found = [(t << 40) + leaf for t, leaf in forest.search(vector, searched)]
-                cells += found
-                rows += [i] * len(found)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(cells, pa.int64()), batch.column("v").take(pa.array(rows, pa.int64()))], ["cell", "v"]
-            )
+            for at in range(0, batch.num_rows, _BLOCK):
+                part = batch.slice(at, _BLOCK)
+                unit = _unit(_matrix(part.column("v"), width)).astype(np.float32)
+                yield _cells(forest.search(unit, searched), part.column("query"), unit)
 
-    wanted = usable(queries).where(F.col("size") == width).select("id", "v").distinct()
-    routed = wanted.select("v").distinct().mapInArrow(route, "cell long, v array<double>")
+    near = _near(width)
 
     def rank(left: pa.Table, right: pa.Table) -> pa.Table:
-        """The best entries of one leaf for each query vector that searches it."""
+        """The best entries of one leaf for each query that searches it."""
         if not left.num_rows or not right.num_rows:
             return _FOUND.empty_table()
-        asked, held = left["v"].combine_chunks(), right["v"].combine_chunks()
-        a, b = _unit(_matrix(asked, width)), _unit(_matrix(held, width))
-        most = min(k + 1, len(b))
-        parts = []
-        for at in range(0, len(a), 1000):
-            scores = a[at : at + 1000] @ b.T
-            least = np.partition(scores, -most, axis=1)[:, -most, None] - 1e-9  # near ties stay
-            i, j = np.nonzero(scores >= least)
-            parts.append(pa.table([asked.take(pa.array(i + at)), held.take(pa.array(j)), right["ids"].combine_chunks().take(pa.array(j))], _FOUND))
+        a, b = (_matrix(t["unit"].combine_chunks(), width) for t in (left, right))
+        asking, held = left["number"].to_numpy(), right["number"].to_numpy()
+        parts = [_best(a[at : at + 1000], b, asking[at : at + 1000], held, k + 1, near) for at in range(0, len(a), 1000)]
         return pa.concat_tables(parts)
 
-    entries = entries.mapInArrow(index, "cell long, v array<double>, ids array<long>")
+    cell = "cell long, number long, unit array<float>"
     found = (
-        routed.groupBy("cell")
-        .cogroup(entries.groupBy("cell"))
-        .applyInArrow(rank, "q array<double>, v array<double>, ids array<long>")
-        .distinct()
+        asked.mapInArrow(route, cell)
+        .groupBy("cell")
+        .cogroup(entries.mapInArrow(index, cell).groupBy("cell"))
+        .applyInArrow(rank, "query long, entry long, near double")
     )
+    found = _nearest(found, k + 1, near).join(asked.withColumnRenamed("v", "q"), "query").join(entries, "entry")
     dot = F.aggregate(F.zip_with("q", "v", lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x)
     norm = lambda c: F.sqrt(F.aggregate(c, F.lit(0.0), lambda s, x: s + x * x))
     found = found.select("q", F.explode("ids").alias("vec_id"), (dot / (norm("q") * norm("v"))).alias("score"))
@@ -177,6 +185,60 @@ def nearest_neighbours(
     )
 
 
+def _leaves_to_search(forest: Forest, entries: DataFrame, queries: DataFrame, width: int, k: int, recall: float) -> int:
+    """So many leaves that ``queries`` meet the share ``recall`` of their ``k`` nearest among all ``entries``."""
+    tested = queries.toArrow()
+    if not tested.num_rows or not forest.depth:
+        return 0
+    numbers = tested["query"].to_numpy()
+    unit = _unit(_matrix(tested["v"].combine_chunks(), width)).astype(np.float32)
+    near = _near(width)
+
+    def compare(batches):
+        for batch in batches:
+            held = _unit(_matrix(batch.column("v"), width)).astype(np.float32)
+            yield from _best(unit, held, numbers, batch.column("entry").to_numpy(), k + 1, near).to_batches()
+
+    true = _nearest(entries.mapInArrow(compare, "query long, entry long, near double"), k + 1, near)
+    true = true.join(entries, "entry").select("query", "near", "v").toArrow()
+    order = np.argsort(numbers)
+    of = order[np.searchsorted(numbers, true["query"].to_numpy(), sorter=order)]
+    others = _unit(_matrix(true["v"].combine_chunks(), width)).astype(np.float32)
+    apart = np.any(unit[of] != others, axis=1)  # a query always meets itself
+    if not apart.any():
+        return 0
+    needed = np.sort(forest.needed(unit[of[apart]], others[apart]))
+    return int(needed[int(np.ceil(recall * len(needed))) - 1])
+
+
+def _cells(cells: np.ndarray, numbers: pa.Array, unit: np.ndarray) -> pa.RecordBatch:
+    """A row for each vector and each of its cells."""
+    rows = pa.array(np.repeat(np.arange(len(unit)), cells.shape[1]))
+    vectors = pa.ListArray.from_arrays(pa.array(np.arange(len(unit) + 1) * unit.shape[1], pa.int32()), pa.array(unit.ravel()))
+    return pa.RecordBatch.from_arrays([pa.array(cells.ravel()), numbers.take(rows), vectors.take(rows)], ["cell", "number", "unit"])
+
+
+def _best(asked: np.ndarray, held: np.ndarray, queries: np.ndarray, entries: np.ndarray, most: int, near: float) -> pa.Table:
+    """The ``most`` nearest of ``held`` for each of ``asked``, and what comes too close to the last to tell."""
+    scores = asked @ held.T
+    most = min(most, len(held))
+    i, j = np.nonzero(scores >= np.partition(scores, -most, axis=1)[:, -most, None] - near)
+    return pa.table([queries[i], entries[j], scores[i, j].astype(np.float64)], _FOUND)
+
+
+def _nearest(found: DataFrame, most: int, near: float) -> DataFrame:
+    """Of the entries found for each query, the ``most`` nearest and those too close to the last to tell."""
+    order = Window.partitionBy("query").orderBy(F.desc("near"))
+    last = F.nth_value("near", most).over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    found = found.groupBy("query", "entry").agg(F.max("near").alias("near")).withColumn("last", last)
+    return found.where(F.col("last").isNull() | (F.col("near") >= F.col("last") - near)).drop("last")
+
+
+def _near(width: int) -> float:
+    """More than single precision can change a difference of two cosines by."""
+    return (width + 8) * 2.4e-7
+
+
 def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
     return vectors.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
 
@@ -187,4 +249,5 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-_FOUND = pa.schema([("q", pa.list_(pa.float64())), ("v", pa.list_(pa.float64())), ("ids", pa.list_(pa.int64()))])
+_BLOCK = 100
+_FOUND = pa.schema([("query", pa.int64()), ("entry", pa.int64()), ("near", pa.float64())])

@@ -36,6 +36,17 @@ def test_recall(spark, leaf_rows, least):
     assert [i for _, i in got[3010]] == [3000, 3001, 3002, 3003, 3004]
 
 
+def test_recall_holds_with_many_leaves(spark):
+    """Random directions in many dimensions: true neighbours lie scattered over the leaves."""
+    vectors = np.random.default_rng(2).normal(size=(6000, 64)).astype(np.float32)
+    frame = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(vectors)], SCHEMA)
+    got = {(r.query_id, r.vec_id) for r in nearest_neighbours(frame, frame.where("vec_id % 20 = 0"), leaf_rows=25).collect()}
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    cosines = unit[::20] @ unit.T
+    want = {(20 * i, int(j)) for i, row in enumerate(cosines) for j in np.argsort(-row)[1:6]}
+    assert len(got) == len(want) and len(got & want) >= 0.9 * len(want)
+
+
 def test_few_and_no_vectors(spark):
     rows = [(0, [1.0, 0.0], 0), (10, [1.0, 1.0], 0), (20, None, 0)]
     few = spark.createDataFrame(rows, SCHEMA)
