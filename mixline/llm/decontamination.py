@@ -3,14 +3,15 @@
 Spaced seeds: a mask says which of the words in a window count.  Hashes of the
 same masked window in a benchmark item and in a document are a hit, whatever
 stands at the ignored places.  Around each hit, the two texts are laid over each
-other and compared word by word.
+other and compared word by word.  Inserted and removed words shift what follows,
+so what several such layings find of an item is joined before it is judged.
 """
 
 from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mixline.workspace import cut_lineage
@@ -18,6 +19,7 @@ from mixline.workspace import cut_lineage
 #: Words of a window that count (1) and that are ignored (0).
 MASKS = ("11011011", "11100111")
 _BROADCAST_ROWS = 1_000_000
+_AROUND = 4
 
 
 def words_of(text: Column) -> Column:
@@ -37,18 +39,22 @@ def find_benchmark_passages(
     docs: DataFrame,
     benchmark: DataFrame,
     least_overlap: float = 0.8,
+    least_words: int = 13,
     masks: tuple[str, ...] = MASKS,
     id_col: str = "doc_id",
     text_col: str = "text",
     item_col: str = "item_id",
 ) -> DataFrame:
-    """Documents that hold a benchmark item: ``doc_id``, ``item_id``, ``at`` and ``overlap``.
+    """Documents that hold a passage of a benchmark item: ``doc_id``, ``item_id``, ``at`` and ``overlap``.
 
-    ``at`` is the word of the document where the item starts (below 0, if its start
-    is missing) and ``overlap`` the share of the item's words found in their places,
-    ``least_overlap`` or more.  An item with fewer words than a mask can't be told
-    from chance and is never found.  Null texts hold nothing; repeated documents
-    are reported once for each id.  Inserted or removed words end an overlap.
+    A passage is ``least_words`` words of the item or more, or half of a shorter
+    item, of which the share ``least_overlap`` stands in the document in order;
+    words may be inserted or missing between.  ``at`` is the word of the document
+    where the item starts, going by its longest part (below 0, if its start is
+    missing), and ``overlap`` the share of all the item's words that were found.
+
+    Passages with fewer words than a mask can't be told from chance and are never
+    found.  Null texts hold nothing; repeated documents are reported once for each id.
     """
     width = max(map(len, masks))
 
@@ -81,15 +87,44 @@ def find_benchmark_passages(
     texts = texts.select(F.col("doc_id").alias("id"), F.col("words").alias("around"))
     texts = texts.join(ids, F.col("id").eqNullSafe(F.col("doc_id")), "left_semi")
     met = hits.join(items.select("item_id", "words").distinct(), "item_id").join(texts, F.col("id").eqNullSafe(F.col("doc_id")))
-    same = F.aggregate(
-        F.sequence(F.lit(0), F.size("words") - 1),
-        F.lit(0),
-        lambda n, i: n
-        + F.when(
-            F.get("around", F.col("start") + i) == F.get("words", i), 1
-        ).otherwise(0),
+    every = F.sequence(F.lit(0), F.size("words") - 1)
+    equal = F.transform(every, lambda i: F.coalesce(F.get("around", F.col("start") + i) == F.get("words", i), F.lit(False)).cast("int"))
+    met = met.select(
+        "doc_id", "item_id", "start", F.size("words").alias("size"), F.xxhash64("around", "words").alias("texts"), equal.alias("equal")
+    )
+    total = lambda values: F.aggregate(values, F.lit(0), lambda n, x: n + x)
+
+    def in_a_stretch(i: Column) -> Column:
+        """Whether the word is equal, and half of those around it too: single words are equal by chance."""
+        first = F.greatest(i - _AROUND, F.lit(0))
+        near = F.least(i + _AROUND + 1, F.col("size")) - first
+        return (F.get("equal", i) == 1) & (2 * total(F.slice("equal", first + 1, near)) >= near)
+
+    every = F.sequence(F.lit(0), F.col("size") - 1)
+    whole = total(F.col("equal")) >= least_overlap * F.col("size")
+    places = F.when(whole, F.filter(every, lambda i: F.get("equal", i) == 1)).otherwise(F.filter(every, in_a_stretch))
+    met = met.select("doc_id", "item_id", "texts", "size", "start", places.alias("places")).where(F.size("places") > 0)
+
+    # Parts of an item belong together when they are shifted by no more than its length.
+    passage = ["doc_id", "item_id", "texts", "size"]
+    order = Window.partitionBy(passage).orderBy("start")
+    met = met.withColumn("apart", (F.col("start") - F.lag("start").over(order) > F.col("size")).cast("int"))
+    met = met.withColumn("part", F.coalesce(F.sum("apart").over(order), F.lit(0)))
+    met = met.select(*passage, "part", "start", F.size("places").alias("found"), F.explode("places").alias("place"))
+    met = met.groupBy(*passage, "part").agg(
+        F.max_by("start", F.struct("found", -F.col("start"))).alias("at"), F.array_sort(F.collect_set("place")).alias("places")
     )
-    met = met.select("doc_id", "item_id", F.col("start").alias("at"), (same / F.size("words")).alias("overlap"))
-    return met.where(F.col("overlap") >= least_overlap).groupBy("doc_id", "item_id").agg(
-        F.max_by("at", "overlap").alias("at"), F.max("overlap").alias("overlap")
+
+    # A long stretch with enough equal words has a part of less than twice the least length with as many.
+    enough = F.greatest(F.lit(width), F.least(F.lit(least_words), F.ceil(F.col("size") / 2))).cast("int")
+    met = met.withColumn("least", F.ceil(enough * least_overlap - 1e-9).cast("int"))
+
+    def begins_passage(place: Column, i: Column) -> Column:
+        counts = F.sequence(F.col("least"), 2 * F.col("least") + 1)
+        return F.exists(counts, lambda n: (F.get("places", i + n - 1) - place + 1) * least_overlap <= n + 1e-9)
+
+    held = F.exists(F.transform("places", begins_passage), lambda x: x)
+    met = met.where(held).withColumn("overlap", F.size("places") / F.col("size"))
+    return met.groupBy("doc_id", "item_id").agg(
+        F.max_by("at", F.struct("overlap", -F.col("at"))).alias("at"), F.max("overlap").alias("overlap")
     )
