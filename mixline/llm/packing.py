@@ -5,6 +5,9 @@ share of every window; the fraction of a token that a window can't give is the
 queue's deficit and is paid in a later window.  The deficit after any number of
 windows has a closed form (`Mixture.taken`), so each task places its documents
 alone, wherever in a queue they stand, and windows run on across partitions.
+
+A source too small for a useful piece in every window saves its share up: small
+sources take turns in one queue, each as often as its size asks (`Turns`).
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ from __future__ import annotations
 import os
 from collections import defaultdict
 from fractions import Fraction
+from itertools import accumulate
 from unicodedata import is_normalized
 
 import numpy as np
@@ -22,7 +26,8 @@ from pyspark.sql import functions as F
 
 from mixline.workspace import new_location
 
-REST = "\0rest"
+REST = "\0rest"  # sorts before all others
+_NO_SOURCE = "\1none"
 _WORD_CACHE = 600_000
 _BROADCAST_ROWS = 500_000
 _SIGNS = ".,;:!?%*#&$|"
@@ -171,6 +176,67 @@ class Mixture:
             at, rest, w = at + size, rest - size, w + 1
 
 
+def small_queues(totals: dict[str, int], window: int, least: int) -> dict[str, int]:
+    """The queues that can't give ``least`` tokens to every window.
+
+    Where all of these together can't either, the next larger ones join them.
+    """
+    whole, small, size = sum(totals.values()), {}, 0
+    for queue in sorted(totals, key=lambda q: (totals[q], q)):
+        if totals[queue] * window >= whole * least and (not small or size * window >= whole * least):
+            break
+        small[queue] = totals[queue]
+        size += totals[queue]
+    return small
+
+
+class Turns:
+    """Merges queues into one in which they take turns, ``least`` tokens or more at a time.
+
+    In a round each queue gives its share of the round's tokens.  Queues too small
+    for that take turns in a queue of their own, with longer rounds, and so on.
+    """
+
+    def __init__(self, totals: dict[str, int], least: int):
+        self.level: dict[str, tuple[int, int]] = {}  # of each queue, and its place there
+        self.rounds: list[tuple[int, list[int]]] = []  # tokens of a round, and of the queues before each
+        size = 2 * least
+        while totals:
+            small = small_queues(totals, size, least) if size < sum(totals.values()) else {}
+            if len(small) < len(totals):
+                large = sorted(totals.keys() - small.keys())
+                self.level |= {q: (len(self.rounds), k) for k, q in enumerate(large, 1)}
+                self.rounds.append((size, [0, *accumulate([sum(small.values()), *(totals[q] for q in large)])]))
+                totals, size = small, least
+            size *= 2
+
+    def places(self, queue: str, position: int, length: int) -> list[tuple[int, int, int]]:
+        """Where tokens [position, position + length) of a queue stand in the merged one: (place, start, length)."""
+        level, k = self.level[queue]
+        found = [(position, 0, length)]
+        while level >= 0:
+            found = [(at, start + begin, n) for place, start, size in found for at, begin, n in self._turns(level, k, place, size)]
+            level, k = level - 1, 0
+        return found
+
+    def _turns(self, level: int, k: int, position: int, length: int):
+        size, before = self.rounds[level]
+        whole, done = before[-1], 0
+        first = lambda k, r: before[k] * min(r * size, whole) // whole  # tokens of the first k queues in r rounds
+        taken = lambda r: first(k + 1, r) - first(k, r)
+        r = position * whole // ((before[k + 1] - before[k]) * size)
+        while taken(r) > position:
+            r -= 1
+        while taken(r + 1) <= position:
+            r += 1
+        while done < length:
+            n = min(taken(r + 1), position + length) - position - done
+            if n > 0:
+                yield r * size + first(k, r + 1) - first(k, r) + position + done - taken(r), done, n
+                done += n
+            r += 1
+
+
 def pack(
     docs: DataFrame,
     tokenizer_path: str,
@@ -191,23 +257,16 @@ def pack(
     of two.
 
     ``weights`` are the wanted proportions by source; without them, sources keep
-    the proportions they have in ``docs``, so all queues end together.  Sources
-    not named, or whose share is below ``least_quota`` tokens of a window, form
-    one queue, so there are at most ``window / least_quota`` others, however many
-    sources there are.  Null texts count as empty: they hold only ``end_id``.
-    Null sources are such small sources.  Repeated rows are packed each.
+    the proportions they have in ``docs``, so all queues end together.  A source
+    whose share is below ``least_quota`` tokens of a window comes in only some of
+    the windows, with more tokens.  So do sources that ``weights`` doesn't name;
+    they share what it leaves, by their sizes.  Null texts count as empty: they
+    hold only ``end_id``.  Null is a source too.  Repeated rows are packed each.
     """
     spark = docs.sparkSession
     rows = docs.select(
         F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.col(source_col).cast("string").alias("source")
     )
-    if weights is None:
-        sizes = rows.groupBy("source").agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1).alias("size"))
-        whole = sizes.agg(F.sum("size")).first()[0] or 0
-        large = sizes.where((F.col("size") * window >= whole * least_quota) & F.col("source").isNotNull())
-        named = {r.source for r in large.collect()}
-    else:
-        named = set(weights)
 
     def tokenize(batches):
         """Ids of each row, with the tokens that its queue has before it in this task."""
@@ -217,7 +276,7 @@ def pack(
             for at in range(0, batch.num_rows, 500):
                 some = batch.slice(at, 500).to_pydict()
                 ids = [x + end for x in encoder.encode(some["text"])]
-                queues = [s if s in named else REST for s in some["source"]]
+                queues = [_NO_SOURCE if s is None else s for s in some["source"]]
                 before = []
                 for queue, x in zip(queues, ids):
                     before.append(queued[queue])
@@ -242,18 +301,34 @@ def pack(
     totals = {r.queue: r.size for r in found}
     if sum(r.parts for r in found) <= _BROADCAST_ROWS:
         starts = F.broadcast(starts)
+    if weights is None:
+        small = small_queues(totals, window, least_quota)
+    else:
+        small = {q: n for q, n in totals.items() if q not in weights}
+    turns = Turns(small, least_quota)
+    totals = {q: n for q, n in totals.items() if q not in small}
+    if small:
+        totals[REST] = sum(small.values())
     wanted = totals if weights is None else {q: weights.get(q, 0) for q in totals}
-    if weights is not None and REST in totals:
+    if weights is not None and small:
         wanted[REST] = max(1 - sum(weights.values()), least_quota / window)
     mixture = Mixture(totals, wanted, window)
 
+    def pieces(queue, position, length):
+        if queue not in turns.level:
+            yield from mixture.pieces(queue, position, length)
+            return
+        for at, start, size in turns.places(queue, position, length):
+            for sequence, offset, begin, n in mixture.pieces(REST, at, size):
+                yield sequence, offset, start + begin, n
+
     def place(batches):
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 some = batch.slice(at, 500).to_pydict()
                 found, ids, starts_at, sequences, offsets = [], [], [], [], []
                 for i, (queue, start, x) in enumerate(zip(some["queue"], some["position"], some["ids"])):
-                    for sequence, offset, begin, length in mixture.pieces(queue, start, len(x) // 4):
+                    for sequence, offset, begin, length in pieces(queue, start, len(x) // 4):
                         found.append(i)
                         starts_at.append(begin)
                         ids.append(x[4 * begin : 4 * (begin + length)])

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from mixline.llm.packing import REST, Mixture, pack
+from mixline.llm.packing import REST, Mixture, Turns, pack
 
 PATH = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
 
@@ -74,3 +74,28 @@ def test_empty_table(spark):
 def test_small_sources_share_a_queue():
     mix = Mixture({REST: 5, "a": 5000}, {REST: 5, "a": 5000}, 100)
     assert sum(p[3] for p in mix.pieces(REST, 0, 5)) == 5
+
+
+def test_small_queues_take_turns_by_their_size():
+    totals = {f"s{i:02}": 4000 + 50 * i for i in range(40)} | {"tiny": 3, "little": 300, "big": 40_000}
+    turns, whole = Turns(totals, 64), sum(totals.values())
+    merged = [""] * whole
+    for queue, total in totals.items():
+        for at in range(0, total, 777):
+            found = turns.places(queue, at, min(777, total - at))
+            assert sum(n for *_, n in found) == min(777, total - at)
+            for place, _, n in found:
+                assert not any(merged[place : place + n])
+                merged[place : place + n] = [queue] * n
+    assert all(merged)
+    for at in range(0, whole - 20_000, 5000):
+        part = Counter(merged[at : at + 20_000])
+        assert all(abs(part[q] - 20_000 * n / whole) < 260 for q, n in totals.items())
+
+
+def test_many_like_sources_mix_in_every_window(spark):
+    rows = [(i, "word " * 299, f"s{i // 10:02}") for i in range(400)]  # sorted by source
+    out = pack(spark.createDataFrame(rows, "doc_id long, text string, source string"), PATH).toPandas()
+    sources = out.groupby("sequence_id")["source"].nunique()
+    assert sources[: 400 * 300 // 2048].min() >= 15
+    assert out["ids"].str.len().sum() == 4 * 400 * 300
