@@ -140,17 +140,15 @@ def redact_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return docs.withColumn(text_col, F.when(F.size("secrets") > 0, whole).otherwise(text)).drop("secrets")
 
 
-def labelled_strings(docs: DataFrame, text_col: str = "text", share: float = 0.02) -> DataFrame:
-    """Samples for `train_markov` out of texts.
+def labelled_strings(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """Samples for `train_markov` out of all texts; copies of a text count once.
 
     Random ones are hashes of texts, in base 64 and in hexadecimal digits; ordinary
-    ones are words of 8 letters or more.  Both come from the documents whose hash
-    falls into ``share`` of all: only pairs of characters are counted, so this is plenty.
+    ones are words of 8 letters or more.
     """
-    some = docs.select(F.coalesce(F.col(text_col), F.lit("")).alias("text")).where(
-        F.pmod(F.xxhash64("text"), F.lit(10_000)) < int(share * 10_000)
-    )
+    texts = docs.select(F.coalesce(F.col(text_col), F.lit("")).alias("text")).distinct()
     digest = F.sha2("text", 256)
-    random = some.select(F.explode(F.array(digest, F.base64(F.unhex(digest)))).alias("value"), F.lit(True).alias("is_random"))
-    words = some.select(F.explode(F.regexp_extract_all("text", F.lit(r"\b[A-Za-z][A-Za-z_-]{7,}\b"), F.lit(0))).alias("value"))
-    return random.unionByName(words.withColumn("is_random", F.lit(False)))
+    labelled = lambda value, is_random: F.struct(value.alias("value"), F.lit(is_random).alias("is_random"))
+    random = F.array(labelled(digest, True), labelled(F.base64(F.unhex(digest)), True))
+    words = F.regexp_extract_all("text", F.lit(r"\b[A-Za-z][A-Za-z_-]{7,}\b"), F.lit(0))
+    return texts.select(F.inline(F.concat(random, F.transform(words, lambda w: labelled(w, False)))))
