@@ -7,11 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mixline.llm.alignment import align_texts, weigh_links
 from mixline.llm.decontamination import find_benchmark_passages
 from mixline.llm.neighbours import nearest_neighbours
 from mixline.llm.packing import pack
 from mixline.llm.quality import fit_text_quality, score_quality
 from mixline.llm.secrets import PATTERNS, labelled_strings, scan_secrets, train_markov
+from mixline.llm.sharding import shard_rows
 from mixline.llm.similarity import similar_groups
 from mixline.llm.suffix_tree import fit_suffix_tree, score_texts
 from mixline.llm.toxicity import fit_toxicity, score_toxicity
@@ -105,3 +107,25 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest vectors of every fiftieth one."""
     vectors = _table(spark, folder, "embeddings")
     return nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece vocabulary line up in every document."""
+    paths = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.tiktoken", "piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    aligned = align_texts(_table(spark, folder, "documents"), *paths).withColumn("groups_sha256", digest).drop("groups")
+    return weigh_links(aligned).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Deals all documents to eight shards of equal size, copies together where there is room."""
+    text = F.coalesce("text", F.lit(""))
+    docs = _table(spark, folder, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.xxhash64(text).alias("key"),
+    )
+    return shard_rows(docs, F.col("key"), 8).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
