@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mixline.functions.rules import band_at_least, band_at_most, first_match, pct, zi
@@ -195,9 +195,30 @@ CLASS_ORDER = ("VIP", "PREMIUM", "CORPORATIVO_A", "FRECUENTE", "CORPORATIVO_B",
 
 
 def latest_month(monthly: DataFrame) -> DataFrame:
-    """Each customer's most recent monthly demand row (ties by name)."""
-    w = Window.partitionBy("cust_code").orderBy(F.desc("periodo_mes"), "no_cli")
-    return monthly.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    """Each customer's most recent month, over all spellings of its name.
+
+    Volumes and the rates made of them add up over the spellings.  What can't be
+    added (zone, share of active days, share of days with alerts) comes from the
+    spelling with the most volume, of equals the first by name.
+    """
+    main = F.min_by(
+        F.struct("zona_predominante_mes", "frecuencia_actividad_mes_pct", "porcentaje_dias_con_alertas"),
+        F.struct(-F.col("volumen_pedido_mes"), F.col("no_cli")),
+    )
+    months = monthly.groupBy("cust_code", "periodo_mes").agg(
+        F.max("ano_pedido").alias("ano_pedido"),
+        F.sum("volumen_pedido_mes").cast("decimal(20,2)").alias("volumen_pedido_mes"),
+        F.sum("volumen_entregado_mes").alias("entregado"),
+        F.sum("total_pedidos_mes").alias("pedidos"),
+        F.sum("pedidos_cumplidos_mes").alias("cumplidos"),
+        main.alias("main"),
+    )
+    latest = months.groupBy("cust_code").agg(F.max_by(F.struct(*months.columns[1:]), "periodo_mes").alias("m"))
+    return latest.select("cust_code", "m.*").select(
+        "cust_code", "periodo_mes", "ano_pedido", "volumen_pedido_mes", "main.*",
+        pct("entregado", "volumen_pedido_mes", 2).alias("eficiencia_entrega_mes_pct"),
+        pct("cumplidos", "pedidos", 2).cast("double").alias("tasa_cumplimiento_completo_mes_pct"),
+    )
 
 
 def punctuality_per_customer(punctuality: DataFrame) -> DataFrame:

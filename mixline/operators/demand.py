@@ -115,7 +115,8 @@ def daily_demand(lines: DataFrame, city: geo.CityModel = geo.DEFAULT_CITY) -> Da
     # Stored once: the ranking below sizes its zone-day groups before ranking them.
     g = cut_lineage(aggregate_daily(enrich_lines(lines, city)))
     n = F.col("total_pedidos_dia")
-    has_geo = F.col("lat_avg").isNotNull()
+    # Without both coordinates there is no rectangle around the day's sites.
+    has_geo = F.col("lat_avg").isNotNull() & F.col("lon_avg").isNotNull()
     h = F.lit(geo.KM_PER_DEGREE) * (F.col("latitud_max_obras") - F.col("latitud_min_obras")).cast("double")
     w = (
         F.lit(geo.KM_PER_DEGREE)
@@ -159,7 +160,7 @@ def daily_demand(lines: DataFrame, city: geo.CityModel = geo.DEFAULT_CITY) -> Da
             (F.col("ef_ciclo") < 15, "ALERTA: Baja eficiencia ciclo"),
             (F.col("diag") > 50, "ALERTA: Obras muy dispersas geográficamente"),
             (F.col("area") > 100, "ALERTA: Área de cobertura muy amplia"),
-            (~has_geo, "ALERTA: Faltan coordenadas geográficas"),
+            (F.col("zona_geografica_obra") == "ZONA_SIN_COORDENADAS", "ALERTA: Faltan coordenadas geográficas"),
         ],
         "OPERACION_NORMAL",
     )

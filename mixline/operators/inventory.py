@@ -90,14 +90,12 @@ def rotation_snapshot(stock: DataFrame, sales: DataFrame, as_of: dt.date) -> Dat
     return ranked.withColumn("inserted_at", F.current_timestamp()).select(*HISTORY_COLUMNS)
 
 
-def write_periods(rows: DataFrame, history_path: str) -> None:
-    """Replace the periods present in ``rows`` in the history table (partitioned by ``periodo``)."""
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("periodo")
-        .parquet(history_path)
-    )
+def write_period(rows: DataFrame, history_path: str, period: str) -> None:
+    """Make ``rows`` the whole content of one period of the history table (partitioned by ``periodo``).
+
+    A rerun that finds no rows leaves the period empty.
+    """
+    rows.drop("periodo").write.mode("overwrite").parquet(f"{history_path}/periodo={period}")
 
 
 def read_history(spark, history_path: str) -> DataFrame:

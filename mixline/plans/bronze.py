@@ -10,15 +10,17 @@ files that arrive, as a scheduled refresh does with its bronze tables.
 
 from __future__ import annotations
 
+import hashlib
+import re
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from mixline.sources.loader import LoadResult, load_incremental, read_table
+from mixline.sources.loader import LoadResult, load_incremental, plan_files, read_table
 from mixline.sources.schemas import DISPATCHES, ORDERS, LandingSpec
 from mixline.workspace import new_location, shared_dir
 
-_LOADED: dict[tuple[str, str, str], tuple[tuple, LoadResult]] = {}
-_SILVER: dict[tuple[str, str, str], tuple[tuple, str]] = {}
+_LOADED: dict[tuple[str, str, str], tuple[str, LoadResult]] = {}
+_SILVER: dict[tuple[str, str, str], tuple[str, str]] = {}
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -31,11 +33,16 @@ def raw_landing(spark: SparkSession, data_dir: str, spec: LandingSpec) -> DataFr
     return table(spark, data_dir, name)
 
 
-def landing_state(spark: SparkSession, data_dir: str) -> tuple:
-    """Changes whenever a file of the landing tables is added, removed or rewritten; contents are not read."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{data_dir.rstrip('/')}/*landing*.parquet")
-    mark = F.xxhash64("path", "length", "modificationTime").cast("decimal(20,0)")
-    return tuple(files.agg(F.count("*"), F.sum(mark)).first())
+def landing_state(spark: SparkSession, data_dir: str, tables: str = "*landing*") -> str:
+    """Changes whenever a file of the tables is added, removed or rewritten.
+
+    Lists files through the file system that Spark uses, without a Spark job.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{data_dir.rstrip('/')}/{tables}.parquet{{,/*,/*/*}}")
+    files = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(path)
+    listed = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(files)  # all in one call
+    marks = re.findall(r"path=(.*?); isDirectory=false; length=(\d+);.*?modification_time=(\d+)", listed)
+    return hashlib.sha256(repr(sorted(marks)).encode()).hexdigest()
 
 
 def load(spark: SparkSession, data_dir: str, spec: LandingSpec) -> LoadResult:
@@ -59,6 +66,19 @@ def load(spark: SparkSession, data_dir: str, spec: LandingSpec) -> LoadResult:
     return result
 
 
+def first_load_report(spark: SparkSession, data_dir: str, spec: LandingSpec) -> DataFrame:
+    """Per-file outcome of loading all files into an empty table.
+
+    That is the report of the session's own load, unless files have arrived since
+    its first run; then the files are judged again, and nothing is written.
+    """
+    result = load(spark, data_dir, spec)
+    if not result.table_created:
+        report = plan_files(raw_landing(spark, data_dir, spec), table(spark, data_dir, "landing_files"), spec)[1]
+        result = LoadResult(result.table_path, report, True)
+    return result.report_frame(spark)
+
+
 def loaded_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed order lines of every file that loaded."""
     return read_table(spark, load(spark, data_dir, ORDERS).table_path, ORDERS)

@@ -52,12 +52,12 @@ def load_dispatch_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-file outcome of loading the order files into an empty table."""
-    return bronze.load(spark, data_dir, ORDERS).report_frame(spark)
+    return bronze.first_load_report(spark, data_dir, ORDERS)
 
 
 def dispatch_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-file outcome of loading the dispatch files into an empty table."""
-    return bronze.load(spark, data_dir, DISPATCHES).report_frame(spark)
+    return bronze.first_load_report(spark, data_dir, DISPATCHES)
 
 
 def fresh_load(spark: SparkSession, data_dir: str, spec: LandingSpec, **kwargs):

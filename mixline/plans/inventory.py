@@ -43,7 +43,7 @@ def product_rotation(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_snapshot(spark: SparkSession, data_dir: str, history_path: str, as_of: dt.date) -> None:
     """Run one monthly snapshot into the history table, replacing its period."""
     rows = inv.rotation_snapshot(table(spark, data_dir, "stock_levels"), table(spark, data_dir, "unit_sales"), as_of)
-    inv.write_periods(rows, history_path)
+    inv.write_period(rows, history_path, inv.previous_period(as_of))
 
 
 def rotation_snapshot(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:

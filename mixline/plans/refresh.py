@@ -1,9 +1,10 @@
 """The daily refresh: load new files, rebuild every silver and gold dataset, run the contract checks.
 
-Each step's completion for an ``as_of`` date is recorded in a run log under
-the refresh folder (written after the step's output commits).  A rerun after
-a failure skips the steps already recorded and redoes the rest, and the loads
-themselves only add files not loaded yet.
+Each step's completion is recorded in a run log under the refresh folder
+(written after the step's output commits), with the ``as_of`` date and the state
+of the landing tables.  A rerun after a failure skips the steps already recorded
+and redoes the rest.  Once files have arrived, all steps run again; the loads
+themselves only add the files not loaded yet.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from mixline.sources.schemas import DISPATCHES, ORDERS
 from mixline.workspace import new_location, table_exists
 
 AS_OF = dt.date(2021, 3, 1)
-LOG_SCHEMA = "as_of date, layer string, step string, rows bigint, seconds double, finished_at timestamp"
+LOG_SCHEMA = "as_of date, landing string, layer string, step string, rows bigint, seconds double, finished_at timestamp"
 
 #: What each published dataset holds, and comments on its columns.
 GOLD_COMMENTS = {
@@ -45,12 +46,10 @@ GOLD_COMMENTS = {
 }
 
 
-def _done(spark: SparkSession, root: str, as_of: dt.date) -> set[str]:
-    log = f"{root}/_run_log"
-    if not table_exists(spark, log):
-        return set()
-    rows = spark.read.schema(LOG_SCHEMA).parquet(log).where(F.col("as_of") == F.lit(as_of)).collect()
-    return {r["step"] for r in rows}
+def _finished(spark: SparkSession, root: str, as_of: dt.date, landing: str) -> DataFrame:
+    """The log entries of ``as_of`` for this state of the landing tables."""
+    log = spark.read.schema(LOG_SCHEMA).parquet(f"{root}/_run_log")
+    return log.where((F.col("as_of") == F.lit(as_of)) & (F.col("landing") == landing))
 
 
 def _record(spark: SparkSession, root: str, entry: tuple) -> None:
@@ -63,7 +62,7 @@ def run_refresh(
     """Run (or resume) the refresh for ``as_of`` with its tables under ``root``; returns the run log.
 
     ``only`` limits the run to the named steps (in their fixed order); steps
-    already recorded for ``as_of`` are skipped either way.  Gold datasets are
+    already recorded for ``as_of`` are skipped unless the landing tables have changed.  Gold datasets are
     also registered by name, with comments, in the database ``refreshed_gold``.
     """
     listing = bronze.table(spark, data_dir, "landing_files")
@@ -87,7 +86,7 @@ def run_refresh(
         return spark.read.parquet(f"{root}/gold/{name}")
 
     def load(spec, path) -> int:
-        load_incremental(spark, bronze.raw_landing(spark, data_dir, spec), listing, spec, path, until=as_of)
+        load_incremental(spark, bronze.raw_landing(spark, data_dir, spec), listing, spec, path)
         return read_table(spark, path, spec).count()
 
     def rotation() -> DataFrame:
@@ -139,14 +138,16 @@ def run_refresh(
     steps += [("silver", name, partial(save_silver, name)) for name in silver_sets]
     steps += [("gold", name, partial(save_gold, name)) for name in gold_sets]
     steps += [("checks", "contracts", check)]
-    done = _done(spark, root, as_of)
+    landing = bronze.landing_state(spark, data_dir, "*")
+    recorded = table_exists(spark, f"{root}/_run_log")
+    done = {r["step"] for r in _finished(spark, root, as_of, landing).collect()} if recorded else set()
     for layer, name, step in steps:
         if name in done or (only is not None and name not in only):
             continue
         start = time.perf_counter()
         rows = step()
-        _record(spark, root, (as_of, layer, name, int(rows), round(time.perf_counter() - start, 3)))
-    return spark.read.schema(LOG_SCHEMA).parquet(f"{root}/_run_log").where(F.col("as_of") == F.lit(as_of))
+        _record(spark, root, (as_of, landing, layer, name, int(rows), round(time.perf_counter() - start, 3)))
+    return _finished(spark, root, as_of, landing)
 
 
 def contracts_frame(spark: SparkSession, root: str, as_of: dt.date) -> DataFrame:

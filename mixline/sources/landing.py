@@ -9,6 +9,8 @@ path of the piece they came from (``source_file``); typing happens in
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Collection
 from functools import reduce
 from operator import or_
 
@@ -206,12 +208,15 @@ def first_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     )
 
 
-def list_landing_files(spark: SparkSession, landing_dir: str, spec: LandingSpec) -> DataFrame:
+def list_landing_files(
+    spark: SparkSession, landing_dir: str, spec: LandingSpec, loaded: Collection[dt.date] = ()
+) -> DataFrame:
     """The landing listing of one entity: every ``.csv`` piece under ``landing_dir`` with its header.
 
     Paths come from the ``binaryFile`` source with only path and length
     selected, so file contents are not read; empty (header-only) pieces are
-    listed too.  Headers are the first line of each piece.
+    listed too.  Headers are the first line of each piece.  Files of dates
+    already ``loaded`` are listed without being opened; their header is NULL.
     """
     files = (
         spark.read.format("binaryFile")
@@ -220,19 +225,22 @@ def list_landing_files(spark: SparkSession, landing_dir: str, spec: LandingSpec)
         .load(landing_dir)
         .select("path", "length")
         .where(F.col("path").contains(f"{spec.entity}_"))
+        .select("path", file_date("path", spec.entity).alias("day"))
     )
-    paths = [r.path for r in files.collect()]  # one row per file piece
-    if not paths:
-        return spark.createDataFrame([], "path string, entity string, header string")
-    heads = first_lines(spark, paths)
-    return (
-        files.join(heads, "path", "left")
-        .select("path", F.lit(spec.entity).alias("entity"), F.coalesce("header", F.lit("")).alias("header"))
-    )
+    known = {r.path: r.day in set(loaded) for r in files.collect()}  # one row per file piece
+    new = [path for path, is_loaded in known.items() if not is_loaded]
+    heads = {r.path: r.header for r in first_lines(spark, new).collect()} if new else {}
+    rows = [(path, spec.entity, None if is_loaded else heads.get(path, "")) for path, is_loaded in known.items()]
+    return spark.createDataFrame(rows, "path string, entity string, header string")
 
 
-def read_landing(spark: SparkSession, landing_dir: str, spec: LandingSpec) -> tuple[DataFrame, DataFrame]:
-    """Text rows (with ``source_file``) and the piece listing of one entity's landing CSV files."""
-    listing = list_landing_files(spark, landing_dir, spec)
+def read_landing(
+    spark: SparkSession, landing_dir: str, spec: LandingSpec, loaded: Collection[dt.date] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """Text rows (with ``source_file``) and the piece listing of one entity's landing CSV files.
+
+    Files of dates already ``loaded`` are listed but give no rows, and stay unopened.
+    """
+    listing = list_landing_files(spark, landing_dir, spec, loaded)
     paths = [r.path for r in listing.where(F.col("header") != "").select("path").collect()]
     return read_landing_csv(spark, paths, spec), listing

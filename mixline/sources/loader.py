@@ -28,7 +28,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mixline.sources.landing import file_date, file_key, misfit, misfit_names, typed_columns
+from mixline.sources.landing import file_date, file_key, misfit, misfit_names, read_landing, typed_columns
 from mixline.sources.schemas import LandingSpec
 from mixline.workspace import table_exists
 
@@ -222,6 +222,22 @@ def append_log(spark: SparkSession, table_path: str, report: list[dict], run_id:
     spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(log_path(table_path))
 
 
+def plan_files(
+    raw: DataFrame, listing: DataFrame | None, spec: LandingSpec, loaded: dict[dt.date, int] | None = None,
+    reload_dates: list[dt.date] | None = None, until: dt.date | None = None,
+) -> tuple[list[tuple], list[dict]]:
+    """Judge every file against the dates already ``loaded``, without writing: (its pieces, the report)."""
+    pieces = landing_pieces(raw, listing, spec)
+    if reload_dates:
+        pieces = [p for p in pieces if p[2] in set(reload_dates)]
+    if until is not None:
+        pieces = [p for p in pieces if p[2] is not None and p[2] <= until]
+    loaded = loaded or {}
+    stats = file_stats(raw, pieces, spec, set(loaded))
+    already = raw.sparkSession.createDataFrame(list(loaded.items()), "file_date date, loaded_rows bigint")
+    return pieces, [r.asDict() for r in decide(stats, already, spec).orderBy("file_path").collect()]  # one row per file
+
+
 def load_incremental(
     spark: SparkSession,
     raw: DataFrame,
@@ -246,15 +262,7 @@ def load_incremental(
     loaded = {d: rows for d, (status, rows) in states.items() if status == "success" and d not in set(reload_dates or ())}
     # Dates that end empty unless a file of this run loads: those to reload, and those whose reload broke off.
     redo = set(reload_dates or [d for d, (status, _) in states.items() if status == "pending" and (until is None or d <= until)])
-    pieces = landing_pieces(raw, listing, spec)
-    if reload_dates:
-        pieces = [p for p in pieces if p[2] in set(reload_dates)]
-    if until is not None:
-        pieces = [p for p in pieces if p[2] is not None and p[2] <= until]
-    stats = file_stats(raw, pieces, spec, set(loaded))
-    already_df = spark.createDataFrame(list(loaded.items()), "file_date date, loaded_rows bigint")
-    outcomes = decide(stats, already_df, spec)
-    report = [r.asDict() for r in outcomes.orderBy("file_path").collect()]  # one row per file
+    pieces, report = plan_files(raw, listing, spec, loaded, reload_dates, until)
     if max_files is not None:
         report = report[:max_files]
     winners = [r["file_path"] for r in report if r["status"] == "success"]
@@ -269,6 +277,19 @@ def load_incremental(
     return LoadResult(table_path, report, created)
 
 
+def load_folder(
+    spark: SparkSession, landing_dir: str, spec: LandingSpec, table_path: str, reload_dates: list[dt.date] | None = None,
+    **options,
+) -> LoadResult:
+    """Load the new CSV files of a landing folder; files of dates already in the table are not opened.
+
+    Takes the options of :func:`load_incremental`.
+    """
+    loaded = {d for d, (status, _) in date_states(spark, table_path).items() if status == "success"}
+    raw, listing = read_landing(spark, landing_dir, spec, loaded - set(reload_dates or ()))
+    return load_incremental(spark, raw, listing, spec, table_path, reload_dates, **options)
+
+
 def salvage_failed(
     spark: SparkSession, raw: DataFrame, listing: DataFrame | None, spec: LandingSpec, table_path: str, quarantine_path: str,
 ) -> list[dt.date]:

@@ -11,6 +11,7 @@ from mixline.operators import inventory as inv
 from mixline.operators import orders as order_ops
 from mixline.operators.customers import merge_snapshot
 from mixline.plans import bronze, customers, ingest, inventory
+from mixline.sources import landing
 from mixline.sources.landing import header_check, rescue_values
 from mixline.sources.schemas import DISPATCHES, ORDERS
 
@@ -35,6 +36,40 @@ def test_backfill_equals_monthly_snapshots(spark, sf001):
     assert latest.select("periodo").distinct().collect()[0][0] == "202102"
 
 
+def test_rerun_without_stock_empties_its_period(spark):
+    from mixline.workspace import new_location
+
+    stock = spark.createDataFrame([("202101", "p", "Cement", 4), ("202102", "p", "Cement", 5)],
+                                  "cod_mes string, producto_id string, producto_nombre string, stock int")
+    sales = spark.createDataFrame([("202102", "p", 10)], "cod_mes string, producto_id string, cantidad int")
+    history = new_location(spark, "rotation_history")
+    for rows, as_of in ((stock, dt.date(2021, 2, 1)), (stock, dt.date(2021, 3, 1)), (stock.where("cod_mes = '202101'"), dt.date(2021, 3, 1))):
+        inv.write_period(inv.rotation_snapshot(rows, sales, as_of), history, inv.previous_period(as_of))
+        found = [(r.periodo, r.stock_actual, r.total_ventas) for r in inv.read_history(spark, history).orderBy("periodo").collect()]
+        assert found == [("202101", 4, 0), ("202102", 5, 10)][: 1 + (as_of.month == 3 and rows is stock)]
+    assert [r.periodo for r in inv.latest_period(inv.read_history(spark, history)).collect()] == ["202101"]
+
+
+def test_files_that_arrive_later_change_reports_and_refreshes(spark, sf0001):
+    from mixline.plans.refresh import run_refresh
+    from mixline.workspace import new_location
+
+    folder, root = new_location(spark, "growing_data"), new_location(spark, "refresh_test")
+    late = F.col("source_file").contains("_20200601")
+    copy = lambda name, rows: rows.write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
+    for name in ("dispatch_landing", "customer_landing", "landing_files", "stock_levels", "unit_sales"):
+        copy(name, bronze.table(spark, sf0001, name))
+    orders = bronze.table(spark, sf0001, "order_landing")
+    copy("order_landing", orders.where(~late))
+    load = lambda: {r.step: r.rows for r in run_refresh(spark, folder, root, only=["load_order_files"]).collect()}
+    before, first = load()["load_order_files"], ingest.order_load_report(spark, folder).count()
+    assert load()["load_order_files"] == before
+    orders.where(late).write.mode("append").parquet(f"{folder}/order_landing.parquet")
+    assert load()["load_order_files"] == before + orders.where(late & F.col("source_file").contains("/pedidos/")).count()
+    after = ingest.order_load_report(spark, folder)
+    assert after.count() >= first and _same(after, ingest.fresh_load(spark, folder, ORDERS)[1].report_frame(spark))
+
+
 def test_export_round_trip(spark, sf001):
     day = dt.date(2020, 6, 1)
     back = ingest.export_dated_orders(spark, sf001, day)
@@ -91,9 +126,9 @@ def test_header_check(spark):
     assert not out["c"].matches and out["c"].missing == "tamaño_de_carga"
 
 
-def test_csv_landing_folder_loads_like_the_source(spark, sf001):
+def test_csv_landing_folder_loads_like_the_source(spark, sf001, monkeypatch):
     from mixline.sources.landing import read_landing
-    from mixline.sources.loader import load_incremental, read_table
+    from mixline.sources.loader import load_folder, load_incremental, read_table
     from mixline.workspace import new_location
 
     landing_dir = new_location(spark, "csv_landing")
@@ -111,6 +146,16 @@ def test_csv_landing_folder_loads_like_the_source(spark, sf001):
     want = loaded.where(F.col("file_date").isin(days)).select(*cols)
     assert _same(got, want)
 
+    opened = []
+    heads = landing.first_lines
+    monkeypatch.setattr(landing, "first_lines", lambda s, paths: opened.extend(paths) or heads(s, paths))
+    assert {r["status"] for r in load_folder(spark, landing_dir, ORDERS, table).report} == {"skipped"} and not opened
+    day = dt.date(2020, 6, 15)
+    ingest.export_dated(loaded, ORDERS, landing_dir, day)
+    assert load_folder(spark, landing_dir, ORDERS, table).summary()["processed"] == 1
+    assert opened and all("20200615" in path for path in opened)
+    assert _same(read_table(spark, table, ORDERS).select(*cols), loaded.where(F.col("file_date").isin([*days, day])).select(*cols))
+
 
 def test_customer_dates_do_not_follow_session_zone(spark, sf001):
     from mixline.operators.customers import active_customers
