@@ -3,7 +3,8 @@
 Each tree splits space by random directions at the median of a sample, down to
 small leaves.  Every vector lies in one leaf of each tree.  A query takes the
 leaves of all trees in one order, nearest boundary first.  What lies in them is
-ranked by its exact cosine.
+ranked by its exact cosine.  The first few leaves already give each query ``k``
+good neighbours; from the others only better ones are passed on.
 
 How many leaves a query needs depends on the vectors and on how many there are.
 So it is measured: some queries are compared with every vector, and all queries
@@ -63,10 +64,13 @@ class Forest:
             far = np.stack([np.maximum(far, gap), np.maximum(far, -gap)], 3).reshape(len(unit), self.trees, -1)
         return far.reshape(len(unit), -1)
 
-    def search(self, unit: np.ndarray, most: int) -> np.ndarray:
-        """The ``most`` nearest leaves of each vector, numbered tree by tree."""
-        most = min(most, self.trees << self.depth)
-        return np.argpartition(self.distances(unit), most - 1, axis=1)[:, :most]
+    def search(self, unit: np.ndarray, first: int, end: int) -> np.ndarray:
+        """The leaves of each vector from the ``first`` nearest to before the ``end``, numbered tree by tree."""
+        far = self.distances(unit)
+        end = min(end, far.shape[1])
+        nearest = np.argpartition(far, end - 1, axis=1)[:, :end]
+        order = np.lexsort((nearest, np.take_along_axis(far, nearest, 1)), axis=1)  # a vector's own leaves come first
+        return np.take_along_axis(nearest, order, 1)[:, first:]
 
     def needed(self, unit: np.ndarray, neighbours: np.ndarray) -> np.ndarray:
         """How many leaves each vector must search to meet its neighbour in the same row."""
@@ -103,7 +107,9 @@ def nearest_neighbours(
     more to find the share ``recall`` of their true neighbours among all vectors.
 
     Equal vectors are one entry that keeps its ``k + 1`` smallest ids, all that a
-    result can name, so copies never fill a leaf.
+    result can name, so copies never fill a leaf.  A leaf that holds many vectors
+    all the same is compared in parts, on as many tasks, and each part passes on
+    ``k + 1`` entries for a query at most.
     """
     spark = vectors.sparkSession
 
@@ -138,42 +144,67 @@ def nearest_neighbours(
 
     some = asked.orderBy(F.xxhash64("query"), "query").limit(tested)
     searched = max(searched, _leaves_to_search(forest, entries, some, width, k, recall))
+    offsets = np.arange(trees) << forest.depth
 
-    def index(batches):
+    def tally(batches):
         for batch in batches:
-            unit = _unit(_matrix(batch.column("v"), width)).astype(np.float32)
-            cells = (np.arange(trees) << forest.depth) + forest.leaves(unit)
-            yield _cells(cells, batch.column("entry"), unit)
+            cells = offsets + forest.leaves(_unit(_matrix(batch.column("v"), width)).astype(np.float32))
+            counts = np.unique(cells, return_counts=True)
+            yield pa.RecordBatch.from_arrays([*map(pa.array, counts)], ["cell", "n"])
 
-    def route(batches):
-        for batch in batches:
-            for at in range(0, batch.num_rows, _BLOCK):
-                part = batch.slice(at, _BLOCK)
-                unit = _unit(_matrix(part.column("v"), width)).astype(np.float32)
-                yield _cells(forest.search(unit, searched), part.column("query"), unit)
+    parts = np.ones(trees << forest.depth, np.int64)  # of each leaf; the driver sees one row for each
+    for row in entries.mapInArrow(tally, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).collect():
+        parts[row["cell"]] = -(-row["n"] // _LEAF_PART)
 
-    near = _near(width)
+    def index(batches):
+        for batch in batches:
+            vectors, entry = _matrix(batch.column("v"), width), batch.column("entry").to_numpy()
+            cells = offsets + forest.leaves(_unit(vectors).astype(np.float32))
+            places = cells * _PARTS + entry[:, None] % parts[cells]
+            yield _cells(places, batch, ["entry", "least"], vectors)
+
+    def route(first: int, end: int):
+        """Sends queries to their nearest leaves, from the ``first`` to before the ``end``."""
+
+        def routed(batches):
+            for batch in batches:
+                for at in range(0, batch.num_rows, _BLOCK):
+                    part = batch.slice(at, _BLOCK)
+                    vectors = _matrix(part.column("v"), width)
+                    cells = forest.search(_unit(vectors).astype(np.float32), first, end)
+                    for n in range(int(parts[cells].max(initial=0))):
+                        rows, columns = np.nonzero(parts[cells] > n)
+                        places = (cells * _PARTS + n)[rows, columns][:, None]
+                        yield _cells(places, part.take(pa.array(rows)), ["query", "bound"], vectors[rows])
+
+        return routed
 
     def rank(left: pa.Table, right: pa.Table) -> pa.Table:
         """The best entries of one leaf for each query that searches it."""
         if not left.num_rows or not right.num_rows:
             return _FOUND.empty_table()
-        a, b = (_matrix(t["unit"].combine_chunks(), width) for t in (left, right))
-        asking, held = left["number"].to_numpy(), right["number"].to_numpy()
-        parts = [_best(a[at : at + 1000], b, asking[at : at + 1000], held, k + 1, near) for at in range(0, len(a), 1000)]
-        return pa.concat_tables(parts)
-
-    cell = "cell long, number long, unit array<float>"
-    found = (
-        asked.mapInArrow(route, cell)
-        .groupBy("cell")
-        .cogroup(entries.mapInArrow(index, cell).groupBy("cell"))
-        .applyInArrow(rank, "query long, entry long, near double")
-    )
-    found = _nearest(found, k + 1, near).join(asked.withColumnRenamed("v", "q"), "query").join(entries, "entry")
-    dot = F.aggregate(F.zip_with("q", "v", lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x)
-    norm = lambda c: F.sqrt(F.aggregate(c, F.lit(0.0), lambda s, x: s + x * x))
-    found = found.select("q", F.explode("ids").alias("vec_id"), (dot / (norm("q") * norm("v"))).alias("score"))
+        held = _matrix(right["v"].combine_chunks(), width), right["entry"].to_numpy(), right["least"].to_numpy()
+        some = (left.slice(at, 1000).combine_chunks() for at in range(0, left.num_rows, 1000))
+        return pa.concat_tables(
+            _best(_matrix(t["v"].combine_chunks(), width), t["query"].to_numpy(), t["bound"].to_numpy(), *held, k + 1) for t in some
+        )
+
+    held = entries.select("entry", F.get("ids", 0).alias("least"), "v").mapInArrow(index, "cell long, entry long, least long, v array<double>")
+
+    def search(queries: DataFrame, first: int, end: int) -> DataFrame:
+        routed = queries.mapInArrow(route(first, end), "cell long, query long, bound double, v array<double>")
+        return routed.groupBy("cell").cogroup(held.groupBy("cell")).applyInArrow(rank, _FOUND_TYPE)
+
+    path = new_location(spark, "found")
+    asked = asked.withColumn("bound", F.lit(-2.0))
+    _nearest(search(asked, 0, trees), k + 1).write.parquet(path)
+    found = spark.read.parquet(path)
+    if searched > trees:
+        bounds = found.groupBy("query").agg(F.when(F.count("*") > k, F.min("score")).otherwise(-2.0).alias("bound"))
+        again = asked.drop("bound").join(bounds, "query", "left").fillna(-2.0, ["bound"]).select("query", "v", "bound")
+        found = _nearest(found.unionByName(search(again, trees, searched)), k + 1)
+    found = found.join(entries.select("entry", "ids"), "entry").join(asked.select("query", F.col("v").alias("q")), "query")
+    found = found.select("q", F.explode("ids").alias("vec_id"), "score")
     best = Window.partitionBy("query_id", "q").orderBy(F.desc("score"), "vec_id")
     return (
         wanted.select(F.col("id").alias("query_id"), F.col("v").alias("q"))
@@ -190,20 +221,19 @@ def _leaves_to_search(forest: Forest, entries: DataFrame, queries: DataFrame, wi
     tested = queries.toArrow()
     if not tested.num_rows or not forest.depth:
         return 0
-    numbers = tested["query"].to_numpy()
-    unit = _unit(_matrix(tested["v"].combine_chunks(), width)).astype(np.float32)
-    near = _near(width)
+    numbers, vectors = tested["query"].to_numpy(), _matrix(tested["v"].combine_chunks(), width)
+    bounds = np.full(len(numbers), -2.0)
 
     def compare(batches):
         for batch in batches:
-            held = _unit(_matrix(batch.column("v"), width)).astype(np.float32)
-            yield from _best(unit, held, numbers, batch.column("entry").to_numpy(), k + 1, near).to_batches()
+            held = _matrix(batch.column("v"), width), batch.column("entry").to_numpy(), batch.column("least").to_numpy()
+            yield from _best(vectors, numbers, bounds, *held, k + 1).to_batches()
 
-    true = _nearest(entries.mapInArrow(compare, "query long, entry long, near double"), k + 1, near)
-    true = true.join(entries, "entry").select("query", "near", "v").toArrow()
+    true = _nearest(entries.select("entry", F.get("ids", 0).alias("least"), "v").mapInArrow(compare, _FOUND_TYPE), k + 1)
+    true = true.join(entries, "entry").select("query", "v").toArrow()
     order = np.argsort(numbers)
     of = order[np.searchsorted(numbers, true["query"].to_numpy(), sorter=order)]
-    others = _unit(_matrix(true["v"].combine_chunks(), width)).astype(np.float32)
+    unit, others = (_unit(x).astype(np.float32) for x in (vectors, _matrix(true["v"].combine_chunks(), width)))
     apart = np.any(unit[of] != others, axis=1)  # a query always meets itself
     if not apart.any():
         return 0
@@ -211,32 +241,49 @@ def _leaves_to_search(forest: Forest, entries: DataFrame, queries: DataFrame, wi
     return int(needed[int(np.ceil(recall * len(needed))) - 1])
 
 
-def _cells(cells: np.ndarray, numbers: pa.Array, unit: np.ndarray) -> pa.RecordBatch:
+def _cells(cells: np.ndarray, batch: pa.RecordBatch, kept: list[str], vectors: np.ndarray) -> pa.RecordBatch:
     """A row for each vector and each of its cells."""
-    rows = pa.array(np.repeat(np.arange(len(unit)), cells.shape[1]))
-    vectors = pa.ListArray.from_arrays(pa.array(np.arange(len(unit) + 1) * unit.shape[1], pa.int32()), pa.array(unit.ravel()))
-    return pa.RecordBatch.from_arrays([pa.array(cells.ravel()), numbers.take(rows), vectors.take(rows)], ["cell", "number", "unit"])
+    rows = pa.array(np.repeat(np.arange(len(vectors)), cells.shape[1]))
+    lists = pa.ListArray.from_arrays(pa.array(np.arange(len(vectors) + 1) * vectors.shape[1], pa.int32()), pa.array(vectors.ravel()))
+    columns = [pa.array(cells.ravel()), *(batch.column(c).take(rows) for c in kept), lists.take(rows)]
+    return pa.RecordBatch.from_arrays(columns, ["cell", *kept, "v"])
 
 
-def _best(asked: np.ndarray, held: np.ndarray, queries: np.ndarray, entries: np.ndarray, most: int, near: float) -> pa.Table:
-    """The ``most`` nearest of ``held`` for each of ``asked``, and what comes too close to the last to tell."""
-    scores = asked @ held.T
-    most = min(most, len(held))
-    i, j = np.nonzero(scores >= np.partition(scores, -most, axis=1)[:, -most, None] - near)
-    return pa.table([queries[i], entries[j], scores[i, j].astype(np.float64)], _FOUND)
+def _best(
+    asked: np.ndarray, queries: np.ndarray, bounds: np.ndarray, held: np.ndarray, entries: np.ndarray, least: np.ndarray, most: int
+) -> pa.Table:
+    """The ``most`` nearest of ``held`` for each of ``asked``, if they reach its bound; ties go to the smaller id.
 
-
-def _nearest(found: DataFrame, most: int, near: float) -> DataFrame:
-    """Of the entries found for each query, the ``most`` nearest and those too close to the last to tell."""
-    order = Window.partitionBy("query").orderBy(F.desc("near"))
-    last = F.nth_value("near", most).over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    found = found.groupBy("query", "entry").agg(F.max("near").alias("near")).withColumn("last", last)
-    return found.where(F.col("last").isNull() | (F.col("near") >= F.col("last") - near)).drop("last")
-
-
-def _near(width: int) -> float:
-    """More than single precision can change a difference of two cosines by."""
-    return (width + 8) * 2.4e-7
+    Single precision finds the candidates; their cosines in double precision decide.
+    """
+    rough = _unit(asked).astype(np.float32) @ _unit(held).astype(np.float32).T
+    most = min(most, len(held))
+    near = (asked.shape[1] + 8) * 2.4e-7  # more than single precision can change a difference of two cosines by
+    i, j = np.nonzero(rough >= np.maximum(np.partition(rough, -most, axis=1)[:, -most], bounds)[:, None] - near)
+    norms = [np.sqrt(_added(x * x)) for x in (asked, held)]
+    scores = np.concatenate(
+        [np.zeros(0), *(_added(asked[i[at : at + _PAIRS]] * held[j[at : at + _PAIRS]]) for at in range(0, len(i), _PAIRS))]
+    ) / (norms[0][i] * norms[1][j])
+    order = np.lexsort((least[j], -scores, i))
+    i, j, scores = i[order], j[order], scores[order]
+    places = np.arange(len(i)) - np.searchsorted(i, i)
+    good = (places < most) & (scores >= bounds[i])
+    return pa.table([queries[i[good]], entries[j[good]], least[j[good]], scores[good]], _FOUND)
+
+
+def _added(products: np.ndarray) -> np.ndarray:
+    """Each row's sum, added from left to right, so that it doesn't depend on how many rows there are."""
+    total = np.zeros(len(products))
+    for column in products.T:
+        total += column
+    return total
+
+
+def _nearest(found: DataFrame, most: int) -> DataFrame:
+    """Of the entries found for each query, the ``most`` nearest; ties go to the smaller id."""
+    order = Window.partitionBy("query").orderBy(F.desc("score"), "least", "entry")
+    found = found.dropDuplicates(["query", "entry"]).withColumn("place", F.row_number().over(order))
+    return found.where(F.col("place") <= most).drop("place")
 
 
 def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
@@ -250,4 +297,8 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 
 
 _BLOCK = 100
-_FOUND = pa.schema([("query", pa.int64()), ("entry", pa.int64()), ("near", pa.float64())])
+_PAIRS = 20_000
+_LEAF_PART = 5_000
+_PARTS = 1 << 24
+_FOUND = pa.schema([("query", pa.int64()), ("entry", pa.int64()), ("least", pa.int64()), ("score", pa.float64())])
+_FOUND_TYPE = "query long, entry long, least long, score double"

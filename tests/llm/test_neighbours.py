@@ -1,10 +1,13 @@
 """Nearest neighbours against all cosines."""
 
 import math
+import operator
+from functools import reduce
 
 import numpy as np
 import pytest
 
+import mixline.llm.neighbours as neighbours
 from mixline.llm.neighbours import nearest_neighbours
 
 SCHEMA = "vec_id long, embedding array<float>, score int"
@@ -17,8 +20,9 @@ def expected(rows, k):
         yield q, sorted((round(s, 12), i) for s, i in near)[:k]
 
 
-@pytest.mark.parametrize("leaf_rows, least", [(10_000, 1.0), (50, 0.9)])
-def test_recall(spark, leaf_rows, least):
+@pytest.mark.parametrize("leaf_rows, least, part", [(10_000, 1.0, 5_000), (50, 0.9, 5_000), (10_000, 1.0, 70)])
+def test_recall(spark, monkeypatch, leaf_rows, least, part):
+    monkeypatch.setattr(neighbours, "_LEAF_PART", part)
     rnd = np.random.default_rng(1)
     centres = rnd.normal(size=(20, 16))
     rows = [(i, (centres[i % 20] + rnd.normal(size=16) * 0.4).astype(np.float32).tolist(), 0) for i in range(2000)]
@@ -47,6 +51,22 @@ def test_recall_holds_with_many_leaves(spark):
     assert len(got) == len(want) and len(got & want) >= 0.9 * len(want)
 
 
+def test_vectors_that_nearly_coincide_pass_on_few_entries():
+    """Closer together than single precision can tell; some only differ in length."""
+    rnd = np.random.default_rng(4)
+    held = np.ones((300, 16)) + rnd.normal(size=(300, 16)) * 1e-9
+    held[::3] = np.arange(1, 101)[:, None]
+    ids = rnd.permutation(300)
+    found = neighbours._best(held, ids, np.full(300, -2.0), held, ids, ids, 6).to_pandas()
+    assert len(found) == 1800
+    added = lambda products: reduce(operator.add, products, 0.0)  # sum() would correct for rounding
+    norms = np.array([math.sqrt(added(x * x for x in v)) for v in held.tolist()])
+    for query in (0, 1, 2):
+        exact = [added(a * b for a, b in zip(held[query].tolist(), v)) / (norms[query] * norms[j]) for j, v in enumerate(held.tolist())]
+        want = sorted((-score, int(i)) for score, i in zip(exact, ids))[:6]
+        assert [(-r.score, r.least) for r in found[found["query"] == ids[query]].itertuples()] == want
+
+
 def test_few_and_no_vectors(spark):
     rows = [(0, [1.0, 0.0], 0), (10, [1.0, 1.0], 0), (20, None, 0)]
     few = spark.createDataFrame(rows, SCHEMA)
