@@ -15,11 +15,12 @@ from __future__ import annotations
 import os
 from collections import defaultdict
 from fractions import Fraction
-from itertools import accumulate
+from itertools import accumulate, chain
 from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ from mixline.workspace import new_location
 
 REST = "\0rest"  # sorts before all others
 _NO_SOURCE = "\1none"
-_WORD_CACHE = 600_000
+_WORD_CACHE = 1_500_000
 _BROADCAST_ROWS = 500_000
 _SIGNS = ".,;:!?%*#&$|"
 
@@ -44,7 +45,8 @@ class WordTokenizer:
 
     For byte-level tokenizers that lower-case, drop white space and part letters
     from signs: there a text's ids are those of its words in order, and signs
-    after a word stand alone.  The memory is emptied when it holds too many words.
+    after a word stand alone.  Texts are taken apart, looked up and put together
+    as arrays.  A full memory forgets the words it has not met for longest.
     """
 
     def __init__(self, path: str):
@@ -53,34 +55,60 @@ class WordTokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task on each core
         self.tokenizer = Tokenizer.from_file(path)
         self.letters = _byte_letters()
-        self.known: dict[str, bytes] = {"": b""}
-
-    def _learn(self, words: set[str]) -> None:
-        """Adds the ids of words; those of letters only skip the steps that leave them unchanged."""
-        rest, model = [], self.tokenizer.model
-        for word in words:
-            if word.isalpha() and (word.isascii() or word.islower() and is_normalized("NFC", word)):
-                letters = word.lower() if word.isascii() else "".join(map(self.letters.get, word.encode()))
-                self.known[word] = np.array([t.id for t in model.tokenize(letters)], "<u4").tobytes()
+        self.signs: dict[str, list[int]] = {"": []}
+        self.words = pa.array([], pa.large_string())
+        self.ids, self.sizes = np.zeros(0, np.uint32), np.zeros(0, np.int64)
+        self.met, self.batch = np.zeros(0, np.int64), 0
+
+    def _plain_ids(self, words: list[str]) -> list[list[int]]:
+        return [x.ids for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def _learn(self, words: pa.Array) -> None:
+        """Adds new words; those of letters, with signs after them or not, skip the steps that leave them unchanged."""
+        found, rest, tokenize = [], [], self.tokenizer.model.tokenize
+        for word in words.to_pylist():
+            core = word.rstrip(_SIGNS)
+            if core.isalpha() and (core.isascii() or core.islower() and is_normalized("NFC", core)):
+                letters = core.lower() if core.isascii() else "".join(map(self.letters.get, core.encode()))
+                signs = word[len(core) :]
+                if signs not in self.signs:
+                    self.signs[signs] = self._plain_ids([signs])[0]
+                found.append([t.id for t in tokenize(letters)] + self.signs[signs])
             else:
-                rest.append(word)
-        for word, encoding in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
-            self.known[word] = np.array(encoding.ids, "<u4").tobytes()
+                rest.append((len(found), word))
+                found.append([])
+        for (at, _), ids in zip(rest, self._plain_ids([word for _, word in rest])):
+            found[at] = ids
+        self.words = pa.concat_arrays([self.words, words])
+        self.sizes = np.concatenate([self.sizes, np.fromiter(map(len, found), np.int64, len(found))])
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32)])
+        self.met = np.concatenate([self.met, np.full(len(found), self.batch)])
+
+    def _forget(self) -> None:
+        kept = self.met > np.median(self.met)
+        self.ids = self.ids[np.repeat(kept, self.sizes)]
+        self.words, self.sizes, self.met = self.words.filter(pa.array(kept)), self.sizes[kept], self.met[kept]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text; of a null text none."""
-        if len(self.known) > _WORD_CACHE:
-            self.known = {"": b""}
-        words = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        new = {w for ws in words for w in ws}.difference(self.known)
-        parted = {}
-        for word in new:
-            core = word.rstrip(_SIGNS)
-            parted[word] = (core, word[len(core) :]) if core and core[-1].isalnum() else (word, "")
-        self._learn({part for parts in parted.values() for part in parts}.difference(self.known))
-        for word, (core, signs) in parted.items():
-            self.known[word] = self.known[core] + self.known[signs]
-        return [b"".join(map(self.known.__getitem__, ws)) for ws in words]
+        if len(self.words) > _WORD_CACHE:
+            self._forget()
+        self.batch += 1
+        texts = pa.array([t or "" for t in texts], pa.large_string())
+        words = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        coded = words.flatten().dictionary_encode()
+        known = pc.index_in(coded.dictionary, value_set=self.words)
+        new = known.is_null()
+        at = known.fill_null(0).to_numpy().astype(np.int64)
+        at[new.to_numpy(zero_copy_only=False)] = len(self.words) + np.arange(known.null_count)
+        self._learn(coded.dictionary.filter(new))
+        self.met[at] = self.batch
+        starts, which = np.cumsum(self.sizes) - self.sizes, at[coded.indices.to_numpy()]
+        counts = self.sizes[which]
+        ends = np.concatenate([[0], np.cumsum(counts)])
+        found = self.ids[np.arange(ends[-1]) + np.repeat(starts[which] - ends[:-1], counts)].astype("<u4")
+        bounds = ends[words.offsets.to_numpy()].tolist()
+        return [found[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]
 
 
 _tokenizers: dict[str, WordTokenizer] = {}
@@ -97,7 +125,8 @@ class Mixture:
     """How many tokens each queue has given after any number of windows.
 
     ``totals`` are the queues' tokens and ``weights`` their wanted proportions.
-    A queue that runs dry leaves its share to the others.
+    A queue that runs dry leaves its share to the others.  Queues of weight 0 come
+    after all others, by their sizes.
     """
 
     def __init__(self, totals: dict[str, int], weights: dict[str, float], window: int):
@@ -107,10 +136,12 @@ class Mixture:
         wanted = {q: Fraction(weights[q]).limit_denominator(10**12) for q in self.queues}
         given, clock = {q: Fraction(0) for q in self.queues}, Fraction(0)
         while active := [q for q in self.queues if given[q] < totals[q]]:
+            if not any(wanted[q] for q in active):
+                wanted |= {q: Fraction(totals[q]) for q in active}
             whole = sum(wanted[q] for q in active)
             share = {q: wanted[q] / whole if q in active else Fraction(0) for q in self.queues}
             self.phases.append((clock, list(given.values()), list(share.values())))
-            lasts = min((totals[q] - given[q]) / share[q] for q in active)
+            lasts = min((totals[q] - given[q]) / share[q] for q in active if share[q])
             given = {q: given[q] + share[q] * lasts for q in self.queues}
             clock += lasts
         self.lines = [self._lines(*phase) for phase in self.phases]
@@ -273,8 +304,8 @@ def pack(
         encoder, part, queued = word_tokenizer(tokenizer_path), TaskContext.get().partitionId(), defaultdict(int)
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                some = batch.slice(at, 500).to_pydict()
+            for at in range(0, batch.num_rows, 2000):
+                some = batch.slice(at, 2000).to_pydict()
                 ids = [x + end for x in encoder.encode(some["text"])]
                 queues = [_NO_SOURCE if s is None else s for s in some["source"]]
                 before = []

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from mixline.llm import packing
 from mixline.llm.packing import REST, Mixture, Turns, pack
 
 PATH = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
@@ -40,6 +41,20 @@ def test_a_dry_queue_leaves_its_share_to_the_others():
     assert mix.taken(1, 7) == 4000
 
 
+def test_sources_without_weight_come_last():
+    mix = Mixture({"a": 3_000, "b": 1_000, "c": 2_000}, {"a": 1.0, "b": 0, "c": 0}, 1000)
+    assert [[mix.taken(k, w) for k in range(3)] for w in (3, 6)] == [[3000, 0, 0], [3000, 1000, 2000]]
+    assert [p[:2] for p in mix.pieces("b", 0, 10)] == [(3, 0)]
+
+
+def test_forgotten_words_are_learnt_again(monkeypatch):
+    monkeypatch.setattr(packing, "_WORD_CACHE", 6)
+    encoder, plain = packing.WordTokenizer(PATH), packing.WordTokenizer(PATH)
+    texts = [f"word{i % 7} again, {chr(97 + i % 9)}b. x{i % 4}" for i in range(60)]
+    assert [encoder.encode([t])[0] for t in texts] == plain.encode(texts)
+    assert len(encoder.words) < len(plain.words)
+
+
 @pytest.mark.parametrize("weights", [None, {"web": 0.6, "book": 0.4}])
 def test_pack_keeps_the_ids_of_the_plain_tokenizer(spark, weights):
     from tokenizers import Tokenizer
