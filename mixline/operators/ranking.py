@@ -195,3 +195,54 @@ def lead_within(
         .drop("_slice", "_last", "_next_first")
     )
     return small.unionByName(stitched)
+
+
+def _slices(df: DataFrame, parts: list[str], order: list, slices: int) -> DataFrame:
+    """``df`` range-partitioned on its ordering and stored, so that each row's ``_slice`` is fixed."""
+    keys = [F.asc_nulls_last(p) for p in parts]
+    return cut_lineage(df.repartitionByRange(slices, *keys, *order).withColumn("_slice", F.spark_partition_id()))
+
+
+def running_max(
+    df: DataFrame, parts: list[str], order_cols: list[str], value: str, out: str, with_current: bool = False,
+    rows_per_slice: int = ROWS_PER_BUCKET,
+) -> DataFrame:
+    """Add ``out``: the greatest ``value`` of all earlier rows within ``parts``, and of the row itself on request.
+
+    Groups of more than ``rows_per_slice`` rows are cut into slices of the
+    ordering; a slice starts from the greatest value of those before it.
+    """
+    order = [F.asc_nulls_last(c) for c in order_cols]
+    frame = lambda *keys: Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0 if with_current else -1)
+    sizes = partition_sizes(df, parts, rows_per_slice)
+    if not sizes:
+        return df.withColumn(out, F.max(value).over(frame(*parts)))
+    keys = df.sparkSession.createDataFrame(list(sizes), ", ".join(f"`{p}` {t}" for p, t in df.select(*parts).dtypes))
+    small = join_null_safe(df, keys, parts, "left_anti", small=True).withColumn(out, F.max(value).over(frame(*parts)))
+    large = join_null_safe(df, keys, parts, "left_semi", small=True)
+    sliced = _slices(large, parts, order, sum(math.ceil(n / rows_per_slice) for n in sizes.values()))
+    earlier = Window.partitionBy(*parts).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    before = sliced.groupBy(*parts, "_slice").agg(F.max(value).alias("_most"))
+    before = before.select(*parts, "_slice", F.max("_most").over(earlier).alias("_before"))
+    found = join_null_safe(sliced, before, [*parts, "_slice"], small=True)
+    found = found.withColumn(out, F.greatest(F.max(value).over(frame(*parts, "_slice")), "_before"))
+    return small.unionByName(found.drop("_slice", "_before"))
+
+
+def cumulate(df: DataFrame, order: list, value: str, position: str, total: str, rows_per_slice: int = ROWS_PER_BUCKET) -> DataFrame:
+    """Number all rows from 1 in ``order``, and add ``value`` up over them, the row itself included.
+
+    ``order`` must leave no ties.  The table is cut into slices of the ordering,
+    each of which starts from the count and the sum of those before it.
+    """
+    sliced = _slices(df, [], order, math.ceil(df.count() / rows_per_slice) or 1)
+    earlier = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)  # one row for each slice
+    before = sliced.groupBy("_slice").agg(F.count(F.lit(1)).alias("n"), F.sum(value).alias("sum")).select(
+        "_slice", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("_n"), F.sum("sum").over(earlier).alias("_sum")
+    )
+    within = Window.partitionBy("_slice").orderBy(*order)
+    so_far = F.sum(value).over(within.rowsBetween(Window.unboundedPreceding, 0))
+    return sliced.join(F.broadcast(before), "_slice").withColumns({
+        position: F.row_number().over(within) + F.col("_n"),
+        total: so_far + F.coalesce("_sum", F.lit(0)),
+    }).drop("_slice", "_n", "_sum")

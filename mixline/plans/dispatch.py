@@ -127,3 +127,13 @@ def site_nearest_plant(spark: SparkSession, data_dir: str) -> DataFrame:
 def plant_leg_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per plant, day and file date: mean minutes of the outbound, waiting, pouring and return legs."""
     return fleet.plant_leg_times(loaded_dispatches(spark, data_dir))
+
+
+def truck_shifts(spark: SparkSession, data_dir: str, pause: int = 240) -> DataFrame:
+    """Each truck's working shifts, over midnight too, with the time spent under way."""
+    return fleet.truck_shifts(_distinct_tickets(spark, data_dir), pause)
+
+
+def plant_cycle_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per plant: the day on which the truck cycle time changed most, and by how much."""
+    return fleet.plant_cycle_shift(ops.truck_cycles(loaded_dispatches(spark, data_dir)))
