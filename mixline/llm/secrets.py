@@ -26,6 +26,8 @@ CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+"
 _NAMES = ("passw", "secret", "token", "key")
 _ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
 _SIZE = len(_ALPHABET) + 1
+#: Of so many words, one is joined in each of the ways that samples show; the others stay single.
+_STYLE_EVERY = 8
 
 
 def _codes(value: Column) -> Column:
@@ -97,7 +99,7 @@ _SPANS = "array<struct<start:int,kind:int,end:int,value:string>>"
 
 
 def scan_secrets(
-    docs: DataFrame, ratios: list[float], least_score: float = 0.5, text_col: str = "text"
+    docs: DataFrame, ratios: list[float], least_score: float = 1.5, text_col: str = "text"
 ) -> DataFrame:
     """``docs`` with ``secrets``: spans (``start``, ``kind``, ``end``, ``value``) in code points, end exclusive.
 
@@ -143,12 +145,31 @@ def redact_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
 def labelled_strings(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Samples for `train_markov` out of all texts; copies of a text count once.
 
-    Random ones are hashes of texts, in base 64 and in hexadecimal digits; ordinary
-    ones are words of 8 letters or more.
+    Random ones are hashes of texts, in base 64 and in hexadecimal digits.  Ordinary
+    ones are words of 8 letters or more, most of them joined the ways that programs
+    and addresses join words (``read_table-2``, ``readTable``, ``READ_TABLE``,
+    ``read/2021/03/02/table``), and rule lines.
     """
     texts = docs.select(F.coalesce(F.col(text_col), F.lit("")).alias("text")).distinct()
     digest = F.sha2("text", 256)
     labelled = lambda value, is_random: F.struct(value.alias("value"), F.lit(is_random).alias("is_random"))
     random = F.array(labelled(digest, True), labelled(F.base64(F.unhex(digest)), True))
-    words = F.regexp_extract_all("text", F.lit(r"\b[A-Za-z][A-Za-z_-]{7,}\b"), F.lit(0))
-    return texts.select(F.inline(F.concat(random, F.transform(words, lambda w: labelled(w, False)))))
+    texts = texts.withColumn("words", F.regexp_extract_all("text", F.lit(r"\b[A-Za-z][A-Za-z_-]{7,}\b"), F.lit(0)))
+    day = lambda w: F.date_format(F.date_add(F.lit("1990-01-01").cast("date"), F.pmod(F.xxhash64(w), F.lit(15000)).cast("int")), "yyyy/MM/dd")
+    number = lambda w: F.pmod(F.xxhash64(w), F.lit(100)).cast("string")
+    halves = lambda w: (F.substr(w, F.lit(1), F.lit(4)), F.substr(w, F.lit(5)))  # two short words out of a long one
+    styles = [
+        lambda w: F.concat_ws("_", *halves(w), F.concat_ws("-", F.lower(w), number(w))),
+        lambda w: F.concat(F.lower(halves(w)[0]), F.initcap(halves(w)[1]), F.initcap(w)),
+        lambda w: F.upper(F.concat_ws("_", *halves(w), number(w))),
+        lambda w: F.concat_ws("/", halves(w)[0], day(w), F.concat(halves(w)[1], number(w))),
+    ]
+
+    def joined(word: Column, place: Column) -> Column:
+        styled = word
+        for k, style in enumerate(styles):
+            styled = F.when(place % _STYLE_EVERY == k, style(word)).otherwise(styled)
+        return labelled(styled, False)
+
+    lines = F.array(*[labelled(F.lit(sign * 20), False) for sign in "=-_/+"])
+    return texts.select(F.inline(F.concat(random, lines, F.transform("words", joined))))
