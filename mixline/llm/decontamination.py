@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from mixline.workspace import cut_lineage
 
-#: Words of a window that count (1) and that are ignored (0).
-MASKS = ("11011011", "11100111")
+#: Words of a window that count (1) and that are ignored (0).  Together these meet every passage of 13 words
+#: with 2 replaced and of 15 with 3, wherever the replaced words stand.
+MASKS = ("11011011", "11100111", "1100001011")
 _BROADCAST_ROWS = 1_000_000
 _AROUND = 4
 
@@ -31,8 +32,9 @@ def words_of(text: Column) -> Column:
 
 
 def _seed(hashes: str, number: int, mask: str, at: Column) -> Column:
-    """A hash of the words that a mask counts from place ``at`` on."""
-    return F.xxhash64(F.lit(number), *(F.get(hashes, at + i) for i, c in enumerate(mask) if c == "1"))
+    """A hash of the words that a mask counts from place ``at`` on; null where the mask reaches over the end."""
+    seed = F.xxhash64(F.lit(number), *(F.get(hashes, at + i) for i, c in enumerate(mask) if c == "1"))
+    return F.when(F.get(hashes, at + len(mask) - 1).isNotNull(), seed)
 
 
 def find_benchmark_passages(
@@ -53,10 +55,10 @@ def find_benchmark_passages(
     where the item starts, going by its longest part (below 0, if its start is
     missing), and ``overlap`` the share of all the item's words that were found.
 
-    Passages with fewer words than a mask can't be told from chance and are never
+    Passages with fewer words than the shortest mask can't be told from chance and are never
     found.  Null texts hold nothing; repeated documents are reported once for each id.
     """
-    width = max(map(len, masks))
+    width = min(map(len, masks))
 
     def hashed(rows: DataFrame, name: str, column: str) -> DataFrame:
         rows = rows.select(F.col(column).alias(name), words_of(F.col(text_col)).alias("words"))

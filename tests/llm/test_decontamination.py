@@ -1,6 +1,7 @@
 """Benchmark passages are found with words replaced, and other texts are left alone."""
 
 import random
+from itertools import combinations
 
 from mixline.llm.decontamination import find_benchmark_passages
 
@@ -50,3 +51,16 @@ def test_parts_of_items_and_shifted_words(spark):
     benchmark = spark.createDataFrame([(0, " ".join(long)), (1, " ".join(short))], "item_id long, text string")
     found = {r.doc_id: (r.item_id, r["at"], round(r.overlap, 6)) for r in find_benchmark_passages(docs, benchmark).collect()}
     assert found == {i: (item, at, round(share, 6)) for i, (_, item, at, share) in texts.items() if share}
+
+
+def test_short_passages_with_any_words_replaced(spark):
+    """Each way to replace 2 words of 13 or 3 of 15, between words of no item."""
+    rows = []
+    for item, (size, replaced) in enumerate([(13, 2), (15, 3)]):
+        for places in combinations(range(size), replaced):
+            words = [f"x{i}" if i in places else f"{item}w{i}" for i in range(size)]
+            rows.append((len(rows), item, " ".join(["before", *words, "after"])))
+    docs = spark.createDataFrame(rows, "doc_id long, item long, text string")
+    items = [(item, " ".join(f"{item}w{i}" for i in range(size))) for item, size in enumerate([13, 15])]
+    found = find_benchmark_passages(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id, r["at"]) for r in found} == {(i, item, 1) for i, item, _ in rows}
