@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import math
+from collections import Counter, defaultdict
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -66,15 +67,22 @@ def used_calls(value: object) -> set[str]:
 
 def topological_order(names: list[str], uses: list[set[str]]) -> list[int]:
     """Places of calls so that each comes after those it uses; otherwise as given.  Circles keep their order, last."""
-    left, done, out = list(range(len(names))), set(), []
-    while left:
-        ready = [i for i in left if not (uses[i] & {names[j] for j in left if j != i})]
-        if not ready:
-            return out + left
+    copies, users = Counter(names), defaultdict(list)
+    waits = [sum(copies[u] for u in used) - (name in used) for name, used in zip(names, uses)]
+    for i, used in enumerate(uses):
+        for name in used:
+            users[name].append(i)
+    out, ready = [], [i for i, n in enumerate(waits) if not n]
+    while ready:
         out += ready
-        done.update(ready)
-        left = [i for i in left if i not in done]
-    return out
+        freed = []
+        for done in ready:
+            for i in users[names[done]]:
+                waits[i] -= i != done
+                if i != done and not waits[i]:
+                    freed.append(i)
+        ready = sorted(freed)
+    return out + [i for i, n in enumerate(waits) if n]
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dict]) -> DataFrame:
@@ -110,7 +118,7 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dic
                         call = call or {"id": None, "name": None, "arguments": None}
                         try:
                             value = json.loads(call["arguments"] or "{}")
-                            canonical_json(value)
+                            canonical_json(value).encode()  # half of a surrogate pair is no text
                             wrong = schema_errors(value, schemas[call["name"]]) if call["name"] in schemas else ["unknown tool"]
                         except (ValueError, RecursionError):
                             value, wrong = None, ["arguments are not valid JSON"]

@@ -39,6 +39,9 @@ def test_linking(spark):
 def test_order_and_json():
     assert topological_order(["a", "b", "c"], [{"c"}, set(), {"b"}]) == [1, 2, 0]
     assert topological_order(["a", "b", "c"], [{"b"}, {"a"}, {"elsewhere"}]) == [2, 0, 1]
+    assert topological_order(["a", "a", "b"], [{"a"}, set(), {"a"}]) == [1, 0, 2]
+    chain = [str(i) for i in range(20_000)]
+    assert topological_order(chain, [{str(i + 1)} for i in range(20_000)]) == list(range(20_000))[::-1]
     value = {"b": [1.0, True, None, "é"], "a": {"z": 0.5, "y": -0.0}}
     assert canonical_json(value) == '{"a":{"y":0,"z":0.5},"b":[1,true,null,"é"]}'
     assert json.loads(canonical_json(value)) == value
@@ -46,3 +49,9 @@ def test_order_and_json():
         canonical_json(float("nan"))
     assert schema_errors([1, True], {"type": "array", "items": {"type": "integer"}}) == ["$[1]: not of type integer"]
     assert schema_errors({"x": 1}, {"additionalProperties": False, "enum": [3]}) == ["$: not an allowed value", "$.x: unknown"]
+
+
+def test_half_a_surrogate_pair_is_reported(spark):
+    calls = [(1, 0, [("x", "add", '{"a": 1, "b": {"c": "\\ud800"}}')], "-")]
+    found = link_tool_calls(spark.createDataFrame(calls, CALLS), spark.createDataFrame([], RESULTS), SCHEMAS).collect()
+    assert [r.errors for r in found] == [["arguments are not valid JSON"]]
