@@ -96,32 +96,39 @@ def prefix_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.
 
 
 def changes(
-    data: np.ndarray, bounds: np.ndarray, seen: np.ndarray, logs: np.ndarray, cuts: list[bytes],
+    data: np.ndarray, bounds: np.ndarray, seen: np.ndarray, logs: np.ndarray, words: int,
     depth: int, least_seen: int, least_gain: float, weight: float,
 ) -> np.ndarray:
-    """How much the contexts within each word change its log10 probability.
+    """How much the contexts within each of the first ``words`` words change its log10 probability.
 
-    ``logs`` is what the tree gives for each byte.  Contexts that ``cuts`` start
-    with are not used.
+    ``logs`` is what the tree gives for each byte.  What follows the first words
+    are branches: a context and one byte after it, ``seen`` as often as in the
+    whole vocabulary.  They replace what the first words tell of these contexts.
     """
     place, before, upto = prefix_hashes(data, bounds)
-    reached = np.flatnonzero(place >= depth)
-    _, first, pair = np.unique(upto[reached], return_index=True, return_inverse=True)
-    counts = np.bincount(pair, np.repeat(seen, np.diff(bounds))[reached], len(first))
-    parent = 10.0 ** logs[reached[first]].astype(np.float64)
-    contexts, owner = np.unique(before[reached[first]], return_inverse=True)
+    own = np.arange(len(data)) < bounds[words]
+    reached = np.flatnonzero(own & (place >= depth))
+    branches = bounds[words + 1 :] - 1
+    counted = np.append(reached[~np.isin(before[reached], before[branches])], branches)
+    pairs, first, pair = np.unique(upto[counted], return_index=True, return_inverse=True)
+    counts = np.bincount(pair, np.repeat(seen, np.diff(bounds))[counted], len(first))
+    parent = 10.0 ** logs[counted[first]].astype(np.float64)
+    contexts, owner = np.unique(before[counted[first]], return_inverse=True)
     total = np.bincount(owner, counts, len(contexts))
     ratio = (counts / parent + weight) / (total + weight)[owner]
     # Bytes that never follow keep the tree's distribution, scaled down.
     left = np.maximum(1 - np.bincount(owner, parent, len(contexts)), 0) * weight / (total + weight)
     gain = total * (np.bincount(owner, ratio * parent * np.log(ratio), len(contexts)) + left * np.log(weight / (total + weight)))
     keep = (total >= least_seen) & (gain >= least_gain)
-    if cuts:
-        sizes = np.append(0, np.cumsum([len(c) for c in cuts]))
-        keep &= ~np.isin(contexts, prefix_hashes(np.frombuffer(b"".join(cuts), np.uint8), sizes)[2])
-    change = np.zeros(len(data))
-    change[reached] = np.where(keep[owner], np.log10(ratio), 0.0)[pair]
-    return sums(change, bounds)
+    change = np.zeros(bounds[words])
+    change[reached] = np.where(keep[owner], np.log10(ratio), 0.0)[np.searchsorted(pairs, upto[reached])]
+    return sums(change, bounds[: words + 1])
+
+
+def _common(words: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """How many bytes at the start of each word are those of the other one."""
+    a, b = (x.view(np.uint8).reshape(len(x), -1) for x in (words, others))
+    return np.logical_and.accumulate((a == b) & (a > 0), axis=1).sum(axis=1)
 
 
 def weigh_words(
@@ -136,7 +143,8 @@ def weigh_words(
     Words are dealt in the order of their spelling to parts of about
     ``part_bytes``, so nearly all contexts have their words in one part, and a
     frequent beginning takes several.  The few contexts that a cut between parts
-    runs through are left to the tree.
+    runs through are counted over all parts first, so the result does not depend
+    on the cuts.
     """
     spark = counted.sparkSession
     path = new_location(spark, "vocabulary")
@@ -146,28 +154,45 @@ def weigh_words(
     sample = counted.orderBy(F.xxhash64("word"), "word").limit(30 * parts).select("spelling").collect() if parts > 1 else []
     sample = sorted(bytes(r.spelling) for r in sample)
     sizes = np.cumsum([len(w) for w in sample])
-    cuts = sorted({sample[np.searchsorted(sizes, sizes[-1] * k / parts)] for k in range(1, parts)})
+    cuts = sorted({b""} | {sample[np.searchsorted(sizes, sizes[-1] * k / parts)] for k in range(1, parts)})
+
+    edges = np.array(cuts, f"S{REACH + 1}")
 
     def deal(batches):
-        edges = np.array(cuts, f"S{REACH + 1}")
         for batch in batches:
-            spelled = np.array(batch.column("spelling").to_pylist(), f"S{REACH + 1}")
-            part = np.searchsorted(edges, spelled, "right") if cuts else np.zeros(len(spelled), np.int64)
-            yield batch.append_column("part", pa.array(part.astype(np.int32)))
+            spelled = np.array(batch.column("spelling").to_pylist(), edges.dtype)
+            yield batch.append_column("part", pa.array(np.searchsorted(edges, spelled, "right").astype(np.int32)))
 
-    def weigh(key, table):
-        part = key[0].as_py()
-        spelled = table.column("spelling").combine_chunks().cast(pa.large_binary())
+    def branch(batches):
+        """Each context that a word shares with a cut next to it, with the byte that follows in the word."""
+        for batch in batches:
+            spelled = np.array(batch.column("spelling").to_pylist(), edges.dtype)
+            seen = batch.column("seen").to_numpy()
+            part = np.searchsorted(edges, spelled, "right")
+            shared = np.maximum(*(_common(spelled, edges[np.clip(part - k, 0, len(edges) - 1)]) for k in (0, 1)))
+            shared = np.minimum(shared, np.char.str_len(spelled) - 1)
+            for size in range(tree.depth, shared.max(initial=0) + 1):
+                found, at = np.unique(spelled[shared >= size].astype(f"S{size + 1}"), return_inverse=True)
+                counts = np.bincount(at, seen[shared >= size], len(found)).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(found.tolist(), pa.binary()), pa.array(counts)], ["spelling", "seen"])
+
+    def weigh(key, table, branches):
+        spelled = [t.column("spelling").combine_chunks().cast(pa.large_binary()) for t in (table, branches)]
+        spelled = pa.concat_arrays(spelled)
         _, offsets, data = spelled.buffers()
         bounds = np.frombuffer(offsets, np.int64)[spelled.offset : spelled.offset + len(spelled) + 1]
         data = np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]] if data else np.zeros(0, np.uint8)
         bounds = bounds - bounds[0]
-        seen = table.column("seen").to_numpy()
+        seen = np.append(table.column("seen").to_numpy(), branches.column("seen").to_numpy())
         change = changes(
-            data, bounds, seen, tree.byte_logs(data, bounds), cuts[max(part - 1, 0) : part + 1],
-            tree.depth, least_seen, least_gain, weight,
+            data, bounds, seen, tree.byte_logs(data, bounds), len(table), tree.depth, least_seen, least_gain, weight
         )
         return pa.table({"word": table.column("word"), "seen": table.column("seen"), "change": change})
 
     dealt = counted.mapInArrow(deal, "word long, spelling binary, seen long, part int")
-    return dealt.groupBy("part").applyInArrow(weigh, "word long, seen long, change double")
+    cut_through = {(k + side, c[:n]) for k, c in enumerate(cuts) for side in (0, 1) for n in range(tree.depth, len(c) + 1)}
+    cut_through = spark.createDataFrame(sorted(cut_through), "part int, context binary")
+    branches = counted.mapInArrow(branch, "spelling binary, seen long").groupBy("spelling").agg(F.sum("seen").alias("seen"))
+    branches = branches.withColumn("context", F.expr("substring(spelling, 1, length(spelling) - 1)"))
+    branches = branches.join(cut_through, "context").select("part", "spelling", "seen")
+    return dealt.groupBy("part").cogroup(branches.groupBy("part")).applyInArrow(weigh, "word long, seen long, change double")

@@ -71,8 +71,7 @@ def test_changes_match_plain_counts(spark, part_bytes):
         s = every[hashes[key]]
         assert r.seen == seen[hashes[key]]
         differ += abs(r.change - sum(factor[s[: i + 1]] for i in range(3, len(s)))) > 1e-4
-    # Only contexts that a cut between parts runs through are left out.
-    assert differ == 0 if part_bytes > 10**6 else differ < len(found)
+    assert differ == 0  # also where a cut between parts runs through contexts
 
 
 def test_rare_words_seen_twice_are_likelier_and_clashing_columns_are_replaced(spark):
