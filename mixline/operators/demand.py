@@ -72,15 +72,20 @@ def _sorted_list(c: Column, max_len: int | None = None) -> Column:
     return F.substring(joined, 1, max_len) if max_len else joined
 
 
+def _distinct(c: str) -> Column:
+    """An exact distinct count from the values of a day group; unlike ``count_distinct`` it does not multiply the rows."""
+    return F.size(F.collect_set(c)).cast("bigint")
+
+
 def aggregate_daily(enriched: DataFrame) -> DataFrame:
     """Counts, distinct counts, volumes, fulfilment buckets, leg means and footprint per day group."""
     n = F.count(F.lit(1))
     return enriched.groupBy(*DAY_KEYS).agg(
         n.alias("total_pedidos_dia"),
-        F.count_distinct("order_code").alias("ordenes_unicas_dia"),
-        F.count_distinct("co_obr").alias("obras_dia"),
-        F.count_distinct("prod_code").alias("productos_diferentes_dia"),
-        F.count_distinct("proj_code").alias("proyectos_diferentes_dia"),
+        _distinct("order_code").alias("ordenes_unicas_dia"),
+        _distinct("co_obr").alias("obras_dia"),
+        _distinct("prod_code").alias("productos_diferentes_dia"),
+        _distinct("proj_code").alias("proyectos_diferentes_dia"),
         F.sum("q_ord").alias("volumen_pedido_dia"),
         F.sum("q_del").alias("volumen_entregado_dia"),
         F.avg("q_ord").alias("m_ord"),

@@ -124,3 +124,13 @@ def test_latest_month_adds_up_spellings(months):
     both = latest_month(months).where(F.col("cust_code") == "two names").first()
     assert (both.volumen_pedido_mes, both.eficiencia_entrega_mes_pct, both.tasa_cumplimiento_completo_mes_pct) == (120, 75, 50)
     assert latest_month(months).where("cust_code = 'grows'").first().volumen_pedido_mes == 120
+
+
+def test_distinct_counts_do_not_multiply_rows(spark):
+    codes = [(1, "a", 5, None), (1, "b", 5, None), (None, "b", 6, 7), (2, None, 5, 7)]
+    names = ("order_code", "co_obr", "prod_code", "proj_code")
+    lines = _lines(spark, [{"cust_code": "c"} | dict(zip(names, row)) for row in codes])
+    daily = demand.aggregate_daily(demand.enrich_lines(lines))
+    assert "Expand" not in daily._jdf.queryExecution().optimizedPlan().toString()
+    found = daily.select("ordenes_unicas_dia", "obras_dia", "productos_diferentes_dia", "proyectos_diferentes_dia").first()
+    assert tuple(found) == (2, 2, 2, 1)
