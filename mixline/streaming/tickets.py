@@ -53,7 +53,8 @@ def merge_by_key(updates: DataFrame, table_path: str, keys: list[str], part: str
     Only partitions holding updated keys are rewritten: their current rows
     without the updated keys, plus the updates.  The merged partitions are
     checkpointed to the shared folder first, so the write never reads the
-    files it replaces.
+    files it replaces.  The rows of a partition are gathered, so that not every
+    task writes a file to each partition.
     """
     spark = updates.sparkSession
     updates = cut_lineage(updates)
@@ -61,9 +62,9 @@ def merge_by_key(updates: DataFrame, table_path: str, keys: list[str], part: str
         parts = updates.select(part).distinct()
         current = spark.read.schema(updates.schema).parquet(table_path).join(F.broadcast(parts), part, "left_semi")
         kept = join_null_safe(current, updates.select(*keys), keys, "left_anti")
-        merged = cut_lineage(kept.unionByName(updates))
+        merged = cut_lineage(kept.unionByName(updates).repartition(part))
     else:
-        merged = updates
+        merged = updates.repartition(part)
     merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(table_path)
 
 

@@ -52,3 +52,13 @@ def test_ninety_five_percent_is_in_full(spark, delivered, in_full):
         "*", F.lit(1).alias("total_despachos"), F.col("start_time").alias("planned_delivery_time"), F.col("on_job_time").alias("actual_delivery_time")
     )
     assert otif_from_totals(totals).first().is_otif is in_full
+
+
+def test_merged_partitions_are_not_split_over_tasks(spark, tmp_path):
+    path = str(tmp_path / "merged")
+    rows = spark.range(0, 400, 1, 8).selectExpr("id AS k", "id % 5 AS day", "1 AS v")
+    for value in (1, 2):
+        merge_by_key(rows.withColumn("v", F.lit(value)), path, ["k"], "day")
+        table = spark.read.parquet(path)
+        assert len(table.inputFiles()) == 5
+        assert table.where(F.col("v") == value).count() == table.count() == 400
