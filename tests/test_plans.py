@@ -45,3 +45,8 @@ def test_file_date_filter_prunes_partitions(spark, sf001):
     df = loaded_orders(spark, sf001).where(F.col("file_date") == F.lit("2020-06-01").cast("date"))
     plan = _plan(df)
     assert "PartitionFilters: [isnotnull(file_date" in plan
+
+
+def test_shared_tickets_keep_only_columns_that_are_read(spark, sf001):
+    assert set(dispatch.truck_shifts(spark, sf001).columns) >= {"truck_code", "inicio"}
+    assert sorted(dispatch._distinct_tickets(spark, sf001).columns) == sorted(dispatch.ops.TICKET_COLUMNS)
