@@ -26,6 +26,7 @@ DAY_KEYS = (
     "cust_code", "no_cli", "fecha_pedido", "mes_pedido", "trimestre_pedido", "ano_pedido",
     "zona_geografica_obra", "cuadrante_obra", "anillo_distancia_obra", "densidad_urbana_obra",
 )
+MONTH_ZONE = ("cust_code", "zona_geografica_obra", "mes_pedido")
 WEEKDAYS = ("Domingo", "Lunes", "Martes", "Miércoles", "Jueves", "Viernes", "Sábado")
 
 
@@ -80,7 +81,9 @@ def _distinct(c: str) -> Column:
 def aggregate_daily(enriched: DataFrame) -> DataFrame:
     """Counts, distinct counts, volumes, fulfilment buckets, leg means and footprint per day group."""
     n = F.count(F.lit(1))
-    return enriched.groupBy(*DAY_KEYS).agg(
+    # A group has few lines, so the lines are shuffled as they are: partial sets and sums would be larger.
+    # Shuffled by the month's keys, the groups need no other shuffle for the month's running totals.
+    return enriched.repartition(*MONTH_ZONE).groupBy(*DAY_KEYS).agg(
         n.alias("total_pedidos_dia"),
         _distinct("order_code").alias("ordenes_unicas_dia"),
         _distinct("co_obr").alias("obras_dia"),
@@ -115,10 +118,25 @@ def aggregate_daily(enriched: DataFrame) -> DataFrame:
     )
 
 
+def with_month_totals(groups: DataFrame) -> DataFrame:
+    """Add each customer's running lines and volume within a zone and month."""
+    month_zone = (
+        Window.partitionBy(*MONTH_ZONE)
+        .orderBy("fecha_pedido", "no_cli", "cuadrante_obra", "anillo_distancia_obra", "densidad_urbana_obra")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    return groups.withColumns(
+        {
+            "pedidos_acumulados_mes_zona": F.sum("total_pedidos_dia").over(month_zone),
+            "volumen_acumulado_mes_zona": F.sum("volumen_pedido_dia").over(month_zone),
+        }
+    )
+
+
 def daily_demand(lines: DataFrame, city: geo.CityModel = geo.DEFAULT_CITY) -> DataFrame:
     """The 68-column daily demand dataset per customer, name, day, zone, quadrant, ring and density."""
     # Stored once: the ranking below sizes its zone-day groups before ranking them.
-    g = cut_lineage(aggregate_daily(enrich_lines(lines, city)))
+    g = cut_lineage(with_month_totals(aggregate_daily(enrich_lines(lines, city))))
     n = F.col("total_pedidos_dia")
     # Without both coordinates there is no rectangle around the day's sites.
     has_geo = F.col("lat_avg").isNotNull() & F.col("lon_avg").isNotNull()
@@ -142,11 +160,6 @@ def daily_demand(lines: DataFrame, city: geo.CityModel = geo.DEFAULT_CITY) -> Da
             .otherwise(F.lit(0).cast("decimal(20,2)")),
         }
     )
-    month_zone = (
-        Window.partitionBy("cust_code", "zona_geografica_obra", "mes_pedido")
-        .orderBy("fecha_pedido", "no_cli", "cuadrante_obra", "anillo_distancia_obra", "densidad_urbana_obra")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
     zone_day = ["zona_geografica_obra", "fecha_pedido"]
     g = rank_within(g, zone_day, "volumen_pedido_dia",
                     ["cust_code", "no_cli", "cuadrante_obra", "anillo_distancia_obra", "densidad_urbana_obra"],
@@ -237,8 +250,7 @@ def daily_demand(lines: DataFrame, city: geo.CityModel = geo.DEFAULT_CITY) -> Da
         F.round(F.coalesce("sd_lon", F.lit(0.0)), 6).alias("dispersion_longitud"),
         F.col("area").alias("area_cobertura_aproximada_km2"),
         F.col("diag").alias("distancia_maxima_entre_obras_km"),
-        F.sum(n).over(month_zone).alias("pedidos_acumulados_mes_zona"),
-        F.sum("volumen_pedido_dia").over(month_zone).alias("volumen_acumulado_mes_zona"),
+        "pedidos_acumulados_mes_zona", "volumen_acumulado_mes_zona",
         "ranking_cliente_dia_zona",
         F.when(zone_total > 0, F.round(F.col("volumen_pedido_dia") * 100 / zone_total, 2))
         .alias("participacion_cliente_zona_dia_pct"),
@@ -287,7 +299,8 @@ def _distinct(c: str) -> Column:
 def monthly_demand(daily: DataFrame) -> DataFrame:
     """The 81-column monthly dataset: totals, rates, growth, trends, rankings, shares, modes and labels."""
     d = daily.withColumn("mes_numero", F.month("fecha_pedido"))
-    agg = d.groupBy(*MONTH_KEYS).agg(
+    # The calendar bounds a customer's month, so its days are shuffled as they are: partial modes would be larger.
+    agg = d.repartition(*MONTH_KEYS).groupBy(*MONTH_KEYS).agg(
         _distinct("fecha_pedido").alias("dias_activos_mes"),
         F.sum("total_pedidos_dia").alias("total_pedidos_mes"),
         F.sum("ordenes_unicas_dia").alias("total_ordenes_mes"),

@@ -134,3 +134,11 @@ def test_distinct_counts_do_not_multiply_rows(spark):
     assert "Expand" not in daily._jdf.queryExecution().optimizedPlan().toString()
     found = daily.select("ordenes_unicas_dia", "obras_dia", "productos_diferentes_dia", "proyectos_diferentes_dia").first()
     assert tuple(found) == (2, 2, 2, 1)
+
+
+def test_order_lines_are_shuffled_once_for_day_groups_and_running_totals(spark):
+    rows = [{"cust_code": "c", "order_date": dt.datetime(2020, 5, day), "order_qty": Decimal(5)} for day in (4, 4, 6)]
+    daily = demand.with_month_totals(demand.aggregate_daily(demand.enrich_lines(_lines(spark, rows))))
+    assert daily._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    found = daily.orderBy("fecha_pedido").select("pedidos_acumulados_mes_zona", "volumen_acumulado_mes_zona").collect()
+    assert [tuple(r) for r in found] == [(2, 10), (3, 15)]
