@@ -4,8 +4,9 @@ Pieces may arrive in any order and in any batches, and a file's outcome
 depends on all of its pieces and on the other files of its date.  So the
 stream does not append rows as they come; each micro-batch
 
-1. stages its rows under ``<staging>/batch_id=<n>/file_date=<d>`` (overwritten
-   on replay, so a batch re-run after a failure stages the same rows once), and
+1. types its rows, marks those with a cell that does not fit, and stages them
+   under ``<staging>/batch_id=<n>/file_date=<d>`` (overwritten on replay, so a
+   batch re-run after a failure stages the same rows once), and
 2. re-decides the file dates it touched from every staged row of those dates
    (reading only those date partitions of the staging),
    with the same rules as the batch loader, and replaces exactly those date
@@ -24,9 +25,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from mixline.sources.landing import file_date, read_landing_csv
+from mixline.sources.landing import file_date, misfit, read_landing_csv, typed_columns
 from mixline.sources.loader import (
-    clear_date, decide, file_stats, landing_pieces, rows_of_files, typed_rows, write_dates,
+    bronze_rows, clear_date, decide, file_stats, landing_pieces, rows_of_files, write_dates,
 )
 from mixline.sources.schemas import LandingSpec
 from mixline.workspace import table_exists
@@ -36,9 +37,14 @@ def raw_schema(spec: LandingSpec) -> str:
     return ", ".join(f"`{n}` string" for n in spec.names + ["source_file"])
 
 
+def staged_schema(spec: LandingSpec) -> str:
+    """Typed cells, so that a row is parsed once however often its date is settled again."""
+    return ", ".join(f"`{n}` {t}" for n, t in spec.columns) + ", source_file string, misfit boolean, file_date date"
+
+
 def staged_rows(spark: SparkSession, staging: str, spec: LandingSpec, dates: list) -> DataFrame:
     """Staged rows of the given file dates; the staging is partitioned by date, so only those are read."""
-    schema = raw_schema(spec) + ", batch_id int, file_date date"
+    schema = staged_schema(spec) + ", batch_id int"
     staged = spark.read.schema(schema).option("basePath", staging).parquet(staging)
     return staged.where(F.col("file_date").isin(list(dates))).drop("batch_id", "file_date")
 
@@ -49,10 +55,11 @@ def settle_dates(spark: SparkSession, staging: str, spec: LandingSpec, table_pat
     wanted = set(dates)
     pieces = [p for p in landing_pieces(staged, None, spec) if p[2] in wanted]
     nothing = spark.createDataFrame([], "file_date date, loaded_rows bigint")
-    outcomes = decide(file_stats(staged, pieces, spec, set()), nothing, spec).where(F.col("status") == "success")
+    outcomes = decide(file_stats(staged, pieces, spec, set(), F.col("misfit")), nothing, spec).where(F.col("status") == "success")
     winners = {r["file_date"]: r["file_path"] for r in outcomes.collect()}  # one row per date
     if winners:
-        write_dates(typed_rows(rows_of_files(staged, pieces, list(winners.values())), spec), table_path)
+        rows = rows_of_files(staged, pieces, list(winners.values()))
+        write_dates(bronze_rows(rows, spec, [F.col(n) for n in spec.names]), table_path)
     for d in dates:
         if d not in winners and table_exists(spark, table_path):
             clear_date(spark, table_path, spec, d)
@@ -97,9 +104,10 @@ def start_file_load(
             files = [r["path"] for r in batch.collect()]  # the file names of this micro-batch
             batch = read_landing_csv(spark, files, spec)
         target = f"{staging}/batch_id={batch_id}"
-        dated = batch.withColumn("file_date", file_date("source_file", spec.entity))
+        day = file_date("source_file", spec.entity).alias("file_date")
+        dated = batch.select(*typed_columns(spec), "source_file", misfit(spec).alias("misfit"), day)
         dated.write.mode("overwrite").partitionBy("file_date").parquet(target)
-        written = spark.read.schema(raw_schema(spec) + ", file_date date").parquet(target)
+        written = spark.read.schema(staged_schema(spec)).parquet(target)
         dates = [r["file_date"] for r in written.select("file_date").distinct().collect() if r["file_date"] is not None]
         if dates:
             settle_dates(spark, staging, spec, table_path, dates)

@@ -11,6 +11,7 @@ from mixline.plans.bronze import loaded_orders
 from mixline.plans.ingest import export_dated, read_export
 from mixline.sources.loader import load_incremental, read_table, typed_rows, write_dates
 from mixline.sources.schemas import ORDERS
+from mixline.streaming import loads
 from mixline.workspace import new_location
 
 
@@ -162,3 +163,19 @@ def test_odd_text_survives_export(spark, landing):
     path = export_dated(loaded, ORDERS, new_location(spark, "export"), day)
     back = {r.order_code: r.de_obr for r in read_export(spark, path, ORDERS).collect()}
     assert back == dict(enumerate(texts))
+
+
+def test_stream_parses_each_row_once_when_it_is_staged(spark, tmp_path):
+    """Made-up order files, one with a code that is no number."""
+    source, table, progress = (str(tmp_path / n) for n in ("arrived", "table", "progress"))
+    codes = {"20200601": "1", "20200608": "x"}
+    rows = [
+        [code if n == "order_code" else None for n in ORDERS.names] + [f"landing/pedidos/pedidos_{day}.csv"]
+        for day, code in codes.items()
+    ]
+    spark.createDataFrame(rows, loads.raw_schema(ORDERS)).write.parquet(source)
+    loads.start_file_load(spark, source, ORDERS, table, progress).awaitTermination()
+    staged = spark.read.parquet(f"{progress}/staging")
+    assert dict(staged.dtypes)["order_code"] == "bigint"
+    assert {(r.order_code, r.misfit) for r in staged.collect()} == {(1, False), (None, True)}
+    assert [r.order_code for r in read_table(spark, table, ORDERS).collect()] == [1]
