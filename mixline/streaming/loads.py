@@ -6,7 +6,8 @@ stream does not append rows as they come; each micro-batch
 
 1. types its rows, marks those with a cell that does not fit, and stages them
    under ``<staging>/batch_id=<n>/file_date=<d>`` (overwritten on replay, so a
-   batch re-run after a failure stages the same rows once), and
+   batch re-run after a failure stages the same rows once).  The rows of a date
+   are gathered for that, so it has few files and is never shuffled again; and
 2. re-decides the file dates it touched from every staged row of those dates
    (reading only those date partitions of the staging),
    with the same rules as the batch loader, and replaces exactly those date
@@ -25,10 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from mixline.sources.landing import file_date, misfit, read_landing_csv, typed_columns
-from mixline.sources.loader import (
-    bronze_rows, clear_date, decide, file_stats, landing_pieces, rows_of_files, write_dates,
-)
+from mixline.sources.landing import file_date, file_key, misfit, read_landing_csv, typed_columns
+from mixline.sources.loader import bronze_rows, clear_date, decide, replace_dates, rows_of_files
 from mixline.sources.schemas import LandingSpec
 from mixline.workspace import table_exists
 
@@ -49,17 +48,29 @@ def staged_rows(spark: SparkSession, staging: str, spec: LandingSpec, dates: lis
     return staged.where(F.col("file_date").isin(list(dates))).drop("batch_id", "file_date")
 
 
+def staged_pieces(staged: DataFrame, spec: LandingSpec) -> list[tuple]:
+    """Every staged piece as (source_file, file_path, file_date, rows, bad_rows), in one pass over the rows."""
+    counts = staged.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if("misfit").alias("bad_rows")
+    )
+    key, day = file_key("source_file", spec.entity), file_date("source_file", spec.entity)
+    return [tuple(r) for r in counts.select("source_file", key, day, "rows", "bad_rows").collect()]  # one row per piece
+
+
 def settle_dates(spark: SparkSession, staging: str, spec: LandingSpec, table_path: str, dates: list) -> None:
     """Re-decide ``dates`` from all staged rows of those dates and replace their partitions."""
     staged = staged_rows(spark, staging, spec, dates)
-    wanted = set(dates)
-    pieces = [p for p in landing_pieces(staged, None, spec) if p[2] in wanted]
+    pieces = staged_pieces(staged, spec)
+    counts = spark.createDataFrame(
+        pieces, "source_file string, file_path string, file_date date, rows bigint, bad_rows bigint"
+    )
+    stats = counts.groupBy("file_path").agg(F.sum("rows").alias("rows"), F.sum("bad_rows").alias("bad_rows"))
     nothing = spark.createDataFrame([], "file_date date, loaded_rows bigint")
-    outcomes = decide(file_stats(staged, pieces, spec, set(), F.col("misfit")), nothing, spec).where(F.col("status") == "success")
+    outcomes = decide(stats, nothing, spec).where(F.col("status") == "success")
     winners = {r["file_date"]: r["file_path"] for r in outcomes.collect()}  # one row per date
     if winners:
-        rows = rows_of_files(staged, pieces, list(winners.values()))
-        write_dates(bronze_rows(rows, spec, [F.col(n) for n in spec.names]), table_path)
+        rows = rows_of_files(staged, [p[:3] for p in pieces], list(winners.values()))
+        replace_dates(bronze_rows(rows, spec, [F.col(n) for n in spec.names]), table_path)
     for d in dates:
         if d not in winners and table_exists(spark, table_path):
             clear_date(spark, table_path, spec, d)
@@ -106,7 +117,7 @@ def start_file_load(
         target = f"{staging}/batch_id={batch_id}"
         day = file_date("source_file", spec.entity).alias("file_date")
         dated = batch.select(*typed_columns(spec), "source_file", misfit(spec).alias("misfit"), day)
-        dated.write.mode("overwrite").partitionBy("file_date").parquet(target)
+        dated.hint("rebalance", "file_date").write.mode("overwrite").partitionBy("file_date").parquet(target)
         written = spark.read.schema(staged_schema(spec)).parquet(target)
         dates = [r["file_date"] for r in written.select("file_date").distinct().collect() if r["file_date"] is not None]
         if dates:

@@ -179,3 +179,15 @@ def test_stream_parses_each_row_once_when_it_is_staged(spark, tmp_path):
     assert dict(staged.dtypes)["order_code"] == "bigint"
     assert {(r.order_code, r.misfit) for r in staged.collect()} == {(1, False), (None, True)}
     assert [r.order_code for r in read_table(spark, table, ORDERS).collect()] == [1]
+
+
+def test_streamed_dates_have_few_files(spark, tmp_path):
+    source, table, progress = (str(tmp_path / n) for n in ("source", "table", "progress"))
+    piece = "concat('pedidos_2020010', id % 3 + 1, '.csv')"
+    columns = [f"{'id' if n == 'order_code' else 'null'} AS `{n}`" for n in ORDERS.names]
+    rows = spark.range(0, 240, 1, 8).selectExpr(*columns, f"{piece} AS source_file")
+    rows.selectExpr(*[f"cast(`{c}` AS string) `{c}`" for c in rows.columns]).write.parquet(source)
+    loads.start_file_load(spark, source, ORDERS, table, progress).awaitTermination()
+    for path in (f"{progress}/staging/batch_id=0", table):
+        assert len(spark.read.parquet(path).inputFiles()) == 3
+    assert spark.read.parquet(table).count() == 240
