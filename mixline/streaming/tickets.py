@@ -2,18 +2,21 @@
 
 * :func:`start_truck_cycles` is stateless: each ticket becomes one cycle row,
   appended through the exactly-once Parquet file sink.
-* :func:`start_order_otif` and :func:`start_plant_hourly` keep running
-  aggregates in the state store without a watermark, because no ticket may
-  be dropped for lateness; each micro-batch's updated keys replace their rows
-  in the result table (the partitions they live in are rewritten), so a late
-  ticket updates its order's or hour's row and a replayed batch rewrites the
-  same values.
+* :func:`start_order_otif` stores each micro-batch's totals per order by month
+  and derives the months it touched again from the totals of all batches, so a
+  late ticket updates its order's row whenever it comes.  A replayed batch
+  overwrites its own totals and counts once.  No order is held in memory.
+* :func:`start_plant_hourly` keeps running aggregates in the state store
+  without a watermark, because no ticket may be dropped for lateness; there
+  are only as many as plants and hours.  Each micro-batch's updated keys
+  replace their rows in the result table (the partitions they live in are
+  rewritten), so a replayed batch rewrites the same values.
 """
 
 from __future__ import annotations
 
 from decimal import Decimal
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -82,6 +85,19 @@ def order_running_totals(tickets: DataFrame) -> DataFrame:
     )
 
 
+#: How the totals of two batches of tickets make those of both.
+MERGED_TOTALS = {
+    "order_qty": F.sum, "delv_qty": F.sum, "total_despachos": F.sum, "planned_delivery_time": F.min,
+    "actual_delivery_time": F.max,
+}
+
+
+def merge_totals(totals: DataFrame) -> DataFrame:
+    """One row per order from its totals in several batches, with the types these have."""
+    merged = [f(c).cast(totals.schema[c].dataType).alias(c) for c, f in MERGED_TOTALS.items()]
+    return totals.groupBy(*ops.OTIF_KEYS).agg(*merged)
+
+
 def otif_from_totals(totals: DataFrame) -> DataFrame:
     delay = ops.seconds_between("planned_delivery_time", "actual_delivery_time") / 60.0
     has_qty = F.col("order_qty") > 0
@@ -102,13 +118,24 @@ def otif_from_totals(totals: DataFrame) -> DataFrame:
 
 def start_order_otif(tickets: DataFrame, out_path: str, checkpoint_dir: str) -> StreamingQuery:
     """Maintain per-order OTIF rows as tickets arrive, late tickets included."""
+    spark, staging, month = tickets.sparkSession, f"{checkpoint_dir}/totals", "order_month"
+
+    def by_month(rows: DataFrame) -> DataFrameWriter:
+        return rows.hint("rebalance", month).write.mode("overwrite").partitionBy(month)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_by_key(otif_from_totals(batch), out_path, list(ops.OTIF_KEYS), "order_month")
+        target = f"{staging}/batch_id={batch_id}"
+        totals = order_running_totals(batch).withColumn(month, F.date_format("order_date", "yyyy-MM"))
+        by_month(totals).parquet(target)
+        reader = spark.read.schema(totals.schema)
+        months = [r[month] for r in reader.parquet(target).select(month).distinct().collect()]
+        if months:
+            stored = reader.option("basePath", staging).parquet(staging).where(F.col(month).isin(months))
+            rows = otif_from_totals(merge_totals(stored))
+            by_month(rows).option("partitionOverwriteMode", "dynamic").parquet(out_path)
 
     return (
-        order_running_totals(tickets).writeStream.outputMode("update")
-        .foreachBatch(handle)
+        tickets.writeStream.foreachBatch(handle)
         .option("checkpointLocation", f"{checkpoint_dir}/progress")
         .trigger(availableNow=True)
         .start()
