@@ -42,3 +42,14 @@ def test_volume_is_conserved(spark, sf001):
     assert quarterly.agg(F.sum("volumen_pedido_trimestre")).first()[0] == total
     shares = monthly.groupBy("periodo_mes").agg(F.sum("participacion_volumen_mercado_pct").alias("s"))
     assert shares.where(F.abs(F.col("s") - 100) > 0.05).count() == 0
+
+
+def test_tickets_are_shuffled_without_second_copies(spark):
+    rows = [("t", 1, "2020-06-01", "f"), ("t", 2, "2020-06-08", "a"), ("t", 3, "2020-06-08", "b"), ("u", 4, None, "f")]
+    tickets = spark.createDataFrame(rows, "tkt_code string, n int, file_date string, source_file_path string")
+    kept = dispatch.distinct_tickets(tickets)
+    assert {(r.tkt_code, r.n) for r in kept.collect()} == {("t", 3), ("u", 4)}
+    before_shuffle = kept._jdf.queryExecution().sparkPlan()
+    while "partial_max" not in before_shuffle.verboseStringWithOperatorId():
+        before_shuffle = before_shuffle.children().head()
+    assert before_shuffle.schema().catalogString().count("source_file_path") == 1
